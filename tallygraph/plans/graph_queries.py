@@ -221,3 +221,80 @@ def pagerank_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
         .join(export_r, "id", "left")
         .select("title", "join_rank", "graph_rank", "export_rank")
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+# The rounds of a ranking are unrolled into materialised CTEs r1..r10 by the rule below.
+
+PAGE_ID_SQL = (
+    "((list_reduce(list_prepend(0::BIGINT, flatten(list_transform("
+    "regexp_extract_all(replace(lower({name}), ' ', ''), '(?s).'), lambda x: CASE WHEN unicode(x) > 65535 "
+    "THEN [55296 + ((unicode(x) - 65536) >> 10), 56320 + ((unicode(x) - 65536) & 1023)] "
+    "ELSE [unicode(x)] END))), lambda h, u: (h * 31 + u) % 4294967296) + 2147483648) "
+    "% 4294967296 - 2147483648)"
+)
+
+VALID_SAVED_EDGES_SQL = """
+SELECT line_no, TRY_CAST(f[1] AS BIGINT) AS src, TRY_CAST(f[2] AS BIGINT) AS dst
+FROM (SELECT line_no, regexp_split_to_array(line, '[ \\t\\n\\x0B\\f\\r]+') AS f
+      FROM saved_edges WHERE line <> '' AND NOT starts_with(line, '#'))
+WHERE regexp_full_match(coalesce(f[1], ''), '[+-]?[0-9]+') AND regexp_full_match(coalesce(f[2], ''), '[+-]?[0-9]+')
+  AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+"""
+
+
+def _static_rank_ctes(edges_sql: str, rounds: int, start: str = "0.15") -> str:
+    """CTEs e (edges), w (per-row weights), v (vertices), r0..r<rounds> of a static ranking."""
+    ctes = [
+        f"e AS ({edges_sql})",
+        "w AS (SELECT e.src, e.dst, 1.0::DOUBLE / d.n AS w FROM e JOIN (SELECT src, count(*) AS n FROM e GROUP BY src) d USING (src))",
+        "v AS (SELECT src AS id FROM e UNION SELECT dst FROM e)",
+        f"r0 AS (SELECT id, {start}::DOUBLE AS rank FROM v)",
+    ]
+    for k in range(1, rounds + 1):
+        ctes.append(
+            f"r{k} AS MATERIALIZED (SELECT v.id, 0.15::DOUBLE + 0.85::DOUBLE * coalesce(s.t, 0.0) AS rank FROM v "
+            f"LEFT JOIN (SELECT w.dst, sum(p.rank * w.w) AS t FROM w JOIN r{k - 1} p ON p.id = w.src GROUP BY w.dst) s "
+            f"ON s.dst = v.id)"
+        )
+    return "WITH " + ",\n".join(ctes)
+
+
+SAVED_EDGE_ROWS_SQL = VALID_SAVED_EDGES_SQL
+
+SAVED_GRAPH_RANKS_SQL = _static_rank_ctes("SELECT src, dst FROM (" + VALID_SAVED_EDGES_SQL + ")", ROUNDS) + (
+    f"\nSELECT id, rank FROM r{ROUNDS}"
+)
+
+SAVED_VERTEX_TITLES_SQL = f"""
+SELECT {PAGE_ID_SQL.format(name="line")} AS id, min(line) AS title, count(DISTINCT line)::BIGINT AS n_titles,
+       count(*)::BIGINT AS n_lines
+FROM saved_vertices GROUP BY 1
+"""
+
+LABELLED_SAVED_RANKS_SQL = f"""
+SELECT r.id, t.title, r.rank FROM ({SAVED_GRAPH_RANKS_SQL}) r JOIN ({SAVED_VERTEX_TITLES_SQL}) t USING (id)
+"""
+
+SAVED_GRAPH_PAGERANK_JOB_SQL = f"""
+SELECT title, id, rank FROM ({LABELLED_SAVED_RANKS_SQL}) ORDER BY rank DESC, title, id LIMIT 100
+"""
+
+SAVED_GRAPH_VERTICES_SQL = f"""
+WITH e AS ({VALID_SAVED_EDGES_SQL}),
+     o AS (SELECT src AS id, count(*) AS n FROM e GROUP BY src),
+     i AS (SELECT dst AS id, count(*) AS n FROM e GROUP BY dst),
+     v AS (SELECT src AS id FROM e UNION SELECT dst FROM e)
+SELECT v.id, coalesce(o.n, 0)::BIGINT AS out_edges, coalesce(i.n, 0)::BIGINT AS in_edges
+FROM v LEFT JOIN o USING (id) LEFT JOIN i USING (id)
+"""
+
+SAVED_VERTEX_ORPHANS_SQL = f"""
+WITH e AS ({VALID_SAVED_EDGES_SQL})
+SELECT id, title, n_lines FROM ({SAVED_VERTEX_TITLES_SQL})
+WHERE id NOT IN (SELECT src FROM e UNION SELECT dst FROM e)
+"""
+
+NORMALIZED_PAGERANK_SQL = _static_rank_ctes(
+    "SELECT src, dst FROM (" + VALID_SAVED_EDGES_SQL + ")", ROUNDS, start="1.0"
+) + (f"\nSELECT id, rank * (SELECT count(*) FROM r{ROUNDS}) / (SELECT sum(rank) FROM r{ROUNDS}) AS rank FROM r{ROUNDS}")
