@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from pyspark import cloudpickle
 
 # Ship this module's code with the UDF so executors need no installed copy of the package.
@@ -60,7 +61,7 @@ def utf16_hash_array(names: pd.Series) -> np.ndarray:
     return result.view(np.int32).astype(np.int64)
 
 
-@F.pandas_udf("bigint")
+@F.pandas_udf(LongType())
 def _utf16_hash(names: pd.Series) -> pd.Series:
     out = pd.Series(utf16_hash_array(names), index=names.index)
     if names.isna().any():

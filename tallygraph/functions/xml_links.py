@@ -26,6 +26,7 @@ from xml.parsers import expat
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from pyspark import cloudpickle
 
 # Ship this module's code with the UDF so executors need no installed copy of the package.
@@ -36,7 +37,9 @@ STATUS_MISSING = "missing"
 STATUS_MALFORMED = "malformed"
 MISSING_BODY_MARKER = "\\N"
 
-PARSED_TYPE = "struct<status:string,targets:array<string>>"
+PARSED_TYPE = StructType(
+    [StructField("status", StringType()), StructField("targets", ArrayType(StringType()))]
+)
 
 
 def _local(name: str) -> str:

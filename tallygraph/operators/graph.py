@@ -166,9 +166,17 @@ def read_round(spark: SparkSession, state: str, k: int, key_type: str = "bigint"
     return spark.read.schema(f"id {key_type}, rank double, change double").parquet(_round_path(state, k))
 
 
+# Optional session setting that separates the state of independent runs over the same data.
+RUN_NAMESPACE_KEY = "tallygraph.state.namespace"
+
+
 def state_folder(spark: SparkSession, kind: str, graph: PreparedGraph, params: dict) -> str:
-    """Stable folder for one ranking: same graph and parameters give the same folder."""
-    text = kind + "|" + graph.fingerprint + "|" + "|".join(f"{k}={params[k]}" for k in sorted(params))
+    """Stable folder for one ranking: same graph, parameters and namespace give the same folder.
+
+    A stopped run started again with the same inputs therefore finds its completed rounds.
+    """
+    namespace = spark.conf.get(RUN_NAMESPACE_KEY, "")
+    text = "|".join([kind, namespace, graph.fingerprint] + [f"{k}={params[k]}" for k in sorted(params)])
     return f"{work_dir(spark)}/ranks/{kind}-{hashlib.sha1(text.encode()).hexdigest()[:24]}"
 
 

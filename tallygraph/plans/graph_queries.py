@@ -144,19 +144,53 @@ def full_graph_vertices(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _title_ids(arts: DataFrame) -> DataFrame:
+def title_ids(arts: DataFrame) -> DataFrame:
+    """``id, title``: the smallest article title of each page id."""
     return one_title_per_id(arts.select("title").distinct().withColumn("id", page_id("title")))
 
 
-def _full_graph(spark: SparkSession, folder: str, weighted: bool) -> tuple[DataFrame, str, int]:
-    arts = _articles(spark, folder)
+_title_ids = title_ids
+
+
+def rank_full_graph(arts: DataFrame, rounds: int = ROUNDS, weighted: bool = False) -> DataFrame:
+    """Static ranks (``id, rank``) of the page-id graph of every article row, self-links kept.
+
+    Vertices are the ids of all titles and all link endpoints.  Unweighted ranks divide by
+    out-degree; weighted ranks use each row's 1 / (links on the row).
+    """
     edges = L.weighted_edges(arts)
     if not weighted:
         edges = edges.select("src", "dst")
     title_vertices = arts.select(page_id("title").alias("id"))
-    return G.static_ranks(
-        edges, title_vertices, rounds=ROUNDS, weighted=weighted, kind="weighted" if weighted else "full"
+    kind = "weighted" if weighted else "full"
+    return G.static_ranks(edges, title_vertices, rounds=rounds, weighted=weighted, kind=kind)[0]
+
+
+def rank_by_title_joins(arts: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """Title-keyed join ranking (``title, rank``): exact self-links dropped, receivers only."""
+    arts = arts.select("title", "body")
+    parsed = L.drop_self_links(L.parsed_articles(arts))
+    linked = parsed.where(F.size("targets") > 0).select(
+        "title", (1.0 / F.size("targets")).alias("weight"), F.explode("targets").alias("target")
     )
+    edges = linked.select(F.col("title").alias("src"), F.col("target").alias("dst"), "weight")
+    initial = arts.select(F.col("title").alias("id"), F.lit(1.0).alias("rank"))
+    ranks, _ = G.receiver_ranks(edges, initial, rounds=rounds, kind="join")
+    return ranks.select(F.col("id").alias("title"), "rank")
+
+
+def export_edges(arts: DataFrame) -> DataFrame:
+    """Page-id edges of every link occurrence with exact self-links dropped: ``src, dst``."""
+    return L.weighted_edges(arts, drop_self=True).select("src", "dst")
+
+
+def rank_edge_list(edges: DataFrame, rounds: int = ROUNDS, kind: str = "edges") -> DataFrame:
+    """Static ranks (``id, rank``) of an edge list whose vertices are its endpoints."""
+    return G.static_ranks(edges, rounds=rounds, kind=kind)[0]
+
+
+def _full_graph(spark: SparkSession, folder: str, weighted: bool) -> tuple[DataFrame, str, int]:
+    return rank_full_graph(_articles(spark, folder), ROUNDS, weighted), "", ROUNDS
 
 
 def full_graph_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,15 +211,7 @@ def weighted_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _join_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    arts = _articles(spark, folder).select("title", "body")
-    parsed = L.drop_self_links(L.parsed_articles(arts))
-    linked = parsed.where(F.size("targets") > 0).select(
-        "title", (1.0 / F.size("targets")).alias("weight"), F.explode("targets").alias("target")
-    )
-    edges = linked.select(F.col("title").alias("src"), F.col("target").alias("dst"), "weight")
-    initial = arts.select(F.col("title").alias("id"), F.lit(1.0).alias("rank"))
-    ranks, _ = G.receiver_ranks(edges, initial, rounds=ROUNDS, kind="join")
-    return ranks.select(F.col("id").alias("title"), "rank")
+    return rank_by_title_joins(_articles(spark, folder), ROUNDS)
 
 
 def join_pagerank_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,8 +225,7 @@ def join_pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _export_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    edges = L.weighted_edges(_articles(spark, folder), drop_self=True).select("src", "dst")
-    return G.static_ranks(edges, rounds=ROUNDS, kind="export")[0]
+    return rank_edge_list(export_edges(_articles(spark, folder)), ROUNDS, kind="export")
 
 
 def export_and_rank_job(spark: SparkSession, folder: str) -> DataFrame:
