@@ -31,11 +31,10 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygraph.session import work_dir
+from tallygraph.session import completed_prefix, work_dir
 
 RESET = 0.15
 DAMPING = 0.85
@@ -142,24 +141,9 @@ def _round_path(state: str, k: int) -> str:
     return f"{state}/round={k:04d}"
 
 
-def _round_done(spark: SparkSession, state: str, k: int) -> bool:
-    try:
-        spark.read.text(f"{_round_path(state, k)}/_SUCCESS").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def last_completed_round(spark: SparkSession, state: str, limit: int) -> int:
     """Largest k <= limit whose round folder is complete (completed rounds form a prefix)."""
-    lo, hi = 0, limit
-    while lo < hi:
-        mid = (lo + hi + 1) // 2
-        if _round_done(spark, state, mid):
-            lo = mid
-        else:
-            hi = mid - 1
-    return lo
+    return completed_prefix(spark, lambda k: _round_path(state, k), limit)
 
 
 def read_round(spark: SparkSession, state: str, k: int, key_type: str = "bigint") -> DataFrame:

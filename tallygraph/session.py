@@ -51,3 +51,36 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_subdir(spark: SparkSession, kind: str) -> str:
     """A new, unique folder name under :func:`work_dir` for one run's intermediate output."""
     return f"{work_dir(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def folder_complete(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds the success marker of a finished Spark write."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def completed_prefix(spark: SparkSession, path_of, limit: int | None = None) -> int:
+    """Largest n such that ``path_of(1..n)`` are all complete writes (they complete in order).
+
+    Without ``limit`` the upper end is found by doubling, so the number of probes grows with
+    the logarithm of n.
+    """
+    if limit is None:
+        hi = 1
+        while folder_complete(spark, path_of(hi)):
+            hi *= 2
+        lo, hi = hi // 2, hi - 1
+    else:
+        lo, hi = 0, limit
+    while lo < hi:
+        mid = (lo + hi + 1) // 2
+        if folder_complete(spark, path_of(mid)):
+            lo = mid
+        else:
+            hi = mid - 1
+    return lo
