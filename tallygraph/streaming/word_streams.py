@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallygraph.operators import text as T
 from tallygraph.streaming.changelog import append_batches
 
-LATE_AFTER = F.expr("INTERVAL 2 HOURS")
 LATE_AFTER_MICROS = 2 * 3600 * 1_000_000
 
 
