@@ -34,7 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygraph.session import completed_prefix, work_dir
+from tallygraph.session import completed_prefix, fixed_partitioning, work_dir
 
 RESET = 0.15
 DAMPING = 0.85
@@ -88,31 +88,31 @@ def prepare_graph(
         per_pair = per_pair.join(degree, "src").select("src", "dst", (F.col("mult") / F.col("_deg")).alias("weight"))
     per_pair = per_pair.checkpoint()
 
-    fan_out = per_pair.groupBy("src").agg(F.count(F.lit(1)).alias("fan_out"))
-    total = per_pair.count()
-    hot_threshold = max(min_hot_out_edges, total // n)
-    # fewer than n sources can each hold more than total / n distinct edges
-    hot_ids = fan_out.where(F.col("fan_out") > hot_threshold).select(F.col("src").alias("id")).checkpoint()
-    n_hot = hot_ids.count()
-
-    if n_hot:
-        hot_b = F.broadcast(hot_ids.withColumnRenamed("id", "src"))
-        hot_edges = per_pair.join(hot_b, "src", "left_semi").repartition(n).checkpoint()
-        cold = per_pair.join(hot_b, "src", "left_anti")
-    else:
-        hot_edges, hot_ids, cold = None, None, per_pair
-    cold_edges = cold.repartition(n, "src").sortWithinPartitions("src").checkpoint()
-
-    if vertices is not None:
-        endpoints = per_pair.select(F.explode(F.array("src", "dst")).alias("id"))
-        vertices = vertices.select("id").unionByName(endpoints).distinct().repartition(n, "id").checkpoint()
-
     stats = per_pair.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.pmod(F.xxhash64("src", "dst", "weight"), F.lit(1_000_003))).alias("s"),
         F.bit_xor(F.xxhash64("src", "dst", "weight")).alias("x"),
     ).first()
-    parts = [str(stats["n"]), str(stats["s"]), str(stats["x"]), str(n_hot)]
+    hot_threshold = max(min_hot_out_edges, stats["n"] // n)
+    # fewer than n sources can each hold more than total / n distinct edges, so the hot
+    # list is bounded by the partition count and is safe to bring to the driver
+    fan_out = per_pair.groupBy("src").agg(F.count(F.lit(1)).alias("fan_out"))
+    hot = sorted(r["src"] for r in fan_out.where(F.col("fan_out") > hot_threshold).select("src").collect())
+
+    with fixed_partitioning(spark):
+        if hot:
+            key_type = dict(per_pair.dtypes)["src"]
+            hot_ids = spark.createDataFrame([(h,) for h in hot], f"id {key_type}")
+            hot_edges = per_pair.where(F.col("src").isin(hot)).repartition(n).checkpoint()
+            cold = per_pair.where(~F.col("src").isin(hot))
+        else:
+            hot_edges, hot_ids, cold = None, None, per_pair
+        cold_edges = cold.repartition(n, "src").sortWithinPartitions("src").checkpoint()
+        if vertices is not None:
+            endpoints = per_pair.select(F.explode(F.array("src", "dst")).alias("id"))
+            vertices = vertices.select("id").unionByName(endpoints).distinct().repartition(n, "id").checkpoint()
+
+    parts = [str(stats["n"]), str(stats["s"]), str(stats["x"]), str(len(hot))]
     if vertices is not None:
         vstats = vertices.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("x")).first()
         parts += [str(vstats["n"]), str(vstats["x"])]
@@ -122,9 +122,12 @@ def prepare_graph(
 
 
 def _contributions(graph: PreparedGraph, ranks: DataFrame) -> DataFrame:
-    """``dst, total``: the sum of rank * weight arriving at each destination."""
+    """``dst, total``: the sum of rank * weight arriving at each destination.
+
+    ``ranks`` (``id, rank``) should be hash-partitioned by ``id`` into ``graph.partitions``.
+    """
     ranks = ranks.select(F.col("id").alias("src"), F.col("rank").alias("_r"))
-    flows = graph.cold_edges.join(ranks.repartition(graph.partitions, "src"), "src").select(
+    flows = graph.cold_edges.join(ranks, "src").select(
         "dst", (F.col("_r") * F.col("weight")).alias("share")
     )
     if graph.hot_edges is not None:
@@ -190,9 +193,11 @@ def propagate(
     else:
         current = initial.select("id", F.col("rank").cast("double"), F.lit(None).cast("double").alias("change"))
     for k in range(done + 1, rounds + 1):
+        # one shuffle of the current ranks feeds both the edge join and the change column
+        current = current.repartition(graph.partitions, "id")
         sums = _contributions(graph, current)
         if graph.vertices is not None:
-            old = current.select("id", F.col("rank").alias("_old")).repartition(graph.partitions, "id")
+            old = current.select("id", F.col("rank").alias("_old"))
             nxt = (
                 graph.vertices.join(old, "id", "left")
                 .join(sums.withColumnRenamed("dst", "id"), "id", "left")
@@ -246,19 +251,28 @@ def static_ranks(
     partitions: int | None = None,
     min_hot_out_edges: int = MIN_HOT_OUT_EDGES,
     kind: str = "static",
+    previous: DataFrame | None = None,
 ) -> tuple[DataFrame, str, int]:
     """Static damped ranks of every vertex; returns (``id, rank``, state folder, rounds run).
 
     The vertices are the edge endpoints plus the optional extra ``vertices`` (``id``).
-    With ``normalize`` the final ranks are scaled to sum to the vertex count.
+    With ``normalize`` the final ranks are scaled to sum to the vertex count.  With
+    ``previous`` (``id, rank``) the rounds start from those ranks (vertices it lacks start
+    at ``initial_rank``): a warm start after the graph changed, which reaches the same
+    fixed point in fewer rounds than starting from scratch.
     """
     spark = edges.sparkSession
     if vertices is None:
         vertices = edges.select(F.col("src").alias("id")).limit(0)
     graph = prepare_graph(edges, vertices, weighted, partitions, min_hot_out_edges)
     params = {"rounds": rounds, "initial": initial_rank, "weighted": weighted, "tolerance": tolerance}
-    state = state_folder(spark, kind, graph, params)
     initial = graph.vertices.select("id", F.lit(float(initial_rank)).alias("rank"))
+    if previous is not None:
+        warm = previous.select("id", F.col("rank").alias("_prev"))
+        initial = initial.join(warm, "id", "left").select("id", F.coalesce("_prev", "rank").alias("rank"))
+        start_fp = initial.agg(F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64("id", "rank"), F.lit(1_000_003)))).first()
+        params["start"] = f"{start_fp[0]}:{start_fp[1]}"
+    state = state_folder(spark, kind, graph, params)
     final, ran = propagate(graph, initial, rounds, state, tolerance=tolerance)
     ranks = final.select("id", "rank")
     if normalize:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,16 +55,35 @@ def fresh_subdir(spark: SparkSession, kind: str) -> str:
 
 
 def folder_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds the success marker of a finished Spark write."""
+    """True when ``path`` holds the success marker of a finished Spark write.
+
+    Resolving the reader lists the marker file; no Spark job runs.
+    """
     from pyspark.errors import AnalysisException
 
     try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+        spark.read.text(f"{path}/_SUCCESS")
         return True
     except AnalysisException:
         return False
 
 
+@contextmanager
+def fixed_partitioning(spark: SparkSession):
+    """Plan without adaptive execution inside the block.
+
+    A checkpoint taken from an adaptively planned query reports an unknown partitioning,
+    so later joins shuffle it again; planned statically, a ``repartition(n, key)`` stays
+    known and co-partitioned joins on ``key`` reuse it.
+    """
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+
+
 def completed_prefix(spark: SparkSession, path_of, limit: int | None = None) -> int:
     """Largest n such that ``path_of(1..n)`` are all complete writes (they complete in order).
 
