@@ -24,6 +24,14 @@ def parsed_articles(articles: DataFrame, keep_body: bool = False) -> DataFrame:
     return parsed.select(*cols, F.col("_parsed.status").alias("status"), F.col("_parsed.targets").alias("targets"))
 
 
+def ensure_parsed(articles: DataFrame) -> DataFrame:
+    """``articles`` with ``status`` and ``targets``; already parsed input is returned as is.
+
+    Lets a query parse once (and checkpoint) and hand the result to several operators.
+    """
+    return articles if "targets" in articles.columns else parsed_articles(articles)
+
+
 def drop_self_links(parsed: DataFrame, title: str = "title") -> DataFrame:
     """Remove targets exactly equal to the row's title (raw string comparison)."""
     return parsed.withColumn("targets", F.filter("targets", lambda t: t != F.col(title)))
@@ -74,7 +82,7 @@ def weighted_edges(articles: DataFrame, drop_self: bool = False) -> DataFrame:
     ``weight`` is 1 / (links on that row).  With ``drop_self`` exact self-links are removed
     first (the export graph); without it they are kept (the full graph).
     """
-    parsed = parsed_articles(articles.select("title", "body"))
+    parsed = ensure_parsed(articles).select("title", "targets")
     if drop_self:
         parsed = drop_self_links(parsed)
     parsed = parsed.where(F.size("targets") > 0).withColumn("weight", 1.0 / F.size("targets"))

@@ -168,8 +168,7 @@ def rank_full_graph(arts: DataFrame, rounds: int = ROUNDS, weighted: bool = Fals
 
 def rank_by_title_joins(arts: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Title-keyed join ranking (``title, rank``): exact self-links dropped, receivers only."""
-    arts = arts.select("title", "body")
-    parsed = L.drop_self_links(L.parsed_articles(arts))
+    parsed = L.drop_self_links(L.ensure_parsed(arts).select("title", "targets"))
     linked = parsed.where(F.size("targets") > 0).select(
         "title", (1.0 / F.size("targets")).alias("weight"), F.explode("targets").alias("target")
     )
@@ -235,11 +234,15 @@ def export_and_rank_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pagerank_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Per distinct article title: join, full-graph and export-graph ranks side by side."""
-    titles = _articles(spark, folder).select("title").distinct().withColumn("id", page_id("title"))
-    join_r = _join_ranking(spark, folder).withColumnRenamed("rank", "join_rank")
-    graph_r = _full_graph(spark, folder, weighted=False)[0].withColumnRenamed("rank", "graph_rank")
-    export_r = _export_ranking(spark, folder).withColumnRenamed("rank", "export_rank")
+    """Per distinct article title: join, full-graph and export-graph ranks side by side.
+
+    The bodies are parsed once; the three rankings share the checkpointed parse.
+    """
+    parsed = L.parsed_articles(_articles(spark, folder).select("title", "body")).checkpoint()
+    titles = parsed.select("title").distinct().withColumn("id", page_id("title"))
+    join_r = rank_by_title_joins(parsed, ROUNDS).withColumnRenamed("rank", "join_rank")
+    graph_r = rank_full_graph(parsed, ROUNDS).withColumnRenamed("rank", "graph_rank")
+    export_r = rank_edge_list(export_edges(parsed), ROUNDS, kind="export").withColumnRenamed("rank", "export_rank")
     return (
         titles.join(join_r, "title", "left")
         .join(graph_r, "id", "left")

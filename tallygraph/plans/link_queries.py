@@ -67,28 +67,34 @@ def approx_distinct_link_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_degree_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per name (title or target): out-links, in-links, and article ids with that title."""
+    """Per name (title or target): out-links, in-links, and article ids with that title.
+
+    One pass over the link rows: every link emits its title end and its target end, and a
+    single aggregate per name sums both (self-links count as neither).
+    """
     arts = articles(spark, folder)
-    links = _non_self_links(spark, folder)
-    out_links = links.groupBy(F.col("title").alias("name")).agg(F.count(F.lit(1)).alias("out_links"))
-    in_links = links.groupBy(F.col("target").alias("name")).agg(F.count(F.lit(1)).alias("in_links"))
+    links = article_links(spark, folder)
+    counted = (F.col("target") != F.col("title")).cast("bigint")
+    ends = links.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("title").alias("name"), counted.alias("o"), F.lit(0).cast("bigint").alias("i")),
+                F.struct(F.col("target").alias("name"), F.lit(0).cast("bigint").alias("o"), counted.alias("i")),
+            )
+        ).alias("e")
+    )
+    per_name = ends.groupBy(F.col("e.name").alias("name")).agg(F.sum("e.o").alias("out_links"), F.sum("e.i").alias("in_links"))
     n_articles = (
         arts.select(F.col("title").alias("name"), "article_id")
         .distinct()
         .groupBy("name")
         .agg(F.count(F.lit(1)).alias("n_articles"))
     )
-    names = L.title_names(arts, article_links(spark, folder))
-    return (
-        names.join(out_links, "name", "left")
-        .join(in_links, "name", "left")
-        .join(n_articles, "name", "left")
-        .select(
-            "name",
-            F.coalesce("out_links", F.lit(0)).cast("bigint").alias("out_links"),
-            F.coalesce("in_links", F.lit(0)).cast("bigint").alias("in_links"),
-            F.coalesce("n_articles", F.lit(0)).cast("bigint").alias("n_articles"),
-        )
+    return per_name.join(n_articles, "name", "full").select(
+        "name",
+        F.coalesce("out_links", F.lit(0)).cast("bigint").alias("out_links"),
+        F.coalesce("in_links", F.lit(0)).cast("bigint").alias("in_links"),
+        F.coalesce("n_articles", F.lit(0)).cast("bigint").alias("n_articles"),
     )
 
 
