@@ -21,7 +21,9 @@ Plan per round (the edges are prepared once):
    (a shuffle of one row per vertex), joined with the edges, multiplied, and summed per
    ``dst`` with a partial (map-side) aggregate.  Popular targets therefore shuffle one
    row per map task.
-4. The new ranks (with each vertex's change) are written to ``<state>/round=NNNN``.
+4. The new ranks (with each vertex's change) are written to ``<state>/round=NNNN``,
+   planned statically (the partitioning above is fixed by construction, so adaptive
+   re-planning between the small per-round stages only adds latency).
    Each completed round is kept, which cuts the lineage and lets a stopped run resume
    from the last completed round with the same result.
 """
@@ -197,9 +199,9 @@ def propagate(
         current = current.repartition(graph.partitions, "id")
         sums = _contributions(graph, current)
         if graph.vertices is not None:
-            old = current.select("id", F.col("rank").alias("_old"))
+            # the current ranks hold every vertex (the set is fixed), so they drive the round
             nxt = (
-                graph.vertices.join(old, "id", "left")
+                current.select("id", F.col("rank").alias("_old"))
                 .join(sums.withColumnRenamed("dst", "id"), "id", "left")
                 .select("id", (F.lit(reset) + F.lit(damping) * F.coalesce("total", F.lit(0.0))).alias("rank"), "_old")
             )
@@ -211,7 +213,10 @@ def propagate(
                 .join(old, "id", "left")
             )
         nxt = nxt.select("id", "rank", F.abs(F.col("rank") - F.coalesce("_old", F.lit(0.0))).alias("change"))
-        nxt.write.mode("errorifexists").parquet(_round_path(state, k))
+        # the round's partitioning is fixed by construction: co-partitioned joins on the
+        # vertex id and one partial-aggregate shuffle per destination
+        with fixed_partitioning(spark):
+            nxt.write.mode("errorifexists").parquet(_round_path(state, k))
         current = read_round(spark, state, k, graph.key_type)
         if tolerance is not None and _max_change(current) < tolerance:
             return current, k

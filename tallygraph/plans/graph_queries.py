@@ -128,7 +128,7 @@ def approx_rank_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _articles(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "articles")
+    return read_table(spark, folder, "articles", spread=True)
 
 
 def full_graph_vertices(spark: SparkSession, folder: str) -> DataFrame:

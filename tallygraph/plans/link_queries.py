@@ -16,7 +16,7 @@ from tallygraph.sources.tables import read_table
 
 
 def articles(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "articles")
+    return read_table(spark, folder, "articles", spread=True)
 
 
 def article_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,11 @@ def build_session(app_name: str = "tallygraph", master: str | None = None) -> Sp
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # streaming de-duplication keeps every id seen; RocksDB keeps that state on disk
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if master:
         builder = builder.master(master)
@@ -70,18 +75,23 @@ def folder_complete(spark: SparkSession, path: str) -> bool:
 
 @contextmanager
 def fixed_partitioning(spark: SparkSession):
-    """Plan without adaptive execution inside the block.
+    """Plan statically inside the block: no adaptive execution, no size-guessed broadcasts.
 
     A checkpoint taken from an adaptively planned query reports an unknown partitioning,
     so later joins shuffle it again; planned statically, a ``repartition(n, key)`` stays
-    known and co-partitioned joins on ``key`` reuse it.
+    known and co-partitioned joins on ``key`` reuse it.  Automatic broadcasts are off as
+    well, because static planning would size them from compressed file sizes; explicit
+    ``broadcast()`` hints on size-checked data still apply.
     """
-    previous = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", previous)
+        for k, v in previous.items():
+            spark.conf.set(k, v)
 
 
 def completed_prefix(spark: SparkSession, path_of, limit: int | None = None) -> int:

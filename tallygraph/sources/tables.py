@@ -19,8 +19,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``)."""
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``).
+
+    With ``spread``, a scan that yields fewer splits than the cluster's default
+    parallelism (a small file with one row group) is spread round-robin over the cores, so
+    the per-row work after it (tokenising, XML parsing) does not run in one task.  Large
+    tables have many splits and are read as they are.
+    """
     df = spark.read.parquet(table_path(folder, name))
     cols = TABLE_COLUMNS.get(name)
-    return df.select(*cols) if cols else df
+    df = df.select(*cols) if cols else df
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
