@@ -127,3 +127,37 @@ def test_full_graph_vertices_cover_titles_and_endpoints(spark, case):
         assert vertices[pid(title)][1] >= n
     edges = LQ.weighted_edges(spark, folder).collect()
     assert {e.src for e in edges} | {e.dst for e in edges} <= set(vertices)
+
+
+def test_parse_status_and_malformed(spark, case):
+    from tallygraph.functions.xml_links import extract_targets
+
+    folder, arts, _ = case
+    distinct = arts.drop_duplicates(["article_id", "revised_at"])
+    want_status, want_bad = [], []
+    for r in distinct.itertuples(index=False):
+        body = None if pd.isna(r.body) else r.body
+        status, targets = extract_targets(body)
+        ts = r.revised_at.to_pydatetime().replace(tzinfo=None)
+        want_status.append((r.article_id, ts, r.title, status, len(targets), len(set(targets))))
+        if status == "malformed":
+            want_bad.append((r.article_id, ts, r.title, body))
+    res = sorted((a, t.replace(tzinfo=None), ti, s, n, d) for a, t, ti, s, n, d in LQ.article_parse_status(spark, folder).collect())
+    assert res == sorted(want_status)
+    bad = sorted((a, t.replace(tzinfo=None), ti, b) for a, t, ti, b in LQ.malformed_articles(spark, folder).collect())
+    assert bad == sorted(want_bad)
+
+
+def test_current_links_follow_the_newest_revision(spark, case):
+    from tallygraph.functions.xml_links import extract_targets
+    from tallygraph.plans import stream_queries
+
+    folder, arts, _ = case
+    newest = arts.sort_values("revised_at").groupby("article_id").tail(1)
+    want = []
+    for r in newest.itertuples(index=False):
+        body = None if pd.isna(r.body) else r.body
+        for i, t in enumerate(extract_targets(body)[1]):
+            want.append((r.article_id, i + 1, r.title, t))
+    res = sorted(tuple(r) for r in stream_queries.current_links(spark, folder).collect())
+    assert res == sorted(want)
