@@ -61,6 +61,21 @@ class PreparedGraph:
         return f"id {self.key_type}, rank double, change double"
 
 
+def graph_from_edges(edges: DataFrame) -> DataFrame:
+    """``id``: the vertices of an edge list, which are its endpoints."""
+    return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+
+
+def build_graph(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, title``: named vertices plus every edge endpoint (null title when unnamed).
+
+    Repeated ids keep their smallest title.
+    """
+    named = vertices.select("id", "title")
+    ends = graph_from_edges(edges).withColumn("title", F.lit(None).cast("string"))
+    return named.unionByName(ends).groupBy("id").agg(F.min("title").alias("title"))
+
+
 def _partitions(spark: SparkSession, partitions: int | None) -> int:
     return partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -123,7 +138,12 @@ def prepare_graph(
     return PreparedGraph(cold_edges, hot_edges, hot_ids, vertices, n, fingerprint, key_type)
 
 
-def _contributions(graph: PreparedGraph, ranks: DataFrame) -> DataFrame:
+def damped(total: F.Column, reset: float = RESET, damping: float = DAMPING) -> F.Column:
+    """The damped update ``reset + damping * total``."""
+    return F.lit(reset) + F.lit(damping) * total
+
+
+def rank_contributions(graph: PreparedGraph, ranks: DataFrame) -> DataFrame:
     """``dst, total``: the sum of rank * weight arriving at each destination.
 
     ``ranks`` (``id, rank``) should be hash-partitioned by ``id`` into ``graph.partitions``.
@@ -197,19 +217,19 @@ def propagate(
     for k in range(done + 1, rounds + 1):
         # one shuffle of the current ranks feeds both the edge join and the change column
         current = current.repartition(graph.partitions, "id")
-        sums = _contributions(graph, current)
+        sums = rank_contributions(graph, current)
         if graph.vertices is not None:
             # the current ranks hold every vertex (the set is fixed), so they drive the round
             nxt = (
                 current.select("id", F.col("rank").alias("_old"))
                 .join(sums.withColumnRenamed("dst", "id"), "id", "left")
-                .select("id", (F.lit(reset) + F.lit(damping) * F.coalesce("total", F.lit(0.0))).alias("rank"), "_old")
+                .select("id", damped(F.coalesce("total", F.lit(0.0)), reset, damping).alias("rank"), "_old")
             )
         else:
             old = current.groupBy("id").agg(F.sum("rank").alias("_old"))
             nxt = (
                 sums.withColumnRenamed("dst", "id")
-                .select("id", (F.lit(reset) + F.lit(damping) * F.col("total")).alias("rank"))
+                .select("id", damped(F.col("total"), reset, damping).alias("rank"))
                 .join(old, "id", "left")
             )
         nxt = nxt.select("id", "rank", F.abs(F.col("rank") - F.coalesce("_old", F.lit(0.0))).alias("change"))

@@ -90,6 +90,16 @@ def weighted_edges(articles: DataFrame, drop_self: bool = False) -> DataFrame:
     return rows.select(page_id("title").alias("src"), page_id("target").alias("dst"), F.col("weight").cast("double"))
 
 
+def assign_ids(df: DataFrame, column: str, id_column: str = "id") -> DataFrame:
+    """Add the page id of ``column``: names differing only in case or spaces share an id."""
+    return df.withColumn(id_column, page_id(column))
+
+
+def distinct_titles(articles: DataFrame) -> DataFrame:
+    """``title``: every distinct raw article title, articles without links included."""
+    return articles.select("title").distinct()
+
+
 def title_names(articles: DataFrame, links: DataFrame) -> DataFrame:
     """Distinct names: every article title and every link target (exact strings)."""
     titles = articles.select(F.col("title").alias("name"))

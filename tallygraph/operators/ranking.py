@@ -14,3 +14,13 @@ def top_ranked(ranks: DataFrame, k: int, order: list[Column]) -> DataFrame:
 def one_title_per_id(named: DataFrame, title: str = "title") -> DataFrame:
     """``id, title``: the smallest (binary) title of each id."""
     return named.groupBy("id").agg(F.min(title).alias("title"))
+
+
+def attach_ranks(vertices: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``vertices`` with ``rank`` (left join on ``id``); a vertex without a rank gets 0.0."""
+    return vertices.join(ranks.select("id", "rank"), "id", "left").withColumn("rank", F.coalesce("rank", F.lit(0.0)))
+
+
+def label_ranks(titles: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``id, title, rank`` for ids that have both a title and a rank (inner join on ``id``)."""
+    return ranks.select("id", "rank").join(titles.select("id", "title"), "id").select("id", "title", "rank")

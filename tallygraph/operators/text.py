@@ -79,6 +79,11 @@ def vocabulary_count(
     return matched.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def sort_counts(counts: DataFrame, key: str) -> DataFrame:
+    """Counts in ascending UTF-8 byte order of the key (a range-partitioned sort)."""
+    return counts.orderBy(key)
+
+
 def top_counts(counts: DataFrame, key: str, k: int = 100, count: str = "cnt") -> DataFrame:
     """The ``k`` highest counts, descending, ties by key ascending: ``place, key, count``.
 

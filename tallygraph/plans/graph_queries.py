@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallygraph.functions.page_id import page_id
 from tallygraph.operators import graph as G
 from tallygraph.operators import links as L
-from tallygraph.operators.ranking import one_title_per_id, top_ranked
+from tallygraph.operators.ranking import label_ranks, one_title_per_id, top_ranked
 from tallygraph.sources.tables import read_table
 from tallygraph.sources.text_files import parse_edge_lines
 
@@ -76,8 +76,7 @@ def saved_graph_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def labelled_saved_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Saved-graph ranks of ids that have a title in the saved vertex file."""
-    titles = saved_vertex_titles(spark, folder).select("id", "title")
-    return saved_graph_ranks(spark, folder).join(titles, "id").select("id", "title", "rank")
+    return label_ranks(saved_vertex_titles(spark, folder), saved_graph_ranks(spark, folder))
 
 
 def saved_graph_pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,8 +148,6 @@ def title_ids(arts: DataFrame) -> DataFrame:
     return one_title_per_id(arts.select("title").distinct().withColumn("id", page_id("title")))
 
 
-_title_ids = title_ids
-
 
 def rank_full_graph(arts: DataFrame, rounds: int = ROUNDS, weighted: bool = False) -> DataFrame:
     """Static ranks (``id, rank``) of the page-id graph of every article row, self-links kept.
@@ -195,7 +192,7 @@ def _full_graph(spark: SparkSession, folder: str, weighted: bool) -> tuple[DataF
 def full_graph_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Static ranks of every vertex of the full article graph: ``id, title, rank``."""
     ranks = _full_graph(spark, folder, weighted=False)[0]
-    return ranks.join(_title_ids(_articles(spark, folder)), "id", "left").select("id", "title", "rank")
+    return ranks.join(title_ids(_articles(spark, folder)), "id", "left").select("id", "title", "rank")
 
 
 def full_graph_pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +203,7 @@ def full_graph_pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
 def weighted_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Full-graph ranks using the per-article link weights: ``id, title, rank``."""
     ranks = _full_graph(spark, folder, weighted=True)[0]
-    return ranks.join(_title_ids(_articles(spark, folder)), "id", "left").select("id", "title", "rank")
+    return ranks.join(title_ids(_articles(spark, folder)), "id", "left").select("id", "title", "rank")
 
 
 def _join_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +226,7 @@ def _export_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_and_rank_job(spark: SparkSession, folder: str) -> DataFrame:
     """Top 100 titled vertices of the export graph: ``title, id, rank``."""
-    labelled = _export_ranking(spark, folder).join(_title_ids(_articles(spark, folder)), "id")
+    labelled = label_ranks(title_ids(_articles(spark, folder)), _export_ranking(spark, folder))
     return top_ranked(labelled, 100, [F.desc("rank"), F.asc("title"), F.asc("id")]).select("title", "id", "rank")
 
 

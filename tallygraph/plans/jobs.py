@@ -75,7 +75,7 @@ def full_graph_pagerank_job(spark: SparkSession, input_path: str, output_path: s
 def export_graph_job(spark: SparkSession, base: str, input_name: str) -> DataFrame:
     """Write ``base + 'Vertices'`` (distinct raw titles) and ``base + 'Edges'`` (src<TAB>dst)."""
     arts = read_articles(spark, base + input_name)
-    sinks.write_vertices(L.parsed_articles(arts).select("title").distinct(), base + "Vertices")
+    sinks.write_vertices(L.distinct_titles(arts), base + "Vertices")
     edges = GQ.export_edges(arts)
     sinks.write_edges(edges, base + "Edges")
     return edges
@@ -100,7 +100,7 @@ def saved_graph_pagerank_job(spark: SparkSession, base: str, iterations: int) ->
 def export_and_rank_job(spark: SparkSession, base: str, input_name: str, iterations: int) -> DataFrame:
     """Export the graph files and rank them in one run (the edges are extracted once)."""
     arts = read_articles(spark, base + input_name)
-    sinks.write_vertices(arts.select("title").distinct(), base + "Vertices")
+    sinks.write_vertices(L.distinct_titles(arts), base + "Vertices")
     edges = GQ.export_edges(arts).checkpoint()
     sinks.write_edges(edges, base + "Edges")
     ranks = GQ.rank_edge_list(edges, iterations, kind="export")
