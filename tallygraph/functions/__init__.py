@@ -6,6 +6,7 @@ from tallygraph.functions.tokens import (
     pair_array,
     raw_token_array,
     strip_apostrophes,
+    word_array,
 )
 from tallygraph.functions.page_id import page_id, normalize_name
 from tallygraph.functions.xml_links import parse_links, link_targets
@@ -16,6 +17,7 @@ __all__ = [
     "pair_array",
     "raw_token_array",
     "strip_apostrophes",
+    "word_array",
     "page_id",
     "normalize_name",
     "parse_links",

@@ -46,6 +46,18 @@ def raw_token_array(text: Column | str) -> Column:
     return F.regexp_extract_all(_col(text), F.lit(RAW_TOKEN_PATTERN), 0)
 
 
+def word_array(text: Column | str) -> Column:
+    """Array of the words of a text value, in order (no array lambdas).
+
+    The raw tokens are joined by single spaces (tokens never hold a space), the
+    apostrophes at both ends of each token are removed with one regular expression, and
+    the result is split again; a value without tokens gives an empty array.
+    """
+    raw = raw_token_array(text)
+    stripped = F.regexp_replace(F.array_join(raw, " "), WORD_APOSTROPHES_PATTERN, "")
+    return F.when(F.size(raw) == 0, F.array().cast("array<string>")).otherwise(F.split(stripped, " ", -1))
+
+
 def strip_apostrophes(token: Column | str) -> Column:
     """Remove all leading and trailing apostrophes of one token."""
     return F.btrim(_col(token), F.lit("'"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygraph.functions.tokens import word_array
 from tallygraph.operators import text as T
 from tallygraph.plans.combine import single_row
 from tallygraph.sources.tables import read_table
@@ -32,9 +33,13 @@ def patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_lines(corpus_df: DataFrame, *extra: str) -> DataFrame:
-    """One row per ``line_id`` (copies are identical rows), hash-partitioned by ``line_id``."""
+    """One row per ``line_id`` (copies are identical rows).
+
+    ``distinct`` removes copies inside each task before the shuffle, so a line delivered
+    a huge number of times costs at most one shuffled row per task.
+    """
     cols = ["line_id", "line", *extra]
-    return corpus_df.select(*cols).repartition("line_id").distinct()
+    return corpus_df.select(*cols).distinct()
 
 
 # --- counts over the corpus as delivered -------------------------------------------------
@@ -128,11 +133,17 @@ def deduplicated_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_line_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    """Per word: distinct lines containing it and its occurrences in them."""
-    lines = distinct_lines(corpus(spark, folder))
-    # the per-line count reuses the line_id partitioning of the deduplication (no shuffle)
-    per_line = T.word_tokens(lines, keep=["line_id"]).groupBy("line_id", "word").agg(F.count(F.lit(1)).alias("c"))
-    return per_line.groupBy("word").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("c").alias("cnt"))
+    """Per word: distinct lines containing it and its occurrences in them.
+
+    Each distinct line emits every word occurrence (counted in ``cnt``) and each of its
+    distinct words once (counted in ``n_lines``); one partial aggregate sums both.
+    """
+    words = distinct_lines(corpus(spark, folder)).select(word_array("line").alias("w"))
+    occurrences = words.select(F.explode("w").alias("word"), F.lit(0).alias("line"), F.lit(1).alias("occ"))
+    presence = words.select(F.explode(F.array_distinct("w")).alias("word"), F.lit(1).alias("line"), F.lit(0).alias("occ"))
+    return occurrences.unionByName(presence).groupBy("word").agg(
+        F.sum("line").cast("bigint").alias("n_lines"), F.sum("occ").cast("bigint").alias("cnt")
+    )
 
 
 def repeated_line_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,3 +82,13 @@ def test_text_plans_have_no_python_and_top_k_is_a_take_ordered(spark):
         assert "Python" not in plan
     top = T.word_count(df).orderBy(F.desc("cnt"), "word").limit(100)
     assert "TakeOrderedAndProject" in top._jdf.queryExecution().executedPlan().toString()
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), texts()), min_size=1, max_size=8))
+def test_word_array_keeps_order(spark, values):
+    from tallygraph.functions.tokens import word_array
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, line string")
+    got = {r.i: list(r.w) for r in df.select("i", word_array("line").alias("w")).collect()}
+    assert got == {i: python_words(v or "") for i, v in enumerate(values)}
