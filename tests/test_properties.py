@@ -90,5 +90,5 @@ def test_word_array_keeps_order(spark, values):
     from tallygraph.functions.tokens import word_array
 
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, line string")
-    got = {r.i: list(r.w) for r in df.select("i", word_array("line").alias("w")).collect()}
-    assert got == {i: python_words(v or "") for i, v in enumerate(values)}
+    got = {r.i: None if r.w is None else list(r.w) for r in df.select("i", word_array("line").alias("w")).collect()}
+    assert got == {i: None if v is None else python_words(v) for i, v in enumerate(values)}
