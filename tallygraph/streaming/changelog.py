@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,5 +27,7 @@ def read_latest(spark: SparkSession, table_path: str, keys: list[str], schema: s
     """Current rows of a change table: per key, the row of the greatest ``batch_id``."""
     reader = spark.read.schema(schema + ", batch_id bigint") if schema else spark.read
     changes = reader.parquet(table_path)
-    newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return changes.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n", "batch_id")
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    # an aggregate (not a window) so each task combines its rows before the shuffle
+    newest = F.max(F.struct("batch_id", *values)).alias("_n")
+    return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_n.{c}").alias(c) for c in values])

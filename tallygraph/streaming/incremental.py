@@ -8,7 +8,7 @@ nothing is ever deleted or overwritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.operators import links as L
@@ -47,9 +47,13 @@ def read_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def newest_per_article(rows: DataFrame) -> DataFrame:
-    """One row per ``article_id``: the greatest ``revised_at`` (rows tied on it are copies)."""
-    newest = Window.partitionBy("article_id").orderBy(F.desc("revised_at"))
-    return rows.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n")
+    """One row per ``article_id``: the greatest ``revised_at`` (rows tied on it are copies).
+
+    An aggregate rather than a window: it combines within each task before the shuffle,
+    so an article with a huge number of rows still sends one row per task.
+    """
+    newest = F.max(F.struct("revised_at", "title", "body")).alias("n")
+    return rows.groupBy("article_id").agg(newest).select("article_id", "n.title", "n.revised_at", "n.body")
 
 
 def apply_revisions(spark: SparkSession, root: str, updates: DataFrame) -> int:
