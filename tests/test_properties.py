@@ -92,3 +92,17 @@ def test_word_array_keeps_order(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, line string")
     got = {r.i: None if r.w is None else list(r.w) for r in df.select("i", word_array("line").alias("w")).collect()}
     assert got == {i: None if v is None else python_words(v) for i, v in enumerate(values)}
+
+
+def test_salted_top_k_per_group_equals_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    from tallygraph.operators.ranking import top_k_per_group
+
+    rows = [("big" if i % 3 else f"g{i % 7}", i, float((i * 37) % 11)) for i in range(600)]
+    df = spark.createDataFrame(rows, "grp string, id bigint, score double")
+    order = [F.desc("score"), F.asc("id")]
+    got = sorted(top_k_per_group(df, ["grp"], order, 4, salt_column="id", buckets=5).collect())
+    plain = df.withColumn("place", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))
+    want = sorted(plain.where("place <= 4").withColumn("place", F.col("place").cast("int")).collect())
+    assert got == want
