@@ -248,7 +248,7 @@ def pagerank_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+# --- equivalent SQL (DuckDB) --------------------------------------------------------------------
 # The rounds of a ranking are unrolled into materialised CTEs r1..r10 by the rule below.
 
 PAGE_ID_SQL = (

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygraph.operators import text as T
+from tallygraph.plans.text_queries import DEDUPLICATED_WORD_COUNT_SQL, RAW_TOKEN_SQL, WORDS_OF_SQL
 from tallygraph.session import fresh_subdir
 from tallygraph.sources.tables import read_table
 from tallygraph.streaming import incremental as I
@@ -90,19 +91,13 @@ def incremental_word_count_merge(spark: SparkSession, folder: str) -> DataFrame:
     return I.read_word_counts(spark, root)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------------
-
-from tallygraph.plans.text_queries import (  # noqa: E402
-    _RAW_SQL,
-    _WORDS_OF_SQL,
-    DEDUPLICATED_WORD_COUNT_SQL,
-)
+# --- equivalent SQL (DuckDB) --------------------------------------------------------------------
 
 STREAMING_WORD_COUNT_SQL = DEDUPLICATED_WORD_COUNT_SQL
 
 STREAMING_VOCABULARY_COUNT_SQL = f"""
-WITH vocab AS (SELECT DISTINCT unnest(regexp_extract_all(line, {_RAW_SQL})) AS word FROM pattern_lines),
-     words AS (SELECT unnest({_WORDS_OF_SQL.format(text="line")}) AS word
+WITH vocab AS (SELECT DISTINCT unnest(regexp_extract_all(line, {RAW_TOKEN_SQL})) AS word FROM pattern_lines),
+     words AS (SELECT unnest({WORDS_OF_SQL.format(text="line")}) AS word
                FROM (SELECT DISTINCT line_id, line FROM corpus_lines))
 SELECT word, count(*)::BIGINT AS cnt FROM words WHERE word IN (SELECT word FROM vocab) GROUP BY word
 """
@@ -111,7 +106,7 @@ STREAMING_HOURLY_WORD_COUNT_SQL = f"""
 WITH d AS (SELECT DISTINCT line_id, line, written_at, arrived_at FROM corpus_lines
            WHERE epoch_us(arrived_at) - epoch_us(written_at) <= 7200000000)
 SELECT window_start, word, count(*)::BIGINT AS cnt
-FROM (SELECT date_trunc('hour', written_at) AS window_start, unnest({_WORDS_OF_SQL.format(text="line")}) AS word FROM d)
+FROM (SELECT date_trunc('hour', written_at) AS window_start, unnest({WORDS_OF_SQL.format(text="line")}) AS word FROM d)
 GROUP BY window_start, word
 """
 
@@ -122,7 +117,7 @@ WHERE revised_at = (SELECT max(revised_at) FROM articles b WHERE b.article_id =
 
 INCREMENTAL_WORD_COUNT_MERGE_SQL = f"""
 SELECT word, count(*)::BIGINT AS cnt, min(day) AS first_day, max(day) AS last_day
-FROM (SELECT CAST(arrived_at AS DATE) AS day, unnest({_WORDS_OF_SQL.format(text="line")}) AS word
+FROM (SELECT CAST(arrived_at AS DATE) AS day, unnest({WORDS_OF_SQL.format(text="line")}) AS word
       FROM (SELECT DISTINCT line_id, line, arrived_at FROM corpus_lines))
 GROUP BY word
 """

@@ -244,32 +244,32 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB) for the queries whose result plain SQL states ------------------
+# --- equivalent SQL (DuckDB) for the queries whose result plain SQL states -----------------
 # Words and pairs are re-derived with RE2 and list lambdas; the tables are views by name.
 
-_RAW_SQL = r"'[^\x00-\x20](?:[^\t\n\x0B\f\r ]*[^\x00-\x20])?'"
-_WORDS_OF_SQL = "list_transform(regexp_extract_all({text}, " + _RAW_SQL + "), lambda x: trim(x, ''''))"
-_PAIRS_OF_SQL = (
+RAW_TOKEN_SQL = r"'[^\x00-\x20](?:[^\t\n\x0B\f\r ]*[^\x00-\x20])?'"
+WORDS_OF_SQL = "list_transform(regexp_extract_all({text}, " + RAW_TOKEN_SQL + "), lambda x: trim(x, ''''))"
+PAIRS_OF_SQL = (
     "list_transform(range(0, len({w}) // 2), lambda i: {w}[2 * i + 1] || ' ' || {w}[2 * i + 2])"
 )
 
 WORD_COUNT_SQL = f"""
 SELECT word, count(*)::BIGINT AS cnt
-FROM (SELECT unnest({_WORDS_OF_SQL.format(text="line")}) AS word FROM corpus_lines)
+FROM (SELECT unnest({WORDS_OF_SQL.format(text="line")}) AS word FROM corpus_lines)
 GROUP BY word
 """
 
 PAIR_COUNT_SQL = f"""
 WITH lines AS (SELECT unnest(regexp_split_to_array(line, '\\r\\n|\\r|\\n')) AS l FROM corpus_lines),
-     words AS (SELECT {_WORDS_OF_SQL.format(text="l")} AS w FROM lines)
+     words AS (SELECT {WORDS_OF_SQL.format(text="l")} AS w FROM lines)
 SELECT pair, count(*)::BIGINT AS cnt
-FROM (SELECT unnest({_PAIRS_OF_SQL.format(w="w")}) AS pair FROM words)
+FROM (SELECT unnest({PAIRS_OF_SQL.format(w="w")}) AS pair FROM words)
 GROUP BY pair
 """
 
 VOCABULARY_COUNT_SQL = f"""
-WITH vocab AS (SELECT DISTINCT unnest(regexp_extract_all(line, {_RAW_SQL})) AS word FROM pattern_lines),
-     words AS (SELECT unnest({_WORDS_OF_SQL.format(text="line")}) AS word FROM corpus_lines)
+WITH vocab AS (SELECT DISTINCT unnest(regexp_extract_all(line, {RAW_TOKEN_SQL})) AS word FROM pattern_lines),
+     words AS (SELECT unnest({WORDS_OF_SQL.format(text="line")}) AS word FROM corpus_lines)
 SELECT word, count(*)::BIGINT AS cnt FROM words WHERE word IN (SELECT word FROM vocab) GROUP BY word
 """
 
@@ -285,20 +285,20 @@ FROM ({PAIR_COUNT_SQL}) ORDER BY cnt DESC, pair LIMIT 100
 
 WORD_COUNT_BY_SOURCE_SQL = f"""
 SELECT source, word, count(*)::BIGINT AS cnt
-FROM (SELECT source, unnest({_WORDS_OF_SQL.format(text="line")}) AS word FROM corpus_lines)
+FROM (SELECT source, unnest({WORDS_OF_SQL.format(text="line")}) AS word FROM corpus_lines)
 GROUP BY source, word
 """
 
 DEDUPLICATED_WORD_COUNT_SQL = f"""
 SELECT word, count(*)::BIGINT AS cnt
-FROM (SELECT unnest({_WORDS_OF_SQL.format(text="line")}) AS word
+FROM (SELECT unnest({WORDS_OF_SQL.format(text="line")}) AS word
       FROM (SELECT DISTINCT line_id, line FROM corpus_lines))
 GROUP BY word
 """
 
 WORD_LINE_FREQUENCY_SQL = f"""
 SELECT word, count(DISTINCT line_id)::BIGINT AS n_lines, count(*)::BIGINT AS cnt
-FROM (SELECT line_id, unnest({_WORDS_OF_SQL.format(text="line")}) AS word
+FROM (SELECT line_id, unnest({WORDS_OF_SQL.format(text="line")}) AS word
       FROM (SELECT DISTINCT line_id, line FROM corpus_lines))
 GROUP BY word
 """
@@ -308,9 +308,9 @@ WITH r AS (SELECT source, count(*)::BIGINT AS n_rows, count(DISTINCT line_id)::B
                   count(*) FILTER (WHERE line IS NULL)::BIGINT AS n_null
            FROM corpus_lines GROUP BY source),
      w AS (SELECT source, count(word)::BIGINT AS n_words, count(DISTINCT word)::BIGINT AS n_distinct_words
-           FROM (SELECT source, unnest({_WORDS_OF_SQL.format(text="line")}) AS word FROM corpus_lines) GROUP BY source),
+           FROM (SELECT source, unnest({WORDS_OF_SQL.format(text="line")}) AS word FROM corpus_lines) GROUP BY source),
      lines AS (SELECT source, unnest(regexp_split_to_array(line, '\\r\\n|\\r|\\n')) AS l FROM corpus_lines),
-     p AS (SELECT source, sum(len({_WORDS_OF_SQL.format(text="l")}) // 2)::BIGINT AS n_pairs FROM lines GROUP BY source)
+     p AS (SELECT source, sum(len({WORDS_OF_SQL.format(text="l")}) // 2)::BIGINT AS n_pairs FROM lines GROUP BY source)
 SELECT r.source, n_rows, n_line_ids, n_null, coalesce(n_words, 0)::BIGINT AS n_words,
        coalesce(n_distinct_words, 0)::BIGINT AS n_distinct_words, coalesce(n_pairs, 0)::BIGINT AS n_pairs
 FROM r LEFT JOIN w USING (source) LEFT JOIN p USING (source)
@@ -330,7 +330,7 @@ REPEATED_LINE_TEXTS_SQL = f"""
 SELECT line, count(DISTINCT line_id)::BIGINT AS n_line_ids, min(line_id) AS first_line_id,
        count(DISTINCT source)::BIGINT AS n_sources
 FROM corpus_lines
-WHERE line IS NOT NULL AND len(regexp_extract_all(line, {_RAW_SQL})) > 0
+WHERE line IS NOT NULL AND len(regexp_extract_all(line, {RAW_TOKEN_SQL})) > 0
 GROUP BY line HAVING count(DISTINCT line_id) >= 2
 """
 
@@ -341,14 +341,14 @@ FROM corpus_lines WHERE epoch_us(arrived_at) - epoch_us(written_at) > 7200000000
 """
 
 UNMATCHED_VOCABULARY_WORDS_SQL = f"""
-WITH vocab AS (SELECT unnest(regexp_extract_all(line, {_RAW_SQL})) AS word FROM pattern_lines),
-     words AS (SELECT DISTINCT unnest({_WORDS_OF_SQL.format(text="line")}) AS word FROM corpus_lines)
+WITH vocab AS (SELECT unnest(regexp_extract_all(line, {RAW_TOKEN_SQL})) AS word FROM pattern_lines),
+     words AS (SELECT DISTINCT unnest({WORDS_OF_SQL.format(text="line")}) AS word FROM corpus_lines)
 SELECT word, count(*)::BIGINT AS n_in_patterns FROM vocab WHERE word NOT IN (SELECT word FROM words) GROUP BY word
 """
 
 VOCABULARY_COVERAGE_BY_SOURCE_SQL = f"""
-WITH vocab AS (SELECT DISTINCT unnest(regexp_extract_all(line, {_RAW_SQL})) AS word FROM pattern_lines),
-     words AS (SELECT source, unnest({_WORDS_OF_SQL.format(text="line")}) AS word FROM corpus_lines),
+WITH vocab AS (SELECT DISTINCT unnest(regexp_extract_all(line, {RAW_TOKEN_SQL})) AS word FROM pattern_lines),
+     words AS (SELECT source, unnest({WORDS_OF_SQL.format(text="line")}) AS word FROM corpus_lines),
      s AS (SELECT DISTINCT source FROM corpus_lines),
      c AS (SELECT source, count(*)::BIGINT AS n_words,
                   count(*) FILTER (WHERE word IN (SELECT word FROM vocab))::BIGINT AS n_vocab_words

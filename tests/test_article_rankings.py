@@ -9,13 +9,13 @@ import pytest
 
 from tallygraph.functions.xml_links import extract_targets
 from tallygraph.plans import graph_queries as G
-from test_page_id import reference_hash
+from test_page_id import scalar_hash
 
 ROUNDS = 10
 
 
 def pid(name):
-    return reference_hash(name.lower().replace(" ", ""))
+    return scalar_hash(name.lower().replace(" ", ""))
 
 
 @pytest.fixture(scope="module")

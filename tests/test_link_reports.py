@@ -9,11 +9,11 @@ import pytest
 
 from tallygraph.plans import graph_queries as G
 from tallygraph.plans import link_queries as LQ
-from test_page_id import reference_hash
+from test_page_id import scalar_hash
 
 
 def pid(name: str) -> int:
-    return reference_hash(name.lower().replace(" ", ""))
+    return scalar_hash(name.lower().replace(" ", ""))
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tallygraph.functions.page_id import page_id, utf16_hash_array
 
 
-def reference_hash(name: str) -> int:
+def scalar_hash(name: str) -> int:
     h = 0
     data = name.encode("utf-16-le", "surrogatepass")
     for i in range(0, len(data), 2):
@@ -36,4 +36,4 @@ def test_tabs_and_no_break_spaces_are_kept(spark):
 @given(st.lists(st.text(max_size=40), max_size=30))
 def test_vectorised_hash_matches_scalar_definition(names):
     got = list(utf16_hash_array(pd.Series(names, dtype=object)))
-    assert got == [reference_hash(n) for n in names]
+    assert got == [scalar_hash(n) for n in names]
