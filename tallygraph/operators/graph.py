@@ -42,6 +42,8 @@ RESET = 0.15
 DAMPING = 0.85
 # A source is hot when it has more distinct out-edges than this and than total / partitions.
 MIN_HOT_OUT_EDGES = 100_000
+# Aggregated edges per partition (about 24 bytes each) when the partition count is derived.
+EDGES_PER_PARTITION = 2_000_000
 
 
 @dataclass
@@ -76,8 +78,15 @@ def build_graph(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return named.unionByName(ends).groupBy("id").agg(F.min("title").alias("title"))
 
 
-def _partitions(spark: SparkSession, partitions: int | None) -> int:
-    return partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _partitions(spark: SparkSession, partitions: int | None, edge_count: int) -> int:
+    """Partitions for the edges, ranks and per-round shuffles.
+
+    Sized from the data: enough partitions to keep about ``EDGES_PER_PARTITION`` edges in
+    each, and never fewer than the cluster's default parallelism.
+    """
+    if partitions:
+        return partitions
+    return max(spark.sparkContext.defaultParallelism, -(-edge_count // EDGES_PER_PARTITION))
 
 
 def prepare_graph(
@@ -96,7 +105,6 @@ def prepare_graph(
     """
     spark = edges.sparkSession
     work_dir(spark)  # make sure a reliable checkpoint folder is configured
-    n = _partitions(spark, partitions)
     if weighted:
         per_pair = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     else:
@@ -110,13 +118,14 @@ def prepare_graph(
         F.sum(F.pmod(F.xxhash64("src", "dst", "weight"), F.lit(1_000_003))).alias("s"),
         F.bit_xor(F.xxhash64("src", "dst", "weight")).alias("x"),
     ).first()
+    n = _partitions(spark, partitions, stats["n"])
     hot_threshold = max(min_hot_out_edges, stats["n"] // n)
     # fewer than n sources can each hold more than total / n distinct edges, so the hot
     # list is bounded by the partition count and is safe to bring to the driver
     fan_out = per_pair.groupBy("src").agg(F.count(F.lit(1)).alias("fan_out"))
     hot = sorted(r["src"] for r in fan_out.where(F.col("fan_out") > hot_threshold).select("src").collect())
 
-    with fixed_partitioning(spark):
+    with fixed_partitioning(spark, n):
         if hot:
             key_type = dict(per_pair.dtypes)["src"]
             hot_ids = spark.createDataFrame([(h,) for h in hot], f"id {key_type}")
@@ -216,7 +225,8 @@ def propagate(
         current = initial.select("id", F.col("rank").cast("double"), F.lit(None).cast("double").alias("change"))
     for k in range(done + 1, rounds + 1):
         # one shuffle of the current ranks feeds both the edge join and the change column
-        current = current.repartition(graph.partitions, "id")
+        # (the explicit not-null filter keeps both uses identical, so the exchange is reused)
+        current = current.where(F.col("id").isNotNull()).repartition(graph.partitions, "id")
         sums = rank_contributions(graph, current)
         if graph.vertices is not None:
             # the current ranks hold every vertex (the set is fixed), so they drive the round
@@ -235,7 +245,7 @@ def propagate(
         nxt = nxt.select("id", "rank", F.abs(F.col("rank") - F.coalesce("_old", F.lit(0.0))).alias("change"))
         # the round's partitioning is fixed by construction: co-partitioned joins on the
         # vertex id and one partial-aggregate shuffle per destination
-        with fixed_partitioning(spark):
+        with fixed_partitioning(spark, graph.partitions):
             nxt.write.mode("errorifexists").parquet(_round_path(state, k))
         current = read_round(spark, state, k, graph.key_type)
         if tolerance is not None and _max_change(current) < tolerance:

@@ -76,16 +76,19 @@ def folder_complete(spark: SparkSession, path: str) -> bool:
 
 
 @contextmanager
-def fixed_partitioning(spark: SparkSession):
+def fixed_partitioning(spark: SparkSession, partitions: int | None = None):
     """Plan statically inside the block: no adaptive execution, no size-guessed broadcasts.
 
     A checkpoint taken from an adaptively planned query reports an unknown partitioning,
     so later joins shuffle it again; planned statically, a ``repartition(n, key)`` stays
     known and co-partitioned joins on ``key`` reuse it.  Automatic broadcasts are off as
     well, because static planning would size them from compressed file sizes; explicit
-    ``broadcast()`` hints on size-checked data still apply.
+    ``broadcast()`` hints on size-checked data still apply.  With ``partitions``, shuffles
+    inside the block (aggregates, joins) use that many partitions.
     """
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
     previous = {k: spark.conf.get(k) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
