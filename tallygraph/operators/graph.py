@@ -36,6 +36,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygraph import __version__
 from tallygraph.session import completed_prefix, fixed_partitioning, work_dir
 
 RESET = 0.15
@@ -189,12 +190,14 @@ RUN_NAMESPACE_KEY = "tallygraph.state.namespace"
 
 
 def state_folder(spark: SparkSession, kind: str, graph: PreparedGraph, params: dict) -> str:
-    """Stable folder for one ranking: same graph, parameters and namespace give the same folder.
+    """Stable folder for one ranking: same code version, graph, parameters and namespace give
+    the same folder.
 
     A stopped run started again with the same inputs therefore finds its completed rounds.
     """
     namespace = spark.conf.get(RUN_NAMESPACE_KEY, "")
-    text = "|".join([kind, namespace, graph.fingerprint] + [f"{k}={params[k]}" for k in sorted(params)])
+    # the package version is part of the key: rounds written by other code are not resumed
+    text = "|".join([kind, __version__, namespace, graph.fingerprint] + [f"{k}={params[k]}" for k in sorted(params)])
     return f"{work_dir(spark)}/ranks/{kind}-{hashlib.sha1(text.encode()).hexdigest()[:24]}"
 
 
