@@ -35,8 +35,10 @@ def build_session(app_name: str = "tallygraph", master: str | None = None) -> Sp
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and resumable state.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session has none (a local
-    test run) is a fresh temporary folder created and registered as the checkpoint folder.
+    It is the cluster's ``spark.checkpoint.dir``.  Only when a local-mode session has none
+    (a test run) is a fresh temporary folder created and registered as the checkpoint
+    folder; on a cluster a machine-local folder would not survive a lost executor, so a
+    missing setting is an error there.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -49,6 +51,8 @@ def work_dir(spark: SparkSession) -> str:
         existing = sc.getCheckpointDir()
         if existing:
             _LOCAL_WORK_DIRS[key] = existing.rstrip("/")
+        elif not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) for this job")
         else:
             local = tempfile.mkdtemp(prefix="tallygraph-")
             sc.setCheckpointDir(local)
