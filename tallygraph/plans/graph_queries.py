@@ -287,6 +287,11 @@ def _static_rank_ctes(edges_sql: str, rounds: int, start: str = "0.15") -> str:
 
 SAVED_EDGE_ROWS_SQL = VALID_SAVED_EDGES_SQL
 
+SAVED_EDGE_QUARANTINE_SQL = f"""
+SELECT line_no, line FROM saved_edges
+WHERE line <> '' AND NOT starts_with(line, '#') AND line_no NOT IN (SELECT line_no FROM ({VALID_SAVED_EDGES_SQL}))
+"""
+
 SAVED_GRAPH_RANKS_SQL = _static_rank_ctes("SELECT src, dst FROM (" + VALID_SAVED_EDGES_SQL + ")", ROUNDS) + (
     f"\nSELECT id, rank FROM r{ROUNDS}"
 )

@@ -182,6 +182,14 @@ def late_lines(spark: SparkSession, folder: str) -> DataFrame:
 # --- vocabulary ------------------------------------------------------------------------------
 
 
+def pattern_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw-token counts of the pattern text (apostrophes kept): ``word, cnt``.
+
+    This is the side output of the vocabulary count: the vocabulary with its multiplicity.
+    """
+    return T.build_vocabulary(patterns(spark, folder))
+
+
 def unmatched_vocabulary_words(spark: SparkSession, folder: str) -> DataFrame:
     """Vocabulary tokens that equal no corpus word: ``word, n_in_patterns``."""
     vocab = T.build_vocabulary(patterns(spark, folder))
@@ -340,6 +348,12 @@ SELECT DISTINCT line_id, source, line_no, written_at, arrived_at,
 FROM corpus_lines WHERE epoch_us(arrived_at) - epoch_us(written_at) > 7200000000
 """
 
+PATTERN_TOKEN_COUNTS_SQL = f"""
+SELECT word, count(*)::BIGINT AS cnt
+FROM (SELECT unnest(regexp_extract_all(line, {RAW_TOKEN_SQL})) AS word FROM pattern_lines)
+GROUP BY word
+"""
+
 UNMATCHED_VOCABULARY_WORDS_SQL = f"""
 WITH vocab AS (SELECT unnest(regexp_extract_all(line, {RAW_TOKEN_SQL})) AS word FROM pattern_lines),
      words AS (SELECT DISTINCT unnest({WORDS_OF_SQL.format(text="line")}) AS word FROM corpus_lines)
