@@ -59,10 +59,6 @@ class PreparedGraph:
     fingerprint: str
     key_type: str = "bigint"
 
-    @property
-    def rank_schema(self) -> str:
-        return f"id {self.key_type}, rank double, change double"
-
 
 def graph_from_edges(edges: DataFrame) -> DataFrame:
     """``id``: the vertices of an edge list, which are its endpoints."""
@@ -212,18 +208,19 @@ def propagate(
 ) -> tuple[DataFrame, int]:
     """Run up to ``rounds`` rounds from ``initial`` (``id, rank``), resuming from ``state``.
 
-    With ``tolerance`` set, stops after the first round whose largest change is below it.
+    For a static ranking ``initial`` holds every vertex once; for a receivers-only ranking
+    it may hold any keys.  With ``tolerance`` set, stops after the first round whose
+    largest change is below it.
     Returns the final ranks (``id, rank, change``) and the number of rounds run.
     """
     spark = initial.sparkSession
     done = last_completed_round(spark, state, rounds)
-    if tolerance is not None and done:
-        # a stopped converging run may already have met the tolerance earlier
-        for k in range(1, done + 1):
-            if _max_change(read_round(spark, state, k, graph.key_type)) < tolerance:
-                return read_round(spark, state, k, graph.key_type), k
     if done:
         current = read_round(spark, state, done, graph.key_type)
+        # a converging run stops at the first round below the tolerance, so only the last
+        # completed round can be the converged one
+        if tolerance is not None and _max_change(current) < tolerance:
+            return current, done
     else:
         current = initial.select("id", F.col("rank").cast("double"), F.lit(None).cast("double").alias("change"))
     for k in range(done + 1, rounds + 1):
