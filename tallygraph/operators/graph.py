@@ -119,8 +119,10 @@ def prepare_graph(
     hot_threshold = max(min_hot_out_edges, stats["n"] // n)
     # fewer than n sources can each hold more than total / n distinct edges, so the hot
     # list is bounded by the partition count and is safe to bring to the driver
-    fan_out = per_pair.groupBy("src").agg(F.count(F.lit(1)).alias("fan_out"))
-    hot = sorted(r["src"] for r in fan_out.where(F.col("fan_out") > hot_threshold).select("src").collect())
+    hot = []
+    if stats["n"] > hot_threshold:  # otherwise no source can pass the threshold
+        fan_out = per_pair.groupBy("src").agg(F.count(F.lit(1)).alias("fan_out"))
+        hot = sorted(r["src"] for r in fan_out.where(F.col("fan_out") > hot_threshold).select("src").collect())
 
     with fixed_partitioning(spark, n):
         if hot:
