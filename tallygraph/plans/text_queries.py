@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygraph.functions.tokens import word_array
+from tallygraph.functions.tokens import line_values, word_array
 from tallygraph.operators import text as T
 from tallygraph.plans.combine import single_row
 from tallygraph.sources.tables import read_table
@@ -24,8 +24,13 @@ HEAVY_MUST_SHARE = 0.001
 HEAVY_MAY_SHARE = 0.0005
 
 
-def corpus(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "corpus_lines")
+def corpus(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    """The corpus; a scan with fewer splits than cores is spread before tokenising.
+
+    Queries that de-duplicate lines first pass ``spread=False``: their shuffle already
+    spreads the rows.
+    """
+    return read_table(spark, folder, "corpus_lines", spread=spread)
 
 
 def patterns(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,16 +90,22 @@ def source_text_stats(spark: SparkSession, folder: str) -> DataFrame:
     row_stats = per_id.groupBy("source").agg(
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_line_ids"), F.sum("nulls").alias("n_null")
     )
-    per_word = T.word_tokens(rows, keep=["source"]).groupBy("source", "word").agg(F.count(F.lit(1)).alias("c"))
-    word_stats = per_word.groupBy("source").agg(
-        F.sum("c").alias("n_words"), F.count(F.lit(1)).alias("n_distinct_words")
+    # one tokenising pass: each line's words, with the line's pair count carried on its
+    # first word so that one aggregate per (source, word) yields words and pairs together
+    lines = rows.select("source", F.explode(line_values("line")).alias("l")).select(
+        "source", word_array("l").alias("w")
     )
-    pairs = (
-        T.word_pairs(rows, keep=["source"]).groupBy("source").agg(F.count(F.lit(1)).alias("n_pairs"))
+    words = lines.select(
+        "source", F.floor(F.size("w") / 2).alias("np"), F.posexplode("w").alias("pos", "word")
+    )
+    per_word = words.groupBy("source", "word").agg(
+        F.count(F.lit(1)).alias("c"), F.sum(F.when(F.col("pos") == 0, F.col("np"))).alias("p")
+    )
+    word_stats = per_word.groupBy("source").agg(
+        F.sum("c").alias("n_words"), F.count(F.lit(1)).alias("n_distinct_words"), F.sum("p").alias("n_pairs")
     )
     return (
         row_stats.join(word_stats, "source", "left")
-        .join(pairs, "source", "left")
         .select(
             "source",
             "n_rows",
@@ -129,7 +140,7 @@ def corpus_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts with redelivered copies of a line counted once: ``word, cnt``."""
-    return T.word_count(distinct_lines(corpus(spark, folder)))
+    return T.word_count(distinct_lines(corpus(spark, folder, spread=False)))
 
 
 def word_line_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +149,7 @@ def word_line_frequency(spark: SparkSession, folder: str) -> DataFrame:
     Each distinct line emits every word occurrence (counted in ``cnt``) and each of its
     distinct words once (counted in ``n_lines``); one partial aggregate sums both.
     """
-    words = distinct_lines(corpus(spark, folder)).select(word_array("line").alias("w"))
+    words = distinct_lines(corpus(spark, folder, spread=False)).select(word_array("line").alias("w"))
     occurrences = words.select(F.explode("w").alias("word"), F.lit(0).alias("line"), F.lit(1).alias("occ"))
     presence = words.select(F.explode(F.array_distinct("w")).alias("word"), F.lit(1).alias("line"), F.lit(0).alias("occ"))
     return occurrences.unionByName(presence).groupBy("word").agg(
@@ -148,7 +159,7 @@ def word_line_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_line_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Line texts delivered under two or more line ids."""
-    rows = corpus(spark, folder).select("line_id", "source", "line").where(F.col("line").isNotNull())
+    rows = corpus(spark, folder, spread=False).select("line_id", "source", "line").where(F.col("line").isNotNull())
     has_word = F.col("line").rlike(r"[^\x00-\x20]")  # at least one raw token
     per_source = (
         rows.where(has_word)
@@ -166,7 +177,7 @@ def repeated_line_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct lines that arrived more than two hours after they were written."""
-    rows = corpus(spark, folder)
+    rows = corpus(spark, folder, spread=False)
     delay = F.unix_micros("arrived_at") - F.unix_micros("written_at")
     late = rows.where(delay > LATE_AFTER_MICROS).select(
         "line_id",
