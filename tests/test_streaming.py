@@ -79,3 +79,45 @@ def test_streamed_links_equal_batch_links(spark, data_dir):
     batch = link_queries.article_links(spark, folder)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert streamed.where(F.col("position") < 1).count() == 0
+
+
+def test_vocabulary_stream_counts_distinct_lines(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, out = f"{root}/landing", f"{root}/out"
+    for i in range(3):
+        land(spark, landing, i)
+    vocab = spark.createDataFrame([("a",), ("'a'",), ("late",), ("zzz",)], "word string")
+    q = WS.start_changelog(WS.running_vocabulary_counts(landing_stream(spark, landing), vocab), f"{out}/c", f"{out}/k")
+    q.awaitTermination()
+    got = as_dict(read_latest(spark, f"{out}/c", ["word"], "word string, cnt bigint"))
+    assert got == {"a": 3, "late": 1}
+
+
+ARTICLE_SCHEMA = "article_id bigint, title string, revised_at timestamp, body string"
+
+
+def test_link_stream_appends_once_across_a_restart(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, out = f"{root}/landing", f"{root}/out"
+    rev = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    body = "<a><link><target>X</target></link><link><target>Y</target></link></a>"
+    # made-up article revisions; the second batch repeats the first row and adds a malformed body
+    batches = [
+        [(1, "One", rev, body)],
+        [(1, "One", rev, body), (2, "Two", rev, "<a><link><target>Z</target></link>")],
+    ]
+
+    def run():
+        stream = spark.readStream.schema(ARTICLE_SCHEMA).option("recursiveFileLookup", "true").option(
+            "maxFilesPerTrigger", 1).parquet(landing)
+        for q in [WS.start_append(LS.link_stream(stream), f"{out}/links", f"{out}/c1"),
+                  WS.start_append(LS.malformed_stream(stream), f"{out}/bad", f"{out}/c2")]:
+            q.awaitTermination()
+
+    spark.createDataFrame(batches[0], ARTICLE_SCHEMA).coalesce(1).write.parquet(f"{landing}/b0")
+    run()
+    spark.createDataFrame(batches[1], ARTICLE_SCHEMA).coalesce(1).write.parquet(f"{landing}/b1")
+    run()
+    links = sorted((r.article_id, r.position, r.target) for r in spark.read.parquet(f"{out}/links").collect())
+    assert links == [(1, 1, "X"), (1, 2, "Y")]
+    assert [r.article_id for r in spark.read.parquet(f"{out}/bad").collect()] == [2]
