@@ -83,7 +83,8 @@ def export_graph_job(spark: SparkSession, base: str, input_name: str) -> DataFra
 
 def _rank_saved_files(spark: SparkSession, base: str, iterations: int) -> DataFrame:
     valid, invalid = read_edges(spark, base + "Edges")
-    invalid.select(F.col("line").alias("value")).write.mode("errorifexists").text(base + "quarantine/Edges")
+    quarantined = F.concat_ws("\t", "file", "line").alias("value")
+    invalid.select(quarantined).write.mode("errorifexists").text(base + "quarantine/Edges")
     return GQ.rank_edge_list(valid.select("src", "dst"), iterations, kind="saved-files")
 
 
@@ -114,7 +115,9 @@ def directory_ranking_job(spark: SparkSession, base: str, iterations: int, direc
     """Rank ``base + 'Edges'`` and report the top 100 directory entries to ``base + 'output2'``."""
     ranks = _rank_saved_files(spark, base, iterations)
     entries, invalid = read_directory(spark, directory_path)
-    invalid.select(F.col("line").alias("value")).write.mode("errorifexists").text(base + "quarantine/directory")
+    invalid.select(F.concat_ws("\t", "file", "line").alias("value")).write.mode("errorifexists").text(
+        base + "quarantine/directory"
+    )
     ranked = entries.join(ranks, "id").select("country", "name", "website", "rank")
     top = top_ranked(ranked, TOP_K, [F.desc("rank"), F.asc("name")])
     sinks.write_directory_report(top, base + "output2")

@@ -63,9 +63,15 @@ def parse_edge_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFram
     return valid, invalid
 
 
+def read_lines_with_file(spark: SparkSession, path: str) -> DataFrame:
+    """``file, line``: lines with the path of the file they come from (for quarantines)."""
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+
+
 def read_edges(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Edge-list text file: (valid ``src, dst`` rows, invalid raw ``line`` rows)."""
-    return parse_edge_lines(read_lines(spark, path))
+    """Edge-list text file: (valid ``src, dst`` rows, invalid ``file, line`` rows)."""
+    valid, invalid = parse_edge_lines(read_lines_with_file(spark, path))
+    return valid.drop("file"), invalid
 
 
 def read_vertices(spark: SparkSession, path: str) -> DataFrame:
@@ -100,8 +106,9 @@ def parse_directory_lines(lines: DataFrame, line_col: str = "line") -> tuple[Dat
 
 
 def read_directory(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Directory text file: (entries, invalid lines)."""
-    return parse_directory_lines(read_lines(spark, path))
+    """Directory text file: (entries, invalid ``file, line`` rows)."""
+    entries, invalid = parse_directory_lines(read_lines_with_file(spark, path))
+    return entries.drop("file"), invalid
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
