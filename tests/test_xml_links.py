@@ -43,3 +43,19 @@ def test_spark_udf_matches_python(spark):
     df = spark.createDataFrame([(b,) for b, _, _ in CASES], "body string")
     got = [(r.p.status, list(r.p.targets)) for r in df.select(parse_links("body").alias("p")).collect()]
     assert got == [(s, t) for _, s, t in CASES]
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    return plan.executedPlan().toString() if plan.nodeName() == "AdaptiveSparkPlan" else plan.toString()
+
+
+def test_link_queries_parse_each_body_once(spark, data_dir):
+    import os
+
+    from tallygraph.plans import link_queries
+
+    folder = os.path.join(data_dir, "sf0.001")
+    for query in [link_queries.article_links, link_queries.article_parse_status, link_queries.link_degree_stats]:
+        assert _final_plan(query(spark, folder)).count("_parse_batch(") == 1, query.__name__
