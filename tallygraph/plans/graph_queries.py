@@ -163,6 +163,11 @@ def rank_full_graph(arts: DataFrame, rounds: int = ROUNDS, weighted: bool = Fals
     return G.static_ranks(edges, title_vertices, rounds=rounds, weighted=weighted, kind=kind)[0]
 
 
+def attach_titles(ranks: DataFrame, arts: DataFrame) -> DataFrame:
+    """``id, title, rank``: each ranked id with its smallest article title (null when none)."""
+    return ranks.join(title_ids(arts), "id", "left").select("id", "title", "rank")
+
+
 def rank_by_title_joins(arts: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Title-keyed join ranking (``title, rank``): exact self-links dropped, receivers only."""
     parsed = L.drop_self_links(L.ensure_parsed(arts).select("title", "targets"))
@@ -185,14 +190,10 @@ def rank_edge_list(edges: DataFrame, rounds: int = ROUNDS, kind: str = "edges")
     return G.static_ranks(edges, rounds=rounds, kind=kind)[0]
 
 
-def _full_graph(spark: SparkSession, folder: str, weighted: bool) -> tuple[DataFrame, str, int]:
-    return rank_full_graph(_articles(spark, folder), ROUNDS, weighted), "", ROUNDS
-
-
 def full_graph_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Static ranks of every vertex of the full article graph: ``id, title, rank``."""
-    ranks = _full_graph(spark, folder, weighted=False)[0]
-    return ranks.join(title_ids(_articles(spark, folder)), "id", "left").select("id", "title", "rank")
+    arts = _articles(spark, folder)
+    return attach_titles(rank_full_graph(arts, ROUNDS), arts)
 
 
 def full_graph_pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,8 +203,8 @@ def full_graph_pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighted_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Full-graph ranks using the per-article link weights: ``id, title, rank``."""
-    ranks = _full_graph(spark, folder, weighted=True)[0]
-    return ranks.join(title_ids(_articles(spark, folder)), "id", "left").select("id", "title", "rank")
+    arts = _articles(spark, folder)
+    return attach_titles(rank_full_graph(arts, ROUNDS, weighted=True), arts)
 
 
 def _join_ranking(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,8 +66,8 @@ def join_pagerank_job(spark: SparkSession, base: str, input_name: str, iteration
 def full_graph_pagerank_job(spark: SparkSession, input_path: str, output_path: str, iterations: int) -> DataFrame:
     """Full page-id graph ranking; top 100 ``(rank,title)`` lines, a missing title as null."""
     arts = read_articles(spark, input_path)
-    ranks = GQ.rank_full_graph(arts, iterations).join(GQ.title_ids(arts), "id", "left")
-    top = top_ranked(ranks, TOP_K, [F.desc("rank"), F.asc("id")]).select("id", "title", "rank")
+    ranks = GQ.attach_titles(GQ.rank_full_graph(arts, iterations), arts)
+    top = top_ranked(ranks, TOP_K, [F.desc("rank"), F.asc("id")])
     sinks.write_ranking_rank_first(top, output_path)
     return top
 
