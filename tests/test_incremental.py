@@ -19,6 +19,7 @@ def body(*targets):
 
 def test_newer_revision_replaces_older_is_ignored(spark):
     root = tempfile.mkdtemp(prefix="upsert-test-")
+    # made-up article revisions for the test
     old = spark.createDataFrame([(1, "One", D1, body("X", "Y")), (2, "Two", D1, body("Z"))], SCHEMA)
     new = spark.createDataFrame([(1, "One", D2, body("Q")), (2, "Two", D1, body("Z"))], SCHEMA)
     I.apply_revisions(spark, root, old)

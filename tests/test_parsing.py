@@ -6,6 +6,7 @@ from tallygraph.sources.text_files import parse_directory_lines, parse_edge_line
 
 
 def test_directory_lines(spark):
+    # made-up directory lines for the test, including deliberately unusable ones
     lines = [
         (1, "US,ALPHA,http://a.example/"),
         (2, "IT,Beta,"),
@@ -31,6 +32,7 @@ def test_directory_lines(spark):
 
 
 def test_edge_lines(spark):
+    # made-up edge lines for the test, including deliberately unreadable ones
     lines = [
         (1, "1\t2"), (2, "# comment"), (3, ""), (4, "3 4"), (5, "5\t6\t7"), (6, "8\t9\r"),
         (7, " 1\t2"), (8, "x\t2"), (9, "12"), (10, "   "), (11, "+1\t-2"), (12, "1.5\t2"),

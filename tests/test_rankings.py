@@ -16,6 +16,7 @@ def body(*targets, close=True):
     return f"<a>{inner}" + ("</a>" if close else "")
 
 
+# a made-up dump for the test; "Broken" has a deliberately malformed body
 ARTICLES = [
     ("Alpha", body("Beta", "Gamma Ray", "Beta", "Alpha")),
     ("Beta", body("gamma ray", "Ghost")),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from conftest import as_dict
 from tallygraph.operators import text as T
 
+# made-up corpus and pattern lines for the test
 CORPUS = ["a b c d e", "  a\tb  ", "'tis ''a'' don't dogs'", "'' a", "The the the,", "solo", ""]
 PATTERNS = ["a a 'tis dogs the missing ''"]
 

@@ -6,6 +6,7 @@ import pytest
 
 from tallygraph.functions.xml_links import extract_targets, parse_links
 
+# made-up bodies for the test; several are deliberately malformed XML
 CASES = [
     ("<a><link><target>A</target></link><p><link><target>B</target></link></p></a>", "ok", ["A", "B"]),
     ("<link><target>R</target></link>", "ok", ["R"]),
