@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygraph.operators import text as T
-from tallygraph.plans.text_queries import DEDUPLICATED_WORD_COUNT_SQL, RAW_TOKEN_SQL, WORDS_OF_SQL
+from tallygraph.plans.text_queries import DEDUPLICATED_WORD_COUNT_SQL, LATE_LINES_SQL, RAW_TOKEN_SQL, WORDS_OF_SQL
 from tallygraph.session import fresh_subdir
 from tallygraph.sources.tables import read_table
 from tallygraph.streaming import incremental as I
@@ -56,6 +56,23 @@ def streaming_hourly_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, f"{out}/counts", ["window_start", "word"], "window_start timestamp, word string, cnt bigint")
 
 
+def streaming_late_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The late-line table the hourly stream writes beside its counts."""
+    out = fresh_subdir(spark, "streaming_late_lines")
+    late = WS.late_line_stream(WS.corpus_stream(spark, folder))
+    _run([WS.start_append(late, f"{out}/late_lines", f"{out}/checkpoints/late_lines")])
+    cols = ["line_id", "source", "line_no", "written_at", "arrived_at", "delay_seconds"]
+    return spark.read.parquet(f"{out}/late_lines").select(*cols)
+
+
+def streaming_malformed_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of the streaming link extraction: revisions with malformed bodies."""
+    out = fresh_subdir(spark, "streaming_malformed_articles")
+    malformed = LS.malformed_stream(LS.article_stream(spark, folder))
+    _run([WS.start_append(malformed, f"{out}/quarantine", f"{out}/checkpoints/quarantine")])
+    return spark.read.parquet(f"{out}/quarantine").select("article_id", "revised_at", "title", "body")
+
+
 def streaming_link_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """Links of each distinct arriving article revision; malformed bodies quarantined."""
     out = fresh_subdir(spark, "streaming_link_extraction")
@@ -95,6 +112,8 @@ def incremental_word_count_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 STREAMING_WORD_COUNT_SQL = DEDUPLICATED_WORD_COUNT_SQL
 
+STREAMING_LATE_LINES_SQL = LATE_LINES_SQL
+
 STREAMING_VOCABULARY_COUNT_SQL = f"""
 WITH vocab AS (SELECT DISTINCT unnest(regexp_extract_all(line, {RAW_TOKEN_SQL})) AS word FROM pattern_lines),
      words AS (SELECT unnest({WORDS_OF_SQL.format(text="line")}) AS word

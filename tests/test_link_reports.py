@@ -161,3 +161,12 @@ def test_current_links_follow_the_newest_revision(spark, case):
             want.append((r.article_id, i + 1, r.title, t))
     res = sorted(tuple(r) for r in stream_queries.current_links(spark, folder).collect())
     assert res == sorted(want)
+
+
+def test_streaming_quarantine_equals_batch_report(spark, case):
+    from tallygraph.plans import stream_queries
+
+    folder, _, _ = case
+    streamed = stream_queries.streaming_malformed_articles(spark, folder)
+    batch = LQ.malformed_articles(spark, folder)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
