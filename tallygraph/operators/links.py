@@ -85,9 +85,11 @@ def weighted_edges(articles: DataFrame, drop_self: bool = False) -> DataFrame:
     parsed = ensure_parsed(articles).select("title", "targets")
     if drop_self:
         parsed = drop_self_links(parsed)
-    parsed = parsed.where(F.size("targets") > 0).withColumn("weight", 1.0 / F.size("targets"))
-    rows = parsed.select("title", "weight", F.explode("targets").alias("target"))
-    return rows.select(page_id("title").alias("src"), page_id("target").alias("dst"), F.col("weight").cast("double"))
+    parsed = parsed.where(F.size("targets") > 0).withColumn("weight", (1.0 / F.size("targets")).cast("double"))
+    # the source id is hashed once per article row, the target id once per link
+    per_row = parsed.select(page_id("title").alias("src"), "weight", "targets")
+    rows = per_row.select("src", "weight", F.explode("targets").alias("target"))
+    return rows.select("src", page_id("target").alias("dst"), "weight")
 
 
 def assign_ids(df: DataFrame, column: str, id_column: str = "id") -> DataFrame:
