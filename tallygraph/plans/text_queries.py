@@ -2,8 +2,9 @@
 
 ``corpus_lines`` holds delivered lines: a ``line_id`` may be delivered more than once,
 and such copies are identical rows.  Queries that count "the corpus as delivered" use
-every row; queries that count each line once deduplicate on ``line_id`` first, with a
-hash shuffle keyed by ``line_id`` that later per-line steps reuse.
+every row; queries that count each line once deduplicate on ``line_id`` first, removing
+copies inside each task before the shuffle so that a line delivered very many times costs
+one shuffled row per task.
 """
 
 from __future__ import annotations
