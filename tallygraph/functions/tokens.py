@@ -68,3 +68,9 @@ def pair_array(line: Column | str) -> Column:
     joined = F.array_join(raw_token_array(line), " ")
     stripped = F.regexp_replace(joined, WORD_APOSTROPHES_PATTERN, "")
     return F.regexp_extract_all(stripped, F.lit(PAIR_PATTERN), 1)
+
+
+def pair_array_of_words(words: Column | str) -> Column:
+    """Array of non-overlapping pairs of a line's word array (words never hold a space)."""
+    w = F.col(words) if isinstance(words, str) else words
+    return F.regexp_extract_all(F.array_join(w, " "), F.lit(PAIR_PATTERN), 1)

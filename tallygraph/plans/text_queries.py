@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygraph.functions.tokens import line_values, word_array
+from tallygraph.functions.tokens import line_values, pair_array_of_words, word_array
 from tallygraph.operators import text as T
 from tallygraph.plans.combine import single_row
 from tallygraph.sources.tables import read_table
@@ -120,7 +120,12 @@ def source_text_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """One row: rows, distinct line ids, null lines, words, distinct words, pairs, distinct pairs."""
+    """One row: rows, distinct line ids, null lines, words, distinct words, pairs, distinct pairs.
+
+    Words and pairs come from one tokenising pass: each line's word array and the pairs
+    cut from it are concatenated and exploded with their positions (a position below the
+    word count marks a word), so one aggregate counts both kinds of key.
+    """
     rows = corpus(spark, folder).select("line_id", "line")
     row_stats = (
         rows.groupBy("line_id")
@@ -129,8 +134,14 @@ def corpus_totals(spark: SparkSession, folder: str) -> DataFrame:
             F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_line_ids"), F.sum("nulls").alias("n_null_lines")
         )
     )
-    words = T.word_count(rows).agg(F.sum("cnt").alias("n_words"), F.count(F.lit(1)).alias("n_distinct_words"))
-    pairs = T.pair_count(rows).agg(F.sum("cnt").alias("n_pairs"), F.count(F.lit(1)).alias("n_distinct_pairs"))
+    lines = rows.select(F.explode(line_values("line")).alias("l")).select(word_array("l").alias("w"))
+    keyed = lines.select(
+        F.size("w").alias("nw"), F.posexplode(F.concat("w", pair_array_of_words("w"))).alias("pos", "key")
+    ).select((F.col("pos") < F.col("nw")).alias("is_word"), "key")
+    per_key = keyed.groupBy("is_word", "key").agg(F.count(F.lit(1)).alias("c"))
+    totals = per_key.groupBy("is_word").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d"))
+    words = totals.where("is_word").select(F.col("n").alias("n_words"), F.col("d").alias("n_distinct_words"))
+    pairs = totals.where("not is_word").select(F.col("n").alias("n_pairs"), F.col("d").alias("n_distinct_pairs"))
     cols = ["n_rows", "n_line_ids", "n_null_lines", "n_words", "n_distinct_words", "n_pairs", "n_distinct_pairs"]
     out = single_row([row_stats, words, pairs], cols)
     return out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
