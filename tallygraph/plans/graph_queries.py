@@ -15,6 +15,7 @@ from tallygraph.functions.page_id import page_id
 from tallygraph.operators import graph as G
 from tallygraph.operators import links as L
 from tallygraph.operators.ranking import label_ranks, one_title_per_id, top_ranked
+from tallygraph.session import reliable_checkpoint
 from tallygraph.sources.tables import read_table
 from tallygraph.sources.text_files import parse_edge_lines
 
@@ -236,7 +237,7 @@ def pagerank_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
     The bodies are parsed once; the three rankings share the checkpointed parse.
     """
-    parsed = L.parsed_articles(_articles(spark, folder).select("title", "body")).checkpoint()
+    parsed = reliable_checkpoint(L.parsed_articles(_articles(spark, folder).select("title", "body")))
     titles = parsed.select("title").distinct().withColumn("id", page_id("title"))
     join_r = rank_by_title_joins(parsed, ROUNDS).withColumnRenamed("rank", "join_rank")
     graph_r = rank_full_graph(parsed, ROUNDS).withColumnRenamed("rank", "graph_rank")

@@ -15,6 +15,7 @@ from tallygraph.operators import links as L
 from tallygraph.operators import text as T
 from tallygraph.operators.ranking import one_title_per_id, top_ranked
 from tallygraph.plans import graph_queries as GQ
+from tallygraph.session import reliable_checkpoint
 from tallygraph.sources import sinks
 from tallygraph.sources.text_files import read_articles, read_directory, read_edges, read_lines
 
@@ -102,7 +103,7 @@ def export_and_rank_job(spark: SparkSession, base: str, input_name: str, iterati
     """Export the graph files and rank them in one run (the edges are extracted once)."""
     arts = read_articles(spark, base + input_name)
     sinks.write_vertices(L.distinct_titles(arts), base + "Vertices")
-    edges = GQ.export_edges(arts).checkpoint()
+    edges = reliable_checkpoint(GQ.export_edges(arts))
     sinks.write_edges(edges, base + "Edges")
     ranks = GQ.rank_edge_list(edges, iterations, kind="export")
     top = top_ranked(ranks.join(GQ.title_ids(arts), "id"), TOP_K, [F.desc("rank"), F.asc("title"), F.asc("id")])

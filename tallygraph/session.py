@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_WORK_DIRS: dict[str, str] = {}
 
@@ -60,6 +60,12 @@ def work_dir(spark: SparkSession) -> str:
     return _LOCAL_WORK_DIRS[key]
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared checkpoint folder (configured first if needed)."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_subdir(spark: SparkSession, kind: str) -> str:
     """A new, unique folder name under :func:`work_dir` for one run's intermediate output."""
     return f"{work_dir(spark)}/{kind}/{uuid.uuid4().hex}"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallygraph.operators import links as L
 from tallygraph.operators import text as T
-from tallygraph.session import completed_prefix, folder_complete
+from tallygraph.session import completed_prefix, folder_complete, reliable_checkpoint
 
 REVISION_COLUMNS = ["article_id", "title", "revised_at", "body"]
 REVISION_SCHEMA = "article_id bigint, title string, revised_at timestamp, body string"
@@ -119,7 +119,7 @@ def merge_daily_batches(spark: SparkSession, root: str, lines: DataFrame, max_da
     pending = rows.select("day").distinct().join(done_days, "day", "left_anti")
     if max_days is not None:
         pending = pending.orderBy("day").limit(max_days)
-    pending = pending.checkpoint()
+    pending = reliable_checkpoint(pending)
     n_days = pending.count()
     if n_days == 0:
         return 0
