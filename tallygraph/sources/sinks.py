@@ -18,9 +18,11 @@ def _as_text(value) -> F.Column:
 
 def write_counts(counts: DataFrame, path: str, key: str | None = None, count: str = "cnt") -> None:
     """``key<TAB>count`` lines in ascending UTF-8 byte order of the key."""
+    from tallygraph.operators.text import sort_counts
+
     key = key or counts.columns[0]
     (
-        counts.orderBy(key)
+        sort_counts(counts, key)
         .select(F.concat_ws("\t", F.col(key), F.col(count).cast("string")).alias("value"))
         .write.mode("errorifexists")
         .text(path)
