@@ -94,3 +94,14 @@ def top_counts(counts: DataFrame, key: str, k: int = 100, count: str = "cnt") ->
     # only the k surviving rows reach this unpartitioned window
     place = F.row_number().over(Window.orderBy(F.desc(count), F.asc(key)))
     return top.select(place.cast("int").alias("place"), key, count)
+
+
+def heavy_hitters(counts: DataFrame, must_share: float, may_share: float, count: str = "cnt") -> DataFrame:
+    """Rows whose count reaches the midpoint of two shares of the total count.
+
+    Every key with at least ``must_share`` of the total is kept and none below
+    ``may_share``.  The counts come from a partial aggregate, so the shuffle holds at most
+    one row per key and task; the total is a scalar subquery evaluated once.
+    """
+    total = counts.agg(F.sum(count)).scalar()
+    return counts.where(F.col(count) >= total * F.lit((must_share + may_share) / 2))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.page_id import normalize_name, page_id
 from tallygraph.operators import links as L
+from tallygraph.operators.text import heavy_hitters
+from tallygraph.plans.text_queries import DISTINCT_SKETCH_RSD, HEAVY_MAY_SHARE, HEAVY_MUST_SHARE
 from tallygraph.sources.tables import read_table
 
 
@@ -50,16 +52,13 @@ def top_linked_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_linked_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Targets with at least ~0.1% of all (non-self) links, with their link counts."""
-    from tallygraph.plans.text_queries import heavy_hitters
-
     per_target = _non_self_links(spark, folder).groupBy("target").agg(F.count(F.lit(1)).alias("cnt"))
-    return heavy_hitters(per_target, "target").select("target", F.col("cnt").cast("double").alias("est_in_links"))
+    hot = heavy_hitters(per_target, HEAVY_MUST_SHARE, HEAVY_MAY_SHARE)
+    return hot.select("target", F.col("cnt").cast("double").alias("est_in_links"))
 
 
 def approx_distinct_link_targets(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct targets, and the exact link count."""
-    from tallygraph.plans.text_queries import DISTINCT_SKETCH_RSD
-
     return article_links(spark, folder).agg(
         F.approx_count_distinct("target", DISTINCT_SKETCH_RSD).cast("double").alias("est_distinct_targets"),
         F.count(F.lit(1)).alias("n_links"),

@@ -261,16 +261,9 @@ def approx_distinct_pairs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def heavy_hitters(counts: DataFrame, key: str, count: str = "cnt") -> DataFrame:
-    """Keys whose count is at least the midpoint of the must/may shares of the total."""
-    total = counts.agg(F.sum(count)).scalar()  # scalar subquery, evaluated once
-    threshold = (HEAVY_MUST_SHARE + HEAVY_MAY_SHARE) / 2
-    return counts.where(F.col(count) >= total * F.lit(threshold))
-
-
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent words (at least ~0.1% of all words) with their counts."""
-    hot = heavy_hitters(word_count_job(spark, folder), "word")
+    hot = T.heavy_hitters(word_count_job(spark, folder), HEAVY_MUST_SHARE, HEAVY_MAY_SHARE)
     return hot.select("word", F.col("cnt").cast("double").alias("est_cnt"))
 
 
