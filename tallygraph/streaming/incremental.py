@@ -19,6 +19,8 @@ REVISION_COLUMNS = ["article_id", "title", "revised_at", "body"]
 REVISION_SCHEMA = "article_id bigint, title string, revised_at timestamp, body string"
 LINK_SCHEMA = "article_id bigint, position int, title string, target string"
 COUNT_SCHEMA = "word string, cnt bigint, first_day date, last_day date"
+# A set of changed article ids up to this size is broadcast to the copy of the stored table.
+CHANGED_BROADCAST_ROWS = 5_000_000
 
 
 def _version_path(root: str, part: str, k: int) -> str:
@@ -61,19 +63,37 @@ def apply_revisions(spark: SparkSession, root: str, updates: DataFrame) -> int:
 
     A newer revision replaces the stored row of its article and all of that article's
     link rows; an older or equal revision changes nothing, so loading the same rows again
-    leaves both tables as they are.  Only changed articles are parsed.  Returns the new
+    leaves both tables as they are (and writes no new version).  Returns the current
     version number.
+
+    Only the stored ``(article_id, revised_at)`` columns meet the updates in a join; the
+    stored rows are then copied minus the changed articles (a broadcast anti-join when
+    the changed set is small), so a small load never shuffles the large table, and only
+    changed articles are parsed.
     """
     k = current_version(spark, root)
     old = _read(spark, root, "revisions", k, REVISION_SCHEMA)
-    merged = newest_per_article(old.unionByName(updates.select(*REVISION_COLUMNS)))
+    incoming = newest_per_article(updates.select(*REVISION_COLUMNS))
+    stored = old.select("article_id", F.col("revised_at").alias("_stored"))
+    changed = (
+        incoming.join(stored, "article_id", "left")
+        .where(F.col("_stored").isNull() | (F.col("revised_at") > F.col("_stored")))
+        .drop("_stored")
+    )
+    changed = reliable_checkpoint(changed)
+    n_changed = changed.count()
+    if n_changed == 0:
+        return k
+    ids = changed.select("article_id")
+    ids = F.broadcast(ids) if n_changed <= CHANGED_BROADCAST_ROWS else ids
+
     rev_path = _version_path(root, "revisions", k + 1)
     if not folder_complete(spark, rev_path):  # an attempt stopped after this write keeps it
-        merged.write.mode("append").parquet(rev_path)
-    new = spark.read.schema(REVISION_SCHEMA).parquet(rev_path)
+        old.join(ids, "article_id", "left_anti").unionByName(changed.select(*REVISION_COLUMNS)).write.mode(
+            "append"
+        ).parquet(rev_path)
 
-    changed = new.join(old.select("article_id", "revised_at"), ["article_id", "revised_at"], "left_anti")
-    kept_links = _read(spark, root, "links", k, LINK_SCHEMA).join(changed.select("article_id"), "article_id", "left_anti")
+    kept_links = _read(spark, root, "links", k, LINK_SCHEMA).join(ids, "article_id", "left_anti")
     fresh_links = L.link_rows(L.parsed_articles(changed), keep=["article_id", "title"])
     links = kept_links.unionByName(fresh_links.select("article_id", "position", "title", "target"))
     links.write.mode("append").parquet(_version_path(root, "links", k + 1))

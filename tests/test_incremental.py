@@ -22,9 +22,10 @@ def test_newer_revision_replaces_older_is_ignored(spark):
     # made-up article revisions for the test
     old = spark.createDataFrame([(1, "One", D1, body("X", "Y")), (2, "Two", D1, body("Z"))], SCHEMA)
     new = spark.createDataFrame([(1, "One", D2, body("Q")), (2, "Two", D1, body("Z"))], SCHEMA)
-    I.apply_revisions(spark, root, old)
-    I.apply_revisions(spark, root, new)
-    I.apply_revisions(spark, root, old)  # older and equal revisions change nothing
+    assert I.apply_revisions(spark, root, old) == 1
+    assert I.apply_revisions(spark, root, new) == 2
+    assert I.apply_revisions(spark, root, old) == 2  # older and equal revisions change nothing
+    assert I.apply_revisions(spark, root, new) == 2  # loading the same rows again neither
     revs = {r.article_id: r.revised_at for r in I.read_revisions(spark, root).collect()}
     assert revs == {1: D2.replace(tzinfo=None), 2: D1.replace(tzinfo=None)}
     links = sorted((r.article_id, r.position, r.target) for r in I.read_links(spark, root).collect())
