@@ -19,8 +19,8 @@ REVISION_COLUMNS = ["article_id", "title", "revised_at", "body"]
 REVISION_SCHEMA = "article_id bigint, title string, revised_at timestamp, body string"
 LINK_SCHEMA = "article_id bigint, position int, title string, target string"
 COUNT_SCHEMA = "word string, cnt bigint, first_day date, last_day date"
-# A set of changed article ids up to this size is broadcast to the copy of the stored table.
-CHANGED_BROADCAST_ROWS = 5_000_000
+# Id sets (changed articles, a batch's line ids) up to this size are broadcast.
+BROADCAST_ID_ROWS = 5_000_000
 
 
 def _version_path(root: str, part: str, k: int) -> str:
@@ -85,7 +85,7 @@ def apply_revisions(spark: SparkSession, root: str, updates: DataFrame) -> int:
     if n_changed == 0:
         return k
     ids = changed.select("article_id")
-    ids = F.broadcast(ids) if n_changed <= CHANGED_BROADCAST_ROWS else ids
+    ids = F.broadcast(ids) if n_changed <= BROADCAST_ID_ROWS else ids
 
     rev_path = _version_path(root, "revisions", k + 1)
     if not folder_complete(spark, rev_path):  # an attempt stopped after this write keeps it
@@ -146,8 +146,14 @@ def merge_daily_batches(spark: SparkSession, root: str, lines: DataFrame, max_da
     batch = rows.join(F.broadcast(pending) if n_days <= 100_000 else pending, "day", "left_semi")
     applied = _read_applied(spark, root, k)
     # a line_id counts in the first batch that delivers it
-    first = batch.groupBy("line_id").agg(F.min("day").alias("day"))
-    new_ids = first.join(applied, "line_id", "left_anti")
+    first = reliable_checkpoint(batch.groupBy("line_id").agg(F.min("day").alias("day")))
+    if first.count() <= BROADCAST_ID_ROWS:
+        # a daily increment: scan the applied history against the broadcast batch ids
+        # instead of shuffling the whole history
+        seen = applied.join(F.broadcast(first.select("line_id")), "line_id", "left_semi")
+        new_ids = first.join(F.broadcast(seen.distinct()), "line_id", "left_anti")
+    else:
+        new_ids = first.join(applied, "line_id", "left_anti")
     new_lines = batch.join(new_ids, ["line_id", "day"], "left_semi").select("line_id", "line", "day").distinct()
     delta = (
         T.word_tokens(new_lines, keep=["day"])
