@@ -147,14 +147,16 @@ def merge_daily_batches(spark: SparkSession, root: str, lines: DataFrame, max_da
     applied = _read_applied(spark, root, k)
     # a line_id counts in the first batch that delivers it
     first = reliable_checkpoint(batch.groupBy("line_id").agg(F.min("day").alias("day")))
-    if first.count() <= BROADCAST_ID_ROWS:
+    small = first.count() <= BROADCAST_ID_ROWS
+    if small:
         # a daily increment: scan the applied history against the broadcast batch ids
         # instead of shuffling the whole history
         seen = applied.join(F.broadcast(first.select("line_id")), "line_id", "left_semi")
         new_ids = first.join(F.broadcast(seen.distinct()), "line_id", "left_anti")
     else:
         new_ids = first.join(applied, "line_id", "left_anti")
-    new_lines = batch.join(new_ids, ["line_id", "day"], "left_semi").select("line_id", "line", "day").distinct()
+    chosen = F.broadcast(new_ids) if small else new_ids
+    new_lines = batch.join(chosen, ["line_id", "day"], "left_semi").select("line_id", "line", "day").distinct()
     delta = (
         T.word_tokens(new_lines, keep=["day"])
         .groupBy("word")
