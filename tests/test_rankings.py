@@ -91,3 +91,12 @@ def test_resume_continues_from_the_last_round(spark):
 def test_every_unscaled_rank_is_at_least_the_reset(spark):
     ranks, _, _ = G.static_ranks(small_edges(spark), rounds=3)
     assert ranks.agg(F.min("rank")).first()[0] >= 0.15 - 1e-12
+
+
+def test_hot_sources_in_the_receivers_only_ranking(spark):
+    rows = [("hub", t, 0.25) for t in ["a", "b", "c", "d"]] + [("a", "hub", 1.0), ("b", "a", 0.5), ("b", "hub", 0.5)]
+    edges = spark.createDataFrame(rows, "src string, dst string, weight double")
+    start = spark.createDataFrame([("hub", 1.0), ("a", 1.0), ("b", 2.0)], "id string, rank double")
+    plain, _ = G.receiver_ranks(edges, start, rounds=4, kind=f"plain-{uuid.uuid4().hex}")
+    split, _ = G.receiver_ranks(edges, start, rounds=4, partitions=3, min_hot_out_edges=1, kind=f"hot-{uuid.uuid4().hex}")
+    close({r.id: r.rank for r in split.collect()}, {r.id: r.rank for r in plain.collect()})
