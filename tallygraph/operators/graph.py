@@ -11,8 +11,9 @@ Three update rules are supported, all of the form
 
 Plan per round (the edges are prepared once):
 
-1. Edges are aggregated per ``(src, dst)`` into one weight, hash-partitioned by ``src``,
-   sorted within partitions and checkpointed, so the per-round join never shuffles them.
+1. Edges are aggregated per ``(src, dst)`` into one weight, hash-partitioned by ``src``
+   into a partition count sized from the edge count, sorted within partitions and
+   checkpointed, so the per-round join never shuffles or sorts them.
 2. Sources with a very large number of distinct out-edges ("hot" sources, at most
    ``hot_bound`` of them by construction) are kept apart, spread round-robin, and joined
    with a broadcast of just their own ranks; one source holding a third of all edges
