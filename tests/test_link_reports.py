@@ -170,3 +170,22 @@ def test_streaming_quarantine_equals_batch_report(spark, case):
     streamed = stream_queries.streaming_malformed_articles(spark, folder)
     batch = LQ.malformed_articles(spark, folder)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_weighted_and_export_edges_as_multisets(spark, case):
+    from collections import Counter
+
+    from tallygraph.functions.xml_links import extract_targets
+
+    folder, arts, _ = case
+    weighted, export = Counter(), Counter()
+    for r in arts.itertuples(index=False):
+        targets = extract_targets(None if pd.isna(r.body) else r.body)[1]
+        for t in targets:
+            weighted[(pid(r.title), pid(t), round(1.0 / len(targets), 12))] += 1
+        kept = [t for t in targets if t != r.title]
+        for t in kept:
+            export[(pid(r.title), pid(t))] += 1
+    got_w = Counter((e.src, e.dst, round(e.weight, 12)) for e in LQ.weighted_edges(spark, folder).collect())
+    got_e = Counter((e.src, e.dst) for e in LQ.export_graph_job(spark, folder).collect())
+    assert got_w == weighted and got_e == export
