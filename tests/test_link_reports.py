@@ -189,3 +189,19 @@ def test_weighted_and_export_edges_as_multisets(spark, case):
     got_w = Counter((e.src, e.dst, round(e.weight, 12)) for e in LQ.weighted_edges(spark, folder).collect())
     got_e = Counter((e.src, e.dst) for e in LQ.export_graph_job(spark, folder).collect())
     assert got_w == weighted and got_e == export
+
+
+def test_full_graph_vertices_exactly(spark, case):
+    from tallygraph.functions.xml_links import extract_targets
+
+    folder, arts, _ = case
+    want = {}
+    for r in arts.itertuples(index=False):
+        i = pid(r.title)
+        title, n = want.get(i, (None, 0))
+        best = r.title if title is None or r.title.encode() < title.encode() else title
+        want[i] = (best, n + 1)
+        for t in extract_targets(None if pd.isna(r.body) else r.body)[1]:
+            want.setdefault(pid(t), (None, 0))
+    got = {r.id: (r.title, r.n_rows) for r in G.full_graph_vertices(spark, folder).collect()}
+    assert got == want
