@@ -89,3 +89,17 @@ def test_join_ranks(spark, sample):
                     acc[x] += ranks[t] / len(kept)
         ranks = {k: 0.15 + 0.85 * v for k, v in acc.items()}
     close({r.title: r.rank for r in G.join_pagerank_ranks(spark, folder).collect()}, ranks)
+
+
+def test_method_comparison_lines_up_the_three_rankings(spark, sample):
+    folder, rows = sample
+    join = {r.title: r.rank for r in G.join_pagerank_ranks(spark, folder).collect()}
+    graph = {r.id: r.rank for r in G.full_graph_ranks(spark, folder).collect()}
+    arts = G._articles(spark, folder)
+    export = {r.id: r.rank for r in G.rank_edge_list(G.export_edges(arts), ROUNDS, kind="export").collect()}
+    got = {r.title: (r.join_rank, r.graph_rank, r.export_rank) for r in G.pagerank_method_comparison(spark, folder).collect()}
+    assert set(got) == {t for t, _ in rows}
+    for title, (j, g, e) in got.items():
+        assert j == pytest.approx(join.get(title)) if title in join else j is None
+        assert g == pytest.approx(graph[pid(title)])
+        assert e == pytest.approx(export[pid(title)]) if pid(title) in export else e is None
