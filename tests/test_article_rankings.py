@@ -103,3 +103,48 @@ def test_method_comparison_lines_up_the_three_rankings(spark, sample):
         assert j == pytest.approx(join.get(title)) if title in join else j is None
         assert g == pytest.approx(graph[pid(title)])
         assert e == pytest.approx(export[pid(title)]) if pid(title) in export else e is None
+
+
+@pytest.fixture(scope="module")
+def saved_edges(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    return folder, [(r.src, r.dst) for r in G.saved_edge_rows(spark, folder).collect()]
+
+
+def trace(edges, rounds, tolerance=None):
+    out = defaultdict(float)
+    for s, _ in edges:
+        out[s] += 1.0
+    vertices = {v for e in edges for v in e}
+    ranks = {v: 0.15 for v in vertices}
+    steps = []
+    for _ in range(rounds):
+        acc = defaultdict(float)
+        for s, d in edges:
+            acc[d] += ranks[s] / out[s]
+        new = {v: 0.15 + 0.85 * acc.get(v, 0.0) for v in vertices}
+        change = max(abs(new[v] - ranks[v]) for v in vertices)
+        ranks = new
+        steps.append((sum(ranks.values()), change, len(vertices)))
+        if tolerance is not None and change < tolerance:
+            break
+    return ranks, steps
+
+
+def test_convergence_trace(spark, saved_edges):
+    folder, edges = saved_edges
+    _, steps = trace(edges, ROUNDS)
+    got = sorted((r["round"], r.rank_sum, r.max_change, r.n_vertices) for r in G.pagerank_convergence_trace(spark, folder).collect())
+    assert [g[0] for g in got] == list(range(1, ROUNDS + 1))
+    for (_, s, c, n), (ws, wc, wn) in zip(got, steps):
+        assert s == pytest.approx(ws, rel=1e-9) and c == pytest.approx(wc, rel=1e-9) and n == wn
+
+
+def test_until_converged(spark, saved_edges):
+    folder, edges = saved_edges
+    want, steps = trace(edges, 200, tolerance=1e-6)
+    rows = G.pagerank_until_converged(spark, folder).collect()
+    assert {r.id for r in rows} == set(want)
+    for r in rows:
+        assert r.rank == pytest.approx(want[r.id], rel=1e-4)
+    assert abs(rows[0].rounds - len(steps)) <= 1
