@@ -27,9 +27,9 @@ RAW_TOKEN_PATTERN = r"[^\x00-\x20](?:[^\t\n\x0B\f\r ]*[^\x00-\x20])?"
 # Line breaks that end a line inside one text value.
 LINE_BREAK_PATTERN = r"\r\n|\r|\n"
 # Leading or trailing apostrophes of each space-separated word.
-WORD_APOSTROPHES_PATTERN = r"(?<=^| )'+|'+(?= |$)"
+WORD_APOSTROPHES_PATTERN = r"(?<=^| )'+|'+(?= |\z)"
 # Two words and the separator after them; words never hold a space.
-PAIR_PATTERN = r"([^ ]* [^ ]*)(?: |$)"
+PAIR_PATTERN = r"([^ ]* [^ ]*)(?: |\z)"
 
 
 def _col(c: Column | str) -> Column:

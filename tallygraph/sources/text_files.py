@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallygraph.functions.page_id import page_id
 
 ASCII_WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
-SIGNED_DECIMAL = r"^[+-]?[0-9]+$"
+SIGNED_DECIMAL = r"^[+-]?[0-9]+\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _strip_trailing(line: Column, sep: str) -> Column:
     # Java's String.split drops trailing empty fields; Spark's split keeps them.
-    return F.regexp_replace(line, f"(?:{sep})+$", "")
+    return F.regexp_replace(line, rf"(?:{sep})+\z", "")
 
 
 def read_articles(spark: SparkSession, path: str) -> DataFrame:
