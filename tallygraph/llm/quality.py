@@ -38,19 +38,20 @@ def _dictionary(texts: list[str]) -> bytes:
         return b" " * 8 + b"\n".join(samples)[-DICTIONARY_BYTES:]
 
 
-def fit_quality(labelled: DataFrame, rows_per_class: int = TRAINING_ROWS) -> dict:
-    """Model from ``labelled`` (doc_id, text, quality 0/1).
+def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROWS) -> dict:
+    """Model from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality 0/1).
 
     It is fitted on at most rows_per_class rows of each class, of which it takes 20,000
     characters at most; scoring always reads whole texts.
     """
-    usable = labelled.where("quality in (0, 1) and text is not null and text <> ''")
-    order = F.xxhash64("doc_id")
-    parts = [
-        usable.where(f"quality = {q}").orderBy(order, "doc_id").limit(rows_per_class)
-        .select(F.substring("text", 1, 20_000).alias("text")).toPandas()["text"].tolist()
+    # the rows are chosen by id alone, so no text is shuffled or sorted
+    chosen = [
+        labels.where(f"quality = {q}").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class)
         for q in (0, 1)
     ]
+    rows = docs.where("text <> ''").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    rows = rows.select("doc_id", "quality", F.substring("text", 1, 20_000).alias("text")).toPandas().sort_values("doc_id")
+    parts = [rows["text"][rows["quality"] == q].tolist() for q in (0, 1)]
     dictionaries = tuple(_dictionary(p[::2]) for p in (parts[1], parts[0]))
     good, bad = _compressors(dictionaries)
     unseen = [(_difference(t, good, bad), q) for q in (0, 1) for t in parts[q][1::2]]
@@ -84,8 +85,8 @@ def document_quality(spark: SparkSession, folder: str, docs: DataFrame | None =
     """Quality of every document (or of ``docs``), learned from labels that are not held out."""
     documents = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    model = fit_quality(documents.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    model = fit_quality(documents.select("doc_id", "text"), labels)
     scored = score_quality(documents if docs is None else docs, model)
     predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

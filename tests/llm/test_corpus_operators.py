@@ -83,7 +83,7 @@ def test_edited_notice_is_found(spark):
 def test_quality_separates_held_out_texts(spark):
     rows = [(i, made_up(i, 60) if i % 2 else "BUY!! NOW!! " * (5 + i % 7), i % 2) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = quality.fit_quality(docs.where("doc_id < 150"))
+    model = quality.fit_quality(docs.select("doc_id", "text"), docs.where("doc_id < 150").select("doc_id", "quality"))
     scored = {r.doc_id: r.score for r in quality.score_quality(docs, model).collect()}
     assert all((scored[i] > 0.5) == bool(i % 2) for i in range(150, 200))
 
