@@ -9,4 +9,4 @@ The package is organised by role:
 * ``streaming``  Structured Streaming and incremental (upsert) versions of the counting jobs
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -19,11 +19,11 @@ Plan per round (the edges are prepared once):
    with a broadcast of just their own ranks; one source holding a third of all edges
    then costs no straggler task.
 3. The previous round's ranks are read back from Parquet and hash-partitioned by id
-   (a shuffle of one row per vertex), joined with the edges, multiplied, and summed per
+   (a shuffle of one row per vertex), divided by the out-degree kept beside them, joined with the edges, multiplied, and summed per
    ``dst`` with a partial (map-side) aggregate.  Popular targets therefore shuffle one
    row per map task.
-4. The new ranks (with each vertex's change) are written to ``<state>/round=NNNN``,
-   planned statically (the partitioning above is fixed by construction, so adaptive
+4. The new ranks (with each vertex's change and out-degree) are written to a new attempt
+   folder below ``<state>/round=NNNN``, planned statically (the partitioning above is fixed by construction, so adaptive
    re-planning between the small per-round stages only adds latency).
    Each completed round is kept, which cuts the lineage and lets a stopped run resume
    from the last completed round with the same result.
@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph import __version__
-from tallygraph.session import completed_prefix, fixed_partitioning, work_dir
+from tallygraph.session import completed_attempts, fixed_partitioning, work_dir, write_attempt
 
 RESET = 0.15
 DAMPING = 0.85
@@ -55,7 +55,7 @@ class PreparedGraph:
     cold_edges: DataFrame  # src, dst, weight; hash-partitioned and sorted by src
     hot_edges: DataFrame | None  # src, dst, weight of hot sources; round-robin
     hot_ids: DataFrame | None  # id of each hot source
-    vertices: DataFrame | None  # id; hash-partitioned by id
+    vertices: DataFrame | None  # id, degree (what its rank is divided by); hash-partitioned by id
     partitions: int
     fingerprint: str
     key_type: str = "bigint"
@@ -96,20 +96,16 @@ def prepare_graph(
 ) -> PreparedGraph:
     """Aggregate, partition and checkpoint ``edges`` (``src, dst`` [, ``weight``]).
 
-    Unweighted edges count repeats: ``weight = multiplicity / out-degree(src)``, where the
-    out-degree counts repeated edges and self-loops.  Weighted edges sum their weights.
+    Unweighted edges count repeats: an edge's weight is its multiplicity, and each vertex
+    keeps its out-degree (repeated edges and self-loops included), so edges never meet their
+    degrees in a join.  Weighted edges sum their weights.
     ``vertices`` (column ``id``) marks a static ranking: its vertex set is those ids plus
     every edge endpoint.
     """
     spark = edges.sparkSession
     work_dir(spark)  # make sure a reliable checkpoint folder is configured
-    if weighted:
-        per_pair = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-    else:
-        per_pair = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("mult"))
-        degree = per_pair.groupBy("src").agg(F.sum("mult").alias("_deg"))
-        per_pair = per_pair.join(degree, "src").select("src", "dst", (F.col("mult") / F.col("_deg")).alias("weight"))
-    per_pair = per_pair.checkpoint()
+    weight = F.sum("weight") if weighted else F.count(F.lit(1)).cast("double")
+    per_pair = edges.groupBy("src", "dst").agg(weight.alias("weight")).checkpoint()
 
     stats = per_pair.agg(
         F.count(F.lit(1)).alias("n"),
@@ -135,8 +131,12 @@ def prepare_graph(
             hot_edges, hot_ids, cold = None, None, per_pair
         cold_edges = cold.repartition(n, "src").sortWithinPartitions("src").checkpoint()
         if vertices is not None:
-            endpoints = per_pair.select(F.explode(F.array("src", "dst")).alias("id"))
-            vertices = vertices.select("id").unionByName(endpoints).distinct().repartition(n, "id").checkpoint()
+            source = F.struct(F.col("src").alias("id"), F.col("weight").alias("sent"))
+            target = F.struct(F.col("dst").alias("id"), F.lit(0.0).alias("sent"))
+            endpoints = per_pair.select(F.inline(F.array(source, target)))
+            degree = F.max(F.lit(1.0)) if weighted else F.greatest(F.sum("sent"), F.lit(1.0))
+            vertices = vertices.select("id", F.lit(0.0).alias("sent")).unionByName(endpoints)
+            vertices = vertices.groupBy("id").agg(degree.alias("degree")).repartition(n, "id").checkpoint()
 
     parts = [str(stats["n"]), str(stats["s"]), str(stats["x"]), str(len(hot))]
     if vertices is not None:
@@ -153,11 +153,11 @@ def damped(total: F.Column, reset: float = RESET, damping: float = DAMPING) -> F
 
 
 def rank_contributions(graph: PreparedGraph, ranks: DataFrame) -> DataFrame:
-    """``dst, total``: the sum of rank * weight arriving at each destination.
+    """``dst, total``: the sum of rank / degree * weight arriving at each destination.
 
-    ``ranks`` (``id, rank``) should be hash-partitioned by ``id`` into ``graph.partitions``.
+    ``ranks`` (``id, rank, degree``) should be hash-partitioned by ``id`` into ``graph.partitions``.
     """
-    ranks = ranks.select(F.col("id").alias("src"), F.col("rank").alias("_r"))
+    ranks = ranks.select(F.col("id").alias("src"), (F.col("rank") / F.col("degree")).alias("_r"))
     flows = graph.cold_edges.join(ranks, "src").select(
         "dst", (F.col("_r") * F.col("weight")).alias("share")
     )
@@ -176,12 +176,14 @@ def _round_path(state: str, k: int) -> str:
 
 
 def last_completed_round(spark: SparkSession, state: str, limit: int) -> int:
-    """Largest k <= limit whose round folder is complete (completed rounds form a prefix)."""
-    return completed_prefix(spark, lambda k: _round_path(state, k), limit)
+    """Largest k <= limit with a complete attempt (0 when none)."""
+    rounds = (int(step.removeprefix("round=")) for step in completed_attempts(spark, state))
+    return max((k for k in rounds if k <= limit), default=0)
 
 
-def read_round(spark: SparkSession, state: str, k: int, key_type: str = "bigint") -> DataFrame:
-    return spark.read.schema(f"id {key_type}, rank double, change double").parquet(_round_path(state, k))
+def read_round(spark: SparkSession, attempt: str, key_type: str = "bigint") -> DataFrame:
+    """``id, rank, change, degree`` of one round's complete attempt."""
+    return spark.read.schema(f"id {key_type}, rank double, change double, degree double").parquet(attempt)
 
 
 # Optional session setting that separates the state of independent runs over the same data.
@@ -219,13 +221,17 @@ def propagate(
     spark = initial.sparkSession
     done = last_completed_round(spark, state, rounds)
     if done:
-        current = read_round(spark, state, done, graph.key_type)
+        current = read_round(spark, completed_attempts(spark, state)[f"round={done:04d}"], graph.key_type)
         # a converging run stops at the first round below the tolerance, so only the last
         # completed round can be the converged one
         if tolerance is not None and _max_change(current) < tolerance:
             return current, done
     else:
-        current = initial.select("id", F.col("rank").cast("double"), F.lit(None).cast("double").alias("change"))
+        start = initial.select("id", F.col("rank").cast("double"), F.lit(None).cast("double").alias("change"))
+        if graph.vertices is None:
+            current = start.withColumn("degree", F.lit(1.0))
+        else:
+            current = start.join(graph.vertices, "id")
     for k in range(done + 1, rounds + 1):
         # one shuffle of the current ranks feeds both the edge join and the change column
         # (the explicit not-null filter keeps both uses identical, so the exchange is reused)
@@ -234,23 +240,24 @@ def propagate(
         if graph.vertices is not None:
             # the current ranks hold every vertex (the set is fixed), so they drive the round
             nxt = (
-                current.select("id", F.col("rank").alias("_old"))
+                current.select("id", F.col("rank").alias("_old"), "degree")
                 .join(sums.withColumnRenamed("dst", "id"), "id", "left")
-                .select("id", damped(F.coalesce("total", F.lit(0.0)), reset, damping).alias("rank"), "_old")
+                .select("id", damped(F.coalesce("total", F.lit(0.0)), reset, damping).alias("rank"), "_old", "degree")
             )
         else:
-            old = current.groupBy("id").agg(F.sum("rank").alias("_old"))
+            old = current.groupBy("id").agg(F.sum("rank").alias("_old"), F.max("degree").alias("degree"))
             nxt = (
                 sums.withColumnRenamed("dst", "id")
                 .select("id", damped(F.col("total"), reset, damping).alias("rank"))
                 .join(old, "id", "left")
             )
-        nxt = nxt.select("id", "rank", F.abs(F.col("rank") - F.coalesce("_old", F.lit(0.0))).alias("change"))
+        change = F.abs(F.col("rank") - F.coalesce("_old", F.lit(0.0)))
+        nxt = nxt.select("id", "rank", change.alias("change"), F.coalesce("degree", F.lit(1.0)).alias("degree"))
         # the round's partitioning is fixed by construction: co-partitioned joins on the
         # vertex id and one partial-aggregate shuffle per destination
         with fixed_partitioning(spark, graph.partitions):
-            nxt.write.mode("errorifexists").parquet(_round_path(state, k))
-        current = read_round(spark, state, k, graph.key_type)
+            attempt = write_attempt(nxt, _round_path(state, k))
+        current = read_round(spark, attempt, graph.key_type)
         if tolerance is not None and _max_change(current) < tolerance:
             return current, k
     return current, max(done, rounds) if rounds else 0
@@ -263,8 +270,9 @@ def _max_change(ranks: DataFrame) -> float:
 
 def round_trace(spark: SparkSession, state: str, rounds: int) -> DataFrame:
     """Per completed round: rank sum, largest change and vertex count."""
+    attempts = completed_attempts(spark, state)
     parts = [
-        read_round(spark, state, k).agg(
+        read_round(spark, attempts[f"round={k:04d}"]).agg(
             F.lit(k).alias("round"),
             F.sum("rank").alias("rank_sum"),
             F.max("change").alias("max_change"),

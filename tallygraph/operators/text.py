@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.tokens import line_values, pair_array, raw_token_array, strip_apostrophes
 
-# Vocabularies up to this many distinct tokens are broadcast to the counting tasks.
-VOCABULARY_BROADCAST_ROWS = 2_000_000
-
-
 def raw_tokens(df: DataFrame, text: str = "line", keep: list[str] | None = None) -> DataFrame:
     """One row per raw token (trimmed, apostrophes kept): ``keep`` columns + ``word``."""
     return df.select(*(keep or []), F.explode(raw_token_array(text)).alias("word"))
@@ -57,26 +53,19 @@ def vocabulary(patterns: DataFrame, text: str = "line") -> DataFrame:
     return raw_tokens(patterns, text).select("word").distinct()
 
 
-def keep_vocabulary(
-    words: DataFrame, vocab: DataFrame, broadcast_rows: int = VOCABULARY_BROADCAST_ROWS
-) -> DataFrame:
-    """Rows of ``words`` whose ``word`` is in ``vocab`` (exact match), as a semi-join.
-
-    The vocabulary is broadcast only after its size is checked against ``broadcast_rows``;
-    a larger one is joined with a shuffle (and adaptive execution may still broadcast it).
-    """
-    vocab = vocab.select("word").distinct()
-    if vocab.count() <= broadcast_rows:
-        vocab = F.broadcast(vocab)
-    return words.join(vocab, "word", "left_semi")
+def keep_vocabulary(words: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Rows of ``words`` whose ``word`` is in ``vocab`` (exact match), as a semi-join."""
+    return words.join(vocab.select("word").distinct(), "word", "left_semi")
 
 
 def vocabulary_count(
     corpus: DataFrame, patterns: DataFrame, text: str = "line", pattern_text: str = "line"
 ) -> DataFrame:
-    """``word, cnt``: corpus counts of the vocabulary words that occur at least once."""
-    matched = keep_vocabulary(word_tokens(corpus, text), vocabulary(patterns, pattern_text))
-    return matched.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    """``word, cnt``: corpus counts of the vocabulary words that occur at least once.
+
+    Words are counted before they meet the vocabulary, so the join sees one row per word.
+    """
+    return keep_vocabulary(word_count(corpus, text), vocabulary(patterns, pattern_text))
 
 
 def sort_counts(counts: DataFrame, key: str) -> DataFrame:

@@ -113,6 +113,23 @@ def pagerank_convergence_trace(spark: SparkSession, folder: str) -> DataFrame:
     return G.round_trace(spark, state, ran)
 
 
+def incremental_pagerank_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks once the edge batches found after the saved export are added: ``id, rank, rounds``.
+
+    The rounds start from the saved graph's ranks and run until the largest change is below 1e-6.
+    """
+    added, _ = parse_edge_lines(read_table(spark, folder, "edge_batches"))
+    edges = saved_edge_rows(spark, folder).select("src", "dst").unionByName(added.select("src", "dst"))
+    ranks, _, ran = G.static_ranks(
+        edges,
+        rounds=CONVERGENCE_MAX_ROUNDS,
+        tolerance=CONVERGENCE_TOLERANCE,
+        previous=saved_graph_ranks(spark, folder),
+        kind="refresh",
+    )
+    return ranks.select("id", "rank", F.lit(ran).cast("int").alias("rounds"))
+
+
 def approx_rank_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles (0.5, 0.9, 0.99, 0.999) of the saved-graph ranks."""
     ranks = saved_graph_ranks(spark, folder)

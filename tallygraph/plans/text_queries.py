@@ -224,11 +224,9 @@ def vocabulary_coverage_by_source(spark: SparkSession, folder: str) -> DataFrame
     """Per source: words, vocabulary words, and their share."""
     rows = corpus(spark, folder).select("source", "line")
     vocab = T.vocabulary(patterns(spark, folder)).withColumn("in_vocab", F.lit(True))
-    if vocab.count() <= T.VOCABULARY_BROADCAST_ROWS:
-        vocab = F.broadcast(vocab)
-    words = T.word_tokens(rows, keep=["source"]).join(vocab, "word", "left")
-    per_source = words.groupBy("source").agg(
-        F.count(F.lit(1)).alias("n_words"), F.count_if(F.col("in_vocab").isNotNull()).alias("n_vocab_words")
+    counts = T.word_tokens(rows, keep=["source"]).groupBy("source", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    per_source = counts.join(vocab, "word", "left").groupBy("source").agg(
+        F.sum("cnt").alias("n_words"), F.sum(F.when(F.col("in_vocab"), F.col("cnt"))).alias("n_vocab_words")
     )
     sources = rows.select("source").distinct()
     out = sources.join(per_source, "source", "left").select(

@@ -71,18 +71,31 @@ def fresh_subdir(spark: SparkSession, kind: str) -> str:
     return f"{work_dir(spark)}/{kind}/{uuid.uuid4().hex}"
 
 
-def folder_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds the success marker of a finished Spark write.
+def write_attempt(df: DataFrame, step: str) -> str:
+    """Write ``df`` to a new folder below ``step`` and return that folder.
 
-    Resolving the reader lists the marker file; no Spark job runs.
+    A stopped write leaves a folder without a success marker, which is never read.
     """
-    from pyspark.errors import AnalysisException
+    attempt = f"{step}/{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    return attempt
 
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
+
+def completed_attempts(spark: SparkSession, root: str, last: str = "") -> dict[str, str]:
+    """The complete attempt of each step below ``root`` (``root/step/attempt``), by step name.
+
+    An attempt of several parts is complete when ``last``, the part written last (such as
+    ``"links/"``), has its success marker.  Only file names are listed; no table is read.
+    """
+    sc = spark.sparkContext
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{root}/*/*/{last}_SUCCESS")
+    files = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern)
+    markers = [f.getPath().toString() for f in files or []]
+    found = {}
+    for marker in sorted(markers, reverse=True):
+        step, attempt = marker.removesuffix(f"/{last}_SUCCESS").split("/")[-2:]
+        found[step] = f"{root}/{step}/{attempt}"
+    return found
 
 
 @contextmanager
@@ -107,25 +120,3 @@ def fixed_partitioning(spark: SparkSession, partitions: int | None = None):
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
-
-
-def completed_prefix(spark: SparkSession, path_of, limit: int | None = None) -> int:
-    """Largest n such that ``path_of(1..n)`` are all complete writes (they complete in order).
-
-    Without ``limit`` the upper end is found by doubling, so the number of probes grows with
-    the logarithm of n.
-    """
-    if limit is None:
-        hi = 1
-        while folder_complete(spark, path_of(hi)):
-            hi *= 2
-        lo, hi = hi // 2, hi - 1
-    else:
-        lo, hi = 0, limit
-    while lo < hi:
-        mid = (lo + hi + 1) // 2
-        if folder_complete(spark, path_of(mid)):
-            lo = mid
-        else:
-            hi = mid - 1
-    return lo

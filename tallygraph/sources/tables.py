@@ -12,6 +12,8 @@ TABLE_COLUMNS = {
     "saved_vertices": ["line_no", "line"],
     "saved_edges": ["line_no", "line"],
     "directory_lines": ["entry_id", "line"],
+    "edge_batches": ["line_no", "exported_at", "line"],
+    "saved_counts": ["line_no", "line"],
 }
 
 

@@ -1,19 +1,22 @@
 """Tables maintained by repeated loads: article upserts, current links, daily word counts.
 
-Without a transactional table format, each table is a sequence of immutable snapshot
-folders ``version=000001, version=000002, ...``; the current state is the newest complete
-snapshot.  A load that stops half-way leaves no complete snapshot and is simply run again;
-nothing is ever deleted or overwritten.
+Without a transactional table format, each table is a sequence of immutable snapshots
+``version=000001, version=000002, ...``.  A load writes all parts of the next snapshot below
+one new attempt folder, and the success marker of the last part publishes them together.  A
+load that stops half-way publishes nothing and is simply run again; nothing is ever deleted,
+reused or overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.operators import links as L
 from tallygraph.operators import text as T
-from tallygraph.session import completed_prefix, folder_complete, reliable_checkpoint
+from tallygraph.session import completed_attempts, reliable_checkpoint
 
 REVISION_COLUMNS = ["article_id", "title", "revised_at", "body"]
 REVISION_SCHEMA = "article_id bigint, title string, revised_at timestamp, body string"
@@ -23,29 +26,30 @@ COUNT_SCHEMA = "word string, cnt bigint, first_day date, last_day date"
 BROADCAST_ID_ROWS = 5_000_000
 
 
-def _version_path(root: str, part: str, k: int) -> str:
-    return f"{root}/{part}/version={k:06d}"
+def _version_path(root: str, k: int) -> str:
+    return f"{root}/version={k:06d}"
 
 
-def current_version(spark: SparkSession, root: str) -> int:
-    """Newest version whose revision and link snapshots are both complete (0 when none)."""
-    return completed_prefix(spark, lambda k: _version_path(root, "links", k))
+def _versions(spark: SparkSession, root: str, last: str) -> list[str]:
+    """Complete snapshots in order; ``last`` is the part that is written last."""
+    return [path for _, path in sorted(completed_attempts(spark, root, last).items())]
 
 
-def _read(spark: SparkSession, root: str, part: str, k: int, schema: str) -> DataFrame:
-    if k == 0:
+def _read(spark: SparkSession, versions: list[str], part: str, schema: str) -> DataFrame:
+    """A part of the newest snapshot."""
+    if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_version_path(root, part, k))
+    return spark.read.schema(schema).parquet(f"{versions[-1]}/{part}")
 
 
 def read_revisions(spark: SparkSession, root: str) -> DataFrame:
     """The current-articles table: newest revision per ``article_id``."""
-    return _read(spark, root, "revisions", current_version(spark, root), REVISION_SCHEMA)
+    return _read(spark, _versions(spark, root, "links/"), "revisions", REVISION_SCHEMA)
 
 
 def read_links(spark: SparkSession, root: str) -> DataFrame:
     """The link table of each article's newest revision."""
-    return _read(spark, root, "links", current_version(spark, root), LINK_SCHEMA)
+    return _read(spark, _versions(spark, root, "links/"), "links", LINK_SCHEMA)
 
 
 def newest_per_article(rows: DataFrame) -> DataFrame:
@@ -71,8 +75,8 @@ def apply_revisions(spark: SparkSession, root: str, updates: DataFrame) -> int:
     the changed set is small), so a small load never shuffles the large table, and only
     changed articles are parsed.
     """
-    k = current_version(spark, root)
-    old = _read(spark, root, "revisions", k, REVISION_SCHEMA)
+    versions = _versions(spark, root, "links/")
+    old = _read(spark, versions, "revisions", REVISION_SCHEMA)
     incoming = newest_per_article(updates.select(*REVISION_COLUMNS))
     stored = old.select("article_id", F.col("revised_at").alias("_stored"))
     changed = (
@@ -83,68 +87,69 @@ def apply_revisions(spark: SparkSession, root: str, updates: DataFrame) -> int:
     changed = reliable_checkpoint(changed)
     n_changed = changed.count()
     if n_changed == 0:
-        return k
+        return len(versions)
     ids = changed.select("article_id")
     ids = F.broadcast(ids) if n_changed <= BROADCAST_ID_ROWS else ids
 
-    rev_path = _version_path(root, "revisions", k + 1)
-    if not folder_complete(spark, rev_path):  # an attempt stopped after this write keeps it
-        old.join(ids, "article_id", "left_anti").unionByName(changed.select(*REVISION_COLUMNS)).write.mode(
-            "append"
-        ).parquet(rev_path)
+    attempt = f"{_version_path(root, len(versions) + 1)}/{uuid.uuid4().hex}"
+    kept = old.join(ids, "article_id", "left_anti")
+    kept.unionByName(changed.select(*REVISION_COLUMNS)).write.parquet(f"{attempt}/revisions")
 
-    kept_links = _read(spark, root, "links", k, LINK_SCHEMA).join(ids, "article_id", "left_anti")
+    kept_links = _read(spark, versions, "links", LINK_SCHEMA).join(ids, "article_id", "left_anti")
     fresh_links = L.link_rows(L.parsed_articles(changed), keep=["article_id", "title"])
     links = kept_links.unionByName(fresh_links.select("article_id", "position", "title", "target"))
-    links.write.mode("append").parquet(_version_path(root, "links", k + 1))
-    return k + 1
+    links.write.parquet(f"{attempt}/links")  # publishes both parts
+    return len(versions) + 1
 
 
 # --- daily word-count merge ---------------------------------------------------------------
 
 
-def _day_snapshot(root: str, k: int) -> str:
-    return f"{root}/counts/version={k:06d}"
-
-
 def merged_days(spark: SparkSession, root: str) -> DataFrame:
     """``day`` of every batch merged into the current snapshot."""
-    k = completed_prefix(spark, lambda v: _day_snapshot(root, v))
-    if k == 0:
-        return spark.createDataFrame([], "day date")
-    return spark.read.schema("day date").parquet(f"{_day_snapshot(root, k)}_days")
+    return _read(spark, _versions(spark, root, "counts/"), "days", "day date")
 
 
 def read_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """The persisted ``word, cnt, first_day, last_day`` table."""
-    k = completed_prefix(spark, lambda v: _day_snapshot(root, v))
-    if k == 0:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    return spark.read.schema(COUNT_SCHEMA).parquet(_day_snapshot(root, k))
+    return _read(spark, _versions(spark, root, "counts/"), "counts", COUNT_SCHEMA)
 
 
-def merge_daily_batches(spark: SparkSession, root: str, lines: DataFrame, max_days: int | None = None) -> int:
+def merge_daily_batches(
+    spark: SparkSession, root: str, lines: DataFrame, max_days: int | None = None, days_per_version: int = 366
+) -> int:
     """Merge the pending daily batches of ``lines`` (corpus_lines rows) into the count table.
 
     A batch is one UTC date of ``arrived_at``; batches merge in date order, each counting
     the words of its ``line_id`` values not applied before.  Days already merged are
-    skipped, so applying a batch again changes nothing, and a stopped run resumes at the
-    first day not merged.  Pending days (at most ``max_days``, default all) are merged in
-    one Spark step: counts add up, ``first_day``/``last_day`` take the min/max, which is
-    the same table as merging them one by one.  Returns the number of days merged.
+    skipped, so applying a batch again changes nothing.  Up to ``days_per_version`` days
+    are merged and published together, and a stopped run resumes at the first day not
+    published.  Returns the number of days merged (at most ``max_days``, default all).
     """
-    k = completed_prefix(spark, lambda v: _day_snapshot(root, v))
-    done_days = merged_days(spark, root)
-    rows = lines.select("line_id", "line", F.to_date("arrived_at").alias("day"))
-    pending = rows.select("day").distinct().join(done_days, "day", "left_anti")
-    if max_days is not None:
-        pending = pending.orderBy("day").limit(max_days)
+    merged = 0
+    while max_days is None or merged < max_days:
+        limit = days_per_version if max_days is None else min(days_per_version, max_days - merged)
+        n_days = _merge_next_days(spark, root, lines, limit)
+        merged += n_days
+        if n_days < limit:
+            break
+    return merged
+
+
+def _merge_next_days(spark: SparkSession, root: str, lines: DataFrame, limit: int) -> int:
+    versions = _versions(spark, root, "counts/")
+    done_days = _read(spark, versions, "days", "day date")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))
+    rows = lines.select("line_id", "line", day.alias("day"))
+    pending = rows.select("day").distinct().join(done_days, "day", "left_anti").orderBy("day").limit(limit)
     pending = reliable_checkpoint(pending)
     n_days = pending.count()
     if n_days == 0:
         return 0
-    batch = rows.join(F.broadcast(pending) if n_days <= 100_000 else pending, "day", "left_semi")
-    applied = _read_applied(spark, root, k)
+    batch = rows.join(F.broadcast(pending), "day", "left_semi")
+    applied = spark.createDataFrame([], "line_id bigint")
+    if versions:
+        applied = spark.read.schema("line_id bigint").parquet(*[f"{v}/applied" for v in versions])
     # a line_id counts in the first batch that delivers it
     first = reliable_checkpoint(batch.groupBy("line_id").agg(F.min("day").alias("day")))
     small = first.count() <= BROADCAST_ID_ROWS
@@ -162,27 +167,16 @@ def merge_daily_batches(spark: SparkSession, root: str, lines: DataFrame, max_da
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("cnt"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     )
-    old = read_word_counts(spark, root)
+    old = _read(spark, versions, "counts", COUNT_SCHEMA)
     merged = old.join(delta, "word", "full").select(
         "word",
         (F.coalesce(old.cnt, F.lit(0)) + F.coalesce(delta.cnt, F.lit(0))).alias("cnt"),
         F.least(old.first_day, delta.first_day).alias("first_day"),
         F.greatest(old.last_day, delta.last_day).alias("last_day"),
     )
-    # the snapshot is written last and marks the version complete; earlier writes of a
-    # stopped attempt are kept when complete and are never written twice
-    ids_path = f"{root}/applied/version={k + 1:06d}"
-    if not folder_complete(spark, ids_path):
-        new_ids.select("line_id").write.mode("append").parquet(ids_path)
-    days_path = f"{_day_snapshot(root, k + 1)}_days"
-    if not folder_complete(spark, days_path):
-        done_days.unionByName(pending).write.mode("append").parquet(days_path)
-    merged.write.mode("append").parquet(_day_snapshot(root, k + 1))
+    # the counts are written last: their success marker publishes all three parts at once
+    attempt = f"{_version_path(root, len(versions) + 1)}/{uuid.uuid4().hex}"
+    new_ids.select("line_id").write.parquet(f"{attempt}/applied")
+    done_days.unionByName(pending).write.parquet(f"{attempt}/days")
+    merged.write.parquet(f"{attempt}/counts")
     return n_days
-
-
-def _read_applied(spark: SparkSession, root: str, k: int) -> DataFrame:
-    if k == 0:
-        return spark.createDataFrame([], "line_id bigint")
-    paths = [f"{root}/applied/version={v:06d}" for v in range(1, k + 1)]
-    return spark.read.schema("line_id bigint").parquet(*paths)

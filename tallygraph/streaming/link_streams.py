@@ -15,13 +15,12 @@ from tallygraph.operators import links as L
 
 
 def article_stream(spark: SparkSession, folder: str, table_file: str = "articles.parquet", files_per_batch: int = 1) -> DataFrame:
-    """File-source stream over the Parquet files of a folder matching ``table_file``."""
+    """File-source stream over ``table_file`` in ``folder``: a file, a folder of part files, or a pattern."""
     schema = "article_id bigint, title string, revised_at timestamp, body string"
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", table_file)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{table_file}*")
     )
 
 

@@ -20,13 +20,12 @@ LATE_AFTER_MICROS = 2 * 3600 * 1_000_000
 
 
 def corpus_stream(spark: SparkSession, folder: str, table_file: str = "corpus_lines.parquet", files_per_batch: int = 1) -> DataFrame:
-    """File-source stream over the Parquet files of a folder matching ``table_file``."""
+    """File-source stream over ``table_file`` in ``folder``: a file, a folder of part files, or a pattern."""
     schema = "line_id bigint, source string, line_no int, line string, written_at timestamp, arrived_at timestamp"
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", table_file)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{table_file}*")
     )
 
 
@@ -54,11 +53,10 @@ def hourly_word_counts(lines: DataFrame) -> DataFrame:
     """Streaming ``window_start, word, cnt`` per UTC hour of ``written_at``, on-time lines only.
 
     Late lines (arrived more than two hours after being written) are excluded here; see
-    :func:`late_line_stream`.  The watermark trails the newest ``written_at`` by two hours,
-    which never passes an on-time line of an arrival-ordered stream, and lets Spark drop
-    the state of closed hours.
+    :func:`late_line_stream`.  Files may arrive in any order, so there is no watermark: the
+    counts of every hour stay in the state, and no on-time line is ever dropped.
     """
-    on_time = distinct_line_stream(lines).where(~_is_late()).withWatermark("written_at", "2 hours")
+    on_time = distinct_line_stream(lines).where(~_is_late())
     words = T.word_tokens(on_time, keep=["written_at"])
     counts = words.groupBy(F.window("written_at", "1 hour"), "word").agg(F.count(F.lit(1)).alias("cnt"))
     return counts.select(F.col("window.start").alias("window_start"), "word", "cnt")

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from conftest import as_dict
 from tallygraph.streaming import incremental as I
 
@@ -32,6 +35,44 @@ def test_newer_revision_replaces_older_is_ignored(spark):
     assert links == [(1, 1, "Q"), (2, 1, "Z")]
 
 
+def stop_before(monkeypatch, part):
+    """Make the write of one part fail, as when a run is stopped there."""
+    real = DataFrameWriter.parquet
+
+    def write(self, path, *args, **kwargs):
+        if path.endswith(f"/{part}"):
+            raise KeyboardInterrupt
+        return real(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+
+
+@pytest.mark.parametrize("part", ["revisions", "links"])
+def test_upsert_stopped_between_writes_loses_nothing(spark, monkeypatch, part):
+    root = tempfile.mkdtemp(prefix="upsert-test-")
+    # made-up article revisions for the test
+    first = spark.createDataFrame([(1, "One", D1, body("X"))], SCHEMA)
+    second = spark.createDataFrame([(2, "Two", D1, body("Y"))], SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_before(patch, part)
+        I.apply_revisions(spark, root, first)
+    I.apply_revisions(spark, root, second)
+    I.apply_revisions(spark, root, first)
+    assert {(r.article_id, r.target) for r in I.read_links(spark, root).collect()} == {(1, "X"), (2, "Y")}
+
+
+@pytest.mark.parametrize("part", ["applied", "days", "counts"])
+def test_merge_stopped_between_writes_counts_once(spark, monkeypatch, part):
+    root = tempfile.mkdtemp(prefix="merge-test-")
+    schema = "line_id bigint, line string, arrived_at timestamp"
+    rows = [(1, "a b", D1), (2, "b", D2)]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_before(patch, part)
+        I.merge_daily_batches(spark, root, spark.createDataFrame(rows[:1], schema))
+    assert I.merge_daily_batches(spark, root, spark.createDataFrame(rows, schema), days_per_version=1) == 2
+    assert as_dict(I.read_word_counts(spark, root)) == {"a": 1, "b": 2}
+
+
 def test_daily_merge_is_idempotent_and_resumable(spark):
     schema = "line_id bigint, source string, line_no int, line string, written_at timestamp, arrived_at timestamp"
     rows = [

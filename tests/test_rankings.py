@@ -88,6 +88,36 @@ def test_resume_continues_from_the_last_round(spark):
     close({r.id: r.rank for r in resumed.collect()}, {r.id: r.rank for r in fresh.collect()})
 
 
+def test_a_half_written_round_does_not_stop_the_next_run(spark):
+    edges = small_edges(spark)
+    graph = G.prepare_graph(edges, edges.select(F.col("src").alias("id")))
+    state = G.state_folder(spark, f"stopped-{uuid.uuid4().hex}", graph, {"n": 1})
+    start = graph.vertices.select("id", F.lit(0.15).alias("rank"))
+    G.propagate(graph, start, 2, state)
+    # the third round was stopped: a folder with part of the rows and no success marker
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        half = start.limit(1).select("id", "rank", F.lit(9.0).alias("change"), F.lit(1.0).alias("degree"))
+        half.write.parquet(f"{state}/round=0003/stopped")
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert G.last_completed_round(spark, state, 10) == 2
+    resumed, _ = G.propagate(graph, start, 5, state)
+    fresh, _, _ = G.static_ranks(edges, rounds=5, kind="unbroken")
+    close({r.id: r.rank for r in resumed.collect()}, {r.id: r.rank for r in fresh.collect()})
+
+
+def test_refresh_after_new_edges_reaches_the_same_ranks(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    refreshed = GQ.incremental_pagerank_refresh(spark, folder).collect()
+    added, _ = GQ.parse_edge_lines(GQ.read_table(spark, folder, "edge_batches"))
+    edges = GQ.saved_edge_rows(spark, folder).select("src", "dst").union(added.select("src", "dst"))
+    scratch, _, _ = G.static_ranks(edges, rounds=200, tolerance=1e-6, kind="scratch")
+    want = {r.id: r.rank for r in scratch.collect()}
+    assert {r.id for r in refreshed} == set(want)
+    assert all(r.rank == pytest.approx(want[r.id], rel=1e-4) for r in refreshed)
+
+
 def test_every_unscaled_rank_is_at_least_the_reset(spark):
     ranks, _, _ = G.static_ranks(small_edges(spark), rounds=3)
     assert ranks.agg(F.min("rank")).first()[0] >= 0.15 - 1e-12

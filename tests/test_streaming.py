@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from conftest import as_dict
-from tallygraph.plans import link_queries
+from tallygraph.plans import link_queries, stream_queries
 from tallygraph.streaming import link_streams as LS
 from tallygraph.streaming import word_streams as WS
 from tallygraph.streaming.changelog import read_latest
@@ -70,6 +70,16 @@ def test_hourly_counts_route_late_lines(spark):
     assert [(r.line_id, r.delay_seconds) for r in late_rows] == [(5, 3 * 3600)]
 
 
+def test_hourly_counts_over_unordered_part_files(spark, data_dir):
+    folder, root = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="stream-test-")
+    lines = spark.read.parquet(f"{folder}/corpus_lines.parquet")
+    lines.repartition(4, "line_id").write.parquet(f"{root}/corpus_lines.parquet")
+    whole, parts = (
+        stream_queries.streaming_hourly_word_count(spark, f).agg(F.count("*"), F.sum("cnt")).first() for f in (folder, root)
+    )
+    assert whole == parts
+
+
 def test_streamed_links_equal_batch_links(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     root = tempfile.mkdtemp(prefix="stream-test-")
