@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tallygraph.session import reliable_checkpoint
 from tallygraph.sources.tables import read_table
 
-SKETCH, BLOCK = 32, 500  # values in a sketch, documents compared at once
+SKETCH, BLOCK = 32, 1000  # values in a sketch, documents in a block
+_PAD = np.iinfo(np.int64).max  # fills sketches of short documents
 
 
 def shingle_hashes(text: str | None, width: int = 5) -> np.ndarray:
@@ -44,10 +45,22 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _estimates(mine: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Similarity of one padded sketch to each of ``others``, estimated on the union's sketch."""
+    both = np.sort(np.hstack([np.broadcast_to(mine, others.shape), others]), axis=1)
+    fresh = np.ones(both.shape, bool)
+    fresh[:, 1:] = both[:, 1:] != both[:, :-1]
+    counted = (np.cumsum(fresh, axis=1) <= SKETCH) & (both < _PAD)
+    return (counted & ~fresh).sum(1) / np.maximum((counted & fresh).sum(1), 1)
+
+
 def _links(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Enough links to connect all rows that are linked, directly or through others."""
     sets = [shingle_hashes(t) for t in frame["text"]]
     ids, sizes = frame["doc_id"].to_numpy(), np.array([len(s) for s in sets])
+    sketches = np.full((len(sets), SKETCH), _PAD)
+    for row, s in zip(sketches, sets):
+        row[: min(len(s), SKETCH)] = s[:SKETCH]
     waiting, queue, out = np.arange(len(sets)), [], []
     while len(waiting):
         if not queue:
@@ -56,13 +69,10 @@ def _links(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
         size, mine = sizes[pivot], sets[pivot]
         near = waiting[(100 * np.minimum(sizes[waiting], size) >= percent * np.maximum(sizes[waiting], size))]
         linked = []
-        for other in near:
-            union = np.union1d(mine[:SKETCH], sets[other][:SKETCH])[:SKETCH]
-            shared = np.isin(union, mine[:SKETCH]) & np.isin(union, sets[other][:SKETCH])
-            if shared.mean() >= percent / 100 - 0.4:
-                both = len(np.intersect1d(mine, sets[other], assume_unique=True))
-                if 100 * both >= percent * (size + sizes[other] - both):
-                    linked.append(other)
+        for other in near[_estimates(sketches[pivot], sketches[near]) >= percent / 100 - 0.4]:
+            both = len(np.intersect1d(mine, sets[other], assume_unique=True))
+            if 100 * both >= percent * (size + sizes[other] - both):
+                linked.append(other)
         out += [(ids[pivot], ids[o]) for o in linked]
         queue += linked
         waiting = np.setdiff1d(waiting, linked, assume_unique=True)
