@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.llm.words import words
-from tallygraph.session import fresh_subdir
+from tallygraph.session import fresh_subdir, reliable_checkpoint
 from tallygraph.sources.tables import read_table
 
 SEGMENT_WORDS = 2_000_000
@@ -175,7 +175,7 @@ def contaminated_documents(spark: SparkSession, folder: str, docs: DataFrame | N
     docs = read_table(spark, folder, "documents") if docs is None else docs
     windows = item_windows(read_table(spark, folder, "benchmark"))
     index = build_index(docs)
-    places = find_phrases(index, windows)
+    places = reliable_checkpoint(find_phrases(index, windows))
     hit = places.select("doc_id", F.explode(F.sequence("first_word", F.col("first_word") + F.size("phrase") - 1)).alias("w"))
     hits = hit.groupBy("doc_id").agg(F.count_distinct("w").alias("n_hit"))
     items = places.select("doc_id", "phrase").distinct().join(windows, "phrase")
