@@ -1,9 +1,14 @@
 """Near-duplicate documents from bottom-k sketches of their word shingles.
 
 One hash function gives each document the k smallest hashes of its five-word shingles.
-Inverted lists of three neighbouring sketch values bring similar documents together;
-inside such a cluster the union sketch estimates the similarity, and full shingle sets
-confirm every link.  Documents with equal sets are collapsed before that.
+Inverted lists of neighbouring sketch values bring similar documents together; inside such
+a cluster the union sketch estimates the similarity, and full shingle sets confirm every
+link.  Documents with equal sets are collapsed before that.
+
+Lists are kept for runs of five neighbouring values, so that a passage which many documents
+share seldom joins them.  Two sets that are 85 % alike always share such a run when their
+sketches hold them whole, and otherwise miss it about twice in a million.  Sets of up to 16
+shingles may share no run of five and have runs of three as well.
 """
 
 from __future__ import annotations
@@ -17,8 +22,7 @@ from pyspark.sql import functions as F
 from tallygraph.session import reliable_checkpoint
 from tallygraph.sources.tables import read_table
 
-SKETCH, BLOCK = 32, 1000  # values in a sketch, documents in a block
-_PAD = np.iinfo(np.int64).max  # fills sketches of short documents
+SKETCH, BLOCK = 64, 1000  # values in a sketch, documents in a block
 
 
 def shingle_hashes(text: str | None, width: int = 5) -> np.ndarray:
@@ -45,42 +49,51 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _estimates(mine: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Similarity of one padded sketch to each of ``others``, estimated on the union's sketch."""
-    both = np.sort(np.hstack([np.broadcast_to(mine, others.shape), others]), axis=1)
-    fresh = np.ones(both.shape, bool)
-    fresh[:, 1:] = both[:, 1:] != both[:, :-1]
-    counted = (np.cumsum(fresh, axis=1) <= SKETCH) & (both < _PAD)
-    return (counted & ~fresh).sum(1) / np.maximum((counted & fresh).sum(1), 1)
+def _estimates(place: np.ndarray, size: int, sketches: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Similarity of one set to each sketched one, estimated on the sketch of their union.
+
+    ``place`` gives the rank of every shingle in the one set, or -1.
+    """
+    rank = place[sketches]
+    shared = rank >= 0
+    before = np.cumsum(shared, axis=1) - shared
+    in_union = rank + np.arange(SKETCH) - before
+    return (shared & (in_union < SKETCH)).sum(1) / np.minimum(SKETCH, size + sizes - shared.sum(1))
 
 
 def _links(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Enough links to connect all rows that are linked, directly or through others."""
-    sets = [shingle_hashes(t) for t in frame["text"]]
-    ids, sizes = frame["doc_id"].to_numpy(), np.array([len(s) for s in sets])
-    sketches = np.full((len(sets), SKETCH), _PAD)
+    hashes = [shingle_hashes(t) for t in frame["text"]]
+    ids, sizes = frame["doc_id"].to_numpy(), np.array([len(h) for h in hashes])
+    # shingles get numbers in hash order, so that membership is a look-up
+    known, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
+    sets = np.split(numbers, np.cumsum(sizes)[:-1])
+    place = np.full(len(known) + 1, -1)
+    sketches = np.full((len(sets), SKETCH), len(known))
     for row, s in zip(sketches, sets):
         row[: min(len(s), SKETCH)] = s[:SKETCH]
-    waiting, queue, out = np.arange(len(sets)), [], []
+    waiting, queue, out = np.flatnonzero(sizes), [], []
     while len(waiting):
         if not queue:
             queue, waiting = [waiting[0]], waiting[1:]
         pivot = queue.pop()
         size, mine = sizes[pivot], sets[pivot]
-        near = waiting[(100 * np.minimum(sizes[waiting], size) >= percent * np.maximum(sizes[waiting], size))]
-        linked = []
-        for other in near[_estimates(sketches[pivot], sketches[near]) >= percent / 100 - 0.4]:
-            both = len(np.intersect1d(mine, sets[other], assume_unique=True))
-            if 100 * both >= percent * (size + sizes[other] - both):
-                linked.append(other)
-        out += [(ids[pivot], ids[o]) for o in linked]
-        queue += linked
-        waiting = np.setdiff1d(waiting, linked, assume_unique=True)
+        place[mine] = np.arange(size)
+        near = waiting[100 * np.minimum(sizes[waiting], size) >= percent * np.maximum(sizes[waiting], size)]
+        near = near[_estimates(place, size, sketches[near], sizes[near]) >= percent / 100 - 0.27]
+        if len(near):
+            found = place[np.concatenate([sets[o] for o in near])] >= 0
+            both = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+            linked = near[100 * both >= percent * (size + sizes[near] - both)]
+            out += [(ids[pivot], ids[o]) for o in linked]
+            queue += linked.tolist()
+            waiting = np.setdiff1d(waiting, linked, assume_unique=True)
+        place[mine] = -1
     return pd.DataFrame(out, columns=["a", "b"])
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """doc_id, n_shingles, component_id of every row; links need that Jaccard percentage.
+    """doc_id, n_shingles, component_id of every row; links need that Jaccard percentage (85 or more).
 
     Texts without words, and null ones, have no shingles and form components of their own.
     """
@@ -103,9 +116,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     first = reliable_checkpoint(
         filled.groupBy("same").agg(F.min(F.struct("doc_id", "sketch")).alias("d")).select("same", "d.*")
     )
-    keys = first.where("size(sketch) >= 3").select(
-        "doc_id", F.explode(F.expr("transform(sequence(1, size(sketch) - 2), i -> xxhash64(slice(sketch, i, 3)))")).alias("key")
-    )
+    runs = "if(size(sketch) between {} and {}, transform(sequence(1, size(sketch) - {}), i -> xxhash64(slice(sketch, i, {}))), array())"
+    keys = F.concat(F.expr(runs.format(3, 16, 2, 3)), F.expr(runs.format(13, SKETCH, 4, 5)))
+    keys = first.select("doc_id", F.explode(keys).alias("key"))
     lists = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     clusters = components(keys.join(lists, "key").select(F.col("doc_id").alias("a"), "b"))
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
