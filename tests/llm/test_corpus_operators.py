@@ -47,6 +47,22 @@ def test_near_duplicates_match_brute_force(docs):
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == group
 
 
+def test_short_near_duplicates_are_linked(spark):
+    """Short texts beside copies without their last one or two words, and a repeated id without text."""
+    rows, linked = [(0, None)], {0: 0}
+    for n in range(3, 22):  # shingles of the longer text
+        text = made_up(100 + n, n + 4).split()
+        for cut in (1, 2):
+            a, b = 100 * n + 10 * cut, 100 * n + 10 * cut + 1
+            changed = [f"{w}{cut}" for w in text]
+            rows += [(a, " ".join(changed)), (b, " ".join(changed[:-cut]))]
+            linked |= {a: a, b: a if 100 * (n - cut) >= 85 * n else b}
+    rows.append((2111, None))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: r.component_id for r in found.where("n_shingles > 0 or doc_id = 0").collect()}
+    assert got == linked
+
+
 def test_phrases_exact_and_near(spark):
     docs = spark.createDataFrame([(1, "x One two, THREE"), (2, "three two one"), (3, None), (4, "one"), (5, "two three")], "doc_id long, text string")
     phrases = spark.createDataFrame([(["one", "two", "three"],)], "phrase array<string>")
