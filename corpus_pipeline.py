@@ -14,6 +14,7 @@ from tallygraph.session import fresh_subdir
 from tallygraph.sources.tables import read_table
 
 REJECT_BELOW = 0.3  # quality scores that are clearly low; doubtful documents stay
+ALIKE_PERCENT = 80  # shared shingles from which two documents count as copies
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +25,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    copies = near_duplicates(docs, ALIKE_PERCENT).where("doc_id <> component_id")
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

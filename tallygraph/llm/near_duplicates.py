@@ -5,10 +5,10 @@ Inverted lists of neighbouring sketch values bring similar documents together; i
 a cluster the union sketch estimates the similarity, and full shingle sets confirm every
 link.  Documents with equal sets are collapsed before that.
 
-Lists are kept for runs of five neighbouring values, so that a passage which many documents
-share seldom joins them.  Two sets that are 85 % alike always share such a run when their
-sketches hold them whole, and otherwise miss it about twice in a million.  Sets of up to 16
-shingles may share no run of five and have runs of three as well.
+Lists are kept for runs of neighbouring values, so that a passage which many documents share
+seldom joins them.  Two sets that are 85 % alike always share a run of five, and two that are
+80 % alike a run of four, when their sketches hold them whole; otherwise they miss it a few
+times in a million.  Small sets may share no run of that length and have shorter ones as well.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from tallygraph.session import reliable_checkpoint
 from tallygraph.sources.tables import read_table
 
 SKETCH, BLOCK = 64, 1000  # values in a sketch, documents in a block
+# least percentage: (smallest sketch, largest sketch, values in a run) of its lists
+RUNS = {85: [(3, 16, 3), (13, SKETCH, 5)], 80: [(4, 5, 2), (3, 15, 3), (13, SKETCH, 4)]}
 
 
 def shingle_hashes(text: str | None, width: int = 5) -> np.ndarray:
@@ -93,7 +95,7 @@ def _links(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """doc_id, n_shingles, component_id of every row; links need that Jaccard percentage (85 or more).
+    """doc_id, n_shingles, component_id of every row; links need that Jaccard percentage (80 or more).
 
     Texts without words, and null ones, have no shingles and form components of their own.
     """
@@ -116,8 +118,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     first = reliable_checkpoint(
         filled.groupBy("same").agg(F.min(F.struct("doc_id", "sketch")).alias("d")).select("same", "d.*")
     )
-    runs = "if(size(sketch) between {} and {}, transform(sequence(1, size(sketch) - {}), i -> xxhash64(slice(sketch, i, {}))), array())"
-    keys = F.concat(F.expr(runs.format(3, 16, 2, 3)), F.expr(runs.format(13, SKETCH, 4, 5)))
+    runs = "if(size(sketch) between {0} and {1}, transform(sequence(1, size(sketch) - {2} + 1), i -> xxhash64(slice(sketch, i, {2}))), array())"
+    keys = F.concat(*(F.expr(runs.format(*r)) for r in RUNS[85 if percent >= 85 else 80]))
     keys = first.select("doc_id", F.explode(keys).alias("key"))
     lists = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     clusters = components(keys.join(lists, "key").select(F.col("doc_id").alias("a"), "b"))

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from tallygraph.llm import language_id, license_scan, near_duplicates, page_text, phrase_index, quality, source_mix
 from tallygraph.llm import suffix_dedup, vector_search, web_archive
 
@@ -63,6 +64,17 @@ def test_short_near_duplicates_are_linked(spark):
     assert got == linked
 
 
+def test_copies_that_are_just_alike_enough_are_dropped(spark):
+    """Texts beside copies without their last words that share exactly 80 % of the shingles, or just less."""
+    rows, left = [], set()
+    for i, (n, cut) in enumerate([(5, 1), (10, 2), (15, 3), (20, 4), (40, 8), (14, 3), (39, 8)] * 8):
+        text = made_up(500 + i, n + 4).split()
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(text[:-cut]))]
+        left |= {2 * i} if 100 * (n - cut) >= 80 * n else {2 * i, 2 * i + 1}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == left
+
+
 def test_phrases_exact_and_near(spark):
     docs = spark.createDataFrame([(1, "x One two, THREE"), (2, "three two one"), (3, None), (4, "one"), (5, "two three")], "doc_id long, text string")
     phrases = spark.createDataFrame([(["one", "two", "three"],)], "phrase array<string>")
