@@ -15,6 +15,7 @@ from tallygraph.sources.tables import read_table
 
 REJECT_BELOW = 0.3  # quality scores that are clearly low; doubtful documents stay
 ALIKE_PERCENT = 80  # shared shingles from which two documents count as copies
+PASSAGE_BYTES = 250  # a little less than 51 words of ordinary text take
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +31,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of 400 bytes or more that occur elsewhere."""
-    cut = remove_repeats(docs).where("n_removed > 0").select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("left"))
+    """Documents without the passages of more than about 50 words that occur elsewhere."""
+    cut = remove_repeats(docs, PASSAGE_BYTES).where("n_removed > 0").select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("left"))
     text = F.coalesce("left", "text")
     changed = docs.join(cut, "doc_id", "left").withColumn("text", text)
     return changed.withColumn("n_chars", F.when(F.col("left").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))).select(docs.columns)

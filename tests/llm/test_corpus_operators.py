@@ -37,6 +37,15 @@ def test_repeated_passages_match_brute_force(docs):
         assert row.n_spans == sum(i - 1 not in gone for i in gone)
 
 
+def test_repeated_passage_of_51_words_is_cut(spark):
+    passage = " ".join(f"w{i:03}" for i in range(51))
+    texts = [f"{made_up(70 + i, 80)}{i}{passage}{'-+'[i]}{made_up(80 + i, 80)}" for i in range(2)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    left = [t.replace(passage, "") for t in texts]
+    got = corpus_pipeline.cut_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r.text, r.n_chars) for r in got] == [(t, len(t)) for t in left]
+
+
 def test_near_duplicates_match_brute_force(docs):
     sets = {r.doc_id: set(near_duplicates.shingle_hashes(r.text).tolist()) for r in docs.collect()}
     group = {i: i for i in sets}
