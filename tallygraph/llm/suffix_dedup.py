@@ -4,7 +4,9 @@ Suffixes are taken at every byte but handled in runs: neighbouring suffixes whos
 ``length`` bytes share the same least fingerprint form one run, and equal strings always
 get equal fingerprints.  Spark's sampled splitters range-partition the runs by this leading
 token, so equal strings meet in one bucket, which sorts them and compares neighbours.  Runs
-that are equal as a whole are settled by counting, and only one of each is sorted.
+that are equal as a whole are settled by counting, and only one of each is sorted.  A token
+with many distinct runs, as a passage gets that stands amid ever different text, has no
+bucket: its strings are dealt out by their own hashes and counted.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from tallygraph.sources.tables import read_table
 
 GRAM = 32  # bytes in a fingerprint
 PIECE = 4096  # suffixes in a run at most
+BUCKET = 1000  # distinct runs of one token that are sorted together
 _BYTES = np.random.default_rng(5).integers(1, 2**63, 256, np.uint64)
 
 
@@ -66,35 +69,14 @@ def _runs(text: bytes, length: int):
         yield s, e - s, int(token[s].astype(np.int64)), int.from_bytes(whole, "little", signed=True), again
 
 
-def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
-    """doc_id, first_byte, end_byte of strings of ``length`` bytes or more that also start elsewhere.
+def _spans(at: np.ndarray, length: int):
+    """(low, high) of the bytes that strings from the ascending positions ``at`` cover."""
+    breaks = np.flatnonzero(np.diff(at) > length)
+    return zip(at[np.append(0, breaks + 1)], at[np.append(breaks, len(at) - 1)] + length)
 
-    Null and shorter texts have none; rows are told apart by doc_id.
-    """
 
-    def runs(frames):
-        for frame in frames:
-            rows = [
-                (doc_id, *run)
-                for doc_id, text in zip(frame["doc_id"], frame["text"])
-                if text and len(data := text.encode("utf-8", "replace")) >= length
-                for run in _runs(data, length)
-            ]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "n", "token", "whole", "again"])
-
-    schema = "doc_id long, start long, n long, token long, whole long, again boolean"
-    found = reliable_checkpoint(docs.select("doc_id", "text").mapInPandas(runs, schema))
-    wholes = found.groupBy("token", "whole").agg(
-        F.count("*").alias("times"), F.min(F.struct("doc_id", "start", "n")).alias("at"), F.max("again").alias("again")
-    )
-    wholes = reliable_checkpoint(wholes)
-    mixed = wholes.groupBy("token").agg(F.count("*").alias("kinds"), F.max("again").alias("self"))
-    mixed = mixed.where("kinds > 1 or self").select("token")
-    samples = wholes.join(mixed, "token", "left_semi").select("token", "whole", "at.*")
-    text = F.col("text").cast("binary")
-    samples = docs.select("doc_id", "text").join(samples, "doc_id").select(
-        "token", "whole", F.substring(text, F.col("start").cast("int") + 1, F.col("n").cast("int") + length - 1).alias("bytes")
-    )
+def sorted_repeats(samples: DataFrame, length: int) -> DataFrame:
+    """token, whole, low, high of the repeated parts of ``samples``, each token's runs in one bucket."""
 
     def compare(frame: pd.DataFrame):
         hashes = [_hashes(np.frombuffer(b, np.uint8), length) for b in frame["bytes"]]
@@ -108,9 +90,8 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         for i, (token, whole) in enumerate(zip(frame["token"], frame["whole"])):
             at = np.flatnonzero(twice[edges[i] : edges[i] + sizes[i]])
             if len(at):
-                breaks = np.flatnonzero(np.diff(at) > length)
-                for a, b in zip(at[np.append(0, breaks + 1)], at[np.append(breaks, len(at) - 1)]):
-                    yield token, whole, a, b + length
+                for low, high in _spans(at, length):
+                    yield token, whole, low, high
 
     def buckets(frames):
         held = None
@@ -124,7 +105,73 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
             yield pd.DataFrame(list(compare(held)), columns=["token", "whole", "low", "high"])
 
     ranged = samples.repartitionByRange("token").sortWithinPartitions("token")
-    partial = ranged.mapInPandas(buckets, "token long, whole long, low long, high long")
+    return ranged.mapInPandas(buckets, "token long, whole long, low long, high long")
+
+
+def counted_repeats(samples: DataFrame, length: int) -> DataFrame:
+    """The same as ``sorted_repeats``, by counting every string; no task needs all runs of a token."""
+
+    def strings(frames):
+        for frame in frames:
+            for i in range(0, len(frame), 100):
+                part = frame[i : i + 100]
+                hashes = [_hashes(np.frombuffer(b, np.uint8), length).astype(np.int64) for b in part["bytes"]]
+                sizes = [len(h) for h in hashes]
+                yield pd.DataFrame(
+                    {
+                        "token": np.repeat(part["token"].to_numpy(), sizes),
+                        "whole": np.repeat(part["whole"].to_numpy(), sizes),
+                        "at": np.concatenate([np.arange(n) for n in sizes]),
+                        "string": np.concatenate(hashes),
+                    }
+                )
+
+    def join(frames):
+        for frame in frames:
+            rows = [
+                (token, whole, low, high)
+                for token, whole, at in zip(frame["token"], frame["whole"], frame["at"])
+                for low, high in _spans(np.sort(at), length)
+            ]
+            yield pd.DataFrame(rows, columns=["token", "whole", "low", "high"])
+
+    found = samples.mapInPandas(strings, "token long, whole long, at long, string long")
+    twice = found.groupBy("token", "string").count().where("count > 1").select("token", "string")
+    places = found.join(twice, ["token", "string"]).groupBy("token", "whole").agg(F.collect_list("at").alias("at"))
+    return places.mapInPandas(join, "token long, whole long, low long, high long")
+
+
+def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
+    """doc_id, first_byte, end_byte of strings of ``length`` bytes or more that also start elsewhere.
+
+    Null and shorter texts have none; rows are told apart by doc_id.
+    """
+
+    def runs(frames):
+        for frame in frames:
+            rows = [
+                (doc_id, *run)
+                for doc_id, text in zip(frame["doc_id"], frame["text"])
+                if text and len(data := text.encode("utf-8", "replace")) >= length
+                for run in _runs(data, length)
+            ]
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "n", "token", "whole", "again"])
+
+    schema = "doc_id long, start long, n long, token long, whole long, again boolean"
+    found = reliable_checkpoint(docs.select("doc_id", "text").mapInPandas(runs, schema))
+    wholes = found.groupBy("token", "whole").agg(
+        F.count("*").alias("times"), F.min(F.struct("doc_id", "start", "n")).alias("at"), F.max("again").alias("again")
+    )
+    wholes = reliable_checkpoint(wholes)
+    mixed = wholes.groupBy("token").agg(F.count("*").alias("kinds"), F.max("again").alias("self"))
+    mixed = mixed.where("kinds > 1 or self").select("token", "kinds")
+    samples = wholes.join(mixed, "token").select("token", "whole", "kinds", "at.*")
+    text = F.col("text").cast("binary")
+    samples = docs.select("doc_id", "text").join(samples, "doc_id").select(
+        "token", "whole", "kinds", F.substring(text, F.col("start").cast("int") + 1, F.col("n").cast("int") + length - 1).alias("bytes")
+    )
+    few, many = F.col("kinds") <= BUCKET, F.col("kinds") > BUCKET
+    partial = sorted_repeats(samples.where(few), length).unionByName(counted_repeats(samples.where(many), length))
     copied = wholes.where("times > 1").select("token", "whole")
     whole_runs = found.join(copied, ["token", "whole"], "left_semi").select(
         "doc_id", F.col("start").alias("first_byte"), (F.col("start") + F.col("n") + length - 1).alias("end_byte")

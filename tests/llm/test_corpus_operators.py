@@ -27,7 +27,7 @@ def docs(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_repeated_passages_match_brute_force(docs):
+def check_repeats(docs):
     texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     seen = collections.Counter(t[i : i + 400] for t in texts.values() for i in range(len(t) - 399))
     for row in suffix_dedup.remove_repeats(docs).collect():
@@ -37,6 +37,25 @@ def test_repeated_passages_match_brute_force(docs):
         assert row.n_spans == sum(i - 1 not in gone for i in gone)
 
 
+def test_repeated_passages_match_brute_force(docs):
+    check_repeats(docs)
+
+
+def test_passage_amid_many_different_texts(spark, monkeypatch):
+    """Over a thousand texts share a passage; no bucket holds the runs of all of them."""
+    sizes, compare = [], suffix_dedup.sorted_repeats
+
+    def watched(samples, length):
+        sizes.extend(r["count"] for r in samples.groupBy("token").count().collect())
+        return compare(samples, length)
+
+    monkeypatch.setattr(suffix_dedup, "sorted_repeats", watched)
+    passage = made_up(9, 75)
+    texts = [f"{made_up(1000 + i, 20)} {passage} {made_up(3000 + i, 20)}" for i in range(1200)]
+    check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert max(sizes, default=0) <= 1000
+
+
 def test_repeated_passage_of_51_words_is_cut(spark):
     passage = " ".join(f"w{i:03}" for i in range(51))
     texts = [f"{made_up(70 + i, 80)}{i}{passage}{'-+'[i]}{made_up(80 + i, 80)}" for i in range(2)]
