@@ -27,6 +27,31 @@ EXAMPLES = [
     (45, 0.1, 60, 0.0, 30, 0.0, 0, 0, 1), (18, 0.0, 50, 0.0, 40, 0.0, 0, 0, 1), (30, 0.0, 4, 1.0, 55, 0.1, 0, 0, 1),
     (4, 1.0, 3, 1.0, 5, 1.0, 0, 0, 0), (20, 0.9, 10, 1.0, 8, 1.0, 0, 0, 0), (3, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0),
     (6, 0.0, 3, 0.5, 4, 0.0, 0, 0, 0), (60, 0.8, 5, 1.0, 5, 0.0, 0, 0, 0), (8, 0.5, 20, 0.8, 0, 0.0, 0, 0, 0),
+    # main text before short blocks or at the end, without an article element
+    (60, 0.0, 50, 0.0, 0, 0.0, 0, 0, 1), (45, 0.0, 70, 0.0, 5, 0.0, 0, 0, 1), (80, 0.1, 6, 0.0, 3, 1.0, 0, 0, 1),
+    (35, 0.1, 4, 1.0, 8, 0.0, 0, 0, 1), (25, 0.0, 2, 1.0, 2, 1.0, 0, 0, 1), (120, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
+    (12, 0.0, 3, 1.0, 3, 1.0, 0, 0, 1), (7, 0.0, 60, 0.0, 9, 0.0, 0, 0, 1), (9, 0.0, 45, 0.0, 0, 0.0, 0, 0, 1),
+    (3, 0.0, 80, 0.0, 4, 0.0, 0, 0, 1), (5, 0.0, 0, 0.0, 9, 0.0, 0, 0, 1), (2, 0.0, 4, 0.0, 6, 0.0, 0, 0, 1),
+    (6, 0.0, 1, 1.0, 50, 0.0, 0, 0, 1), (4, 0.0, 1, 1.0, 8, 0.0, 0, 0, 1), (8, 0.0, 30, 0.0, 2, 1.0, 0, 0, 1),
+    (5, 0.0, 3, 1.0, 40, 0.0, 0, 0, 1), (2, 0.0, 6, 1.0, 70, 0.0, 0, 0, 1), (4, 0.0, 4, 1.0, 12, 0.0, 0, 0, 1),
+    (2, 0.0, 0, 0.0, 60, 0.0, 0, 0, 1), (1, 0.0, 0, 0.0, 5, 0.0, 0, 0, 1), (3, 0.0, 1, 1.0, 60, 0.0, 0, 0, 1),
+    (2, 0.0, 1, 1.0, 6, 0.0, 0, 0, 1), (1, 0.0, 2, 1.0, 30, 0.0, 0, 0, 1), (3, 0.0, 3, 0.0, 0, 0.0, 0, 0, 1),
+    (2, 0.0, 1, 1.0, 4, 0.0, 0, 0, 1), (3, 0.0, 2, 1.0, 2, 0.0, 0, 0, 1), (50, 0.0, 6, 0.5, 3, 0.0, 0, 0, 1),
+    (15, 0.0, 3, 0.5, 0, 0.0, 0, 0, 1), (9, 0.0, 8, 0.5, 2, 0.0, 0, 0, 1), (30, 0.0, 4, 0.5, 4, 1.0, 0, 0, 1),
+    (7, 0.0, 3, 1.0, 60, 0.0, 0, 0, 1), (8, 0.0, 2, 0.0, 20, 0.0, 0, 0, 1), (6, 0.0, 3, 1.0, 12, 0.0, 0, 0, 1),
+    (7, 0.0, 3, 0.0, 3, 0.0, 0, 0, 1), (8, 0.0, 2, 1.0, 5, 0.0, 0, 0, 1), (6, 0.0, 2, 0.0, 0, 0.0, 0, 0, 1),
+    (4, 0.0, 50, 0.0, 2, 1.0, 0, 0, 1), (2, 0.0, 30, 0.0, 1, 1.0, 0, 0, 1), (6, 0.0, 60, 0.0, 3, 0.0, 0, 0, 1),
+    (5, 0.0, 4, 0.0, 3, 0.0, 0, 0, 1), (3, 0.0, 12, 0.0, 4, 1.0, 0, 0, 1), (6, 0.0, 5, 1.0, 4, 0.0, 0, 0, 1),
+    # links without an article element, also beside main text
+    (3, 1.0, 60, 0.0, 4, 1.0, 0, 0, 0), (5, 1.0, 4, 1.0, 70, 0.0, 0, 0, 0), (30, 0.9, 40, 0.0, 50, 0.0, 0, 0, 0),
+    (1, 1.0, 60, 0.0, 2, 1.0, 0, 0, 0), (2, 1.0, 1, 1.0, 0, 0.0, 0, 0, 0), (1, 1.0, 0, 0.0, 1, 1.0, 0, 0, 0),
+    # short blocks and links that are part of an article element's text
+    (3, 0.0, 2, 1.0, 2, 1.0, 0, 1, 1), (2, 0.0, 0, 0.0, 4, 1.0, 0, 1, 1), (1, 0.0, 3, 1.0, 1, 1.0, 0, 1, 1),
+    (6, 0.0, 3, 0.5, 4, 0.0, 0, 1, 1), (3, 0.0, 9, 0.5, 0, 0.0, 0, 1, 1), (40, 0.0, 8, 0.5, 0, 0.0, 0, 1, 1),
+    (6, 1.0, 40, 0.0, 30, 0.0, 0, 1, 1), (4, 1.0, 3, 1.0, 5, 1.0, 0, 1, 1), (30, 0.9, 50, 0.0, 4, 0.0, 0, 1, 1),
+    # adverts and comments inside an article element
+    (30, 0.0, 60, 0.0, 5, 0.0, 1, 1, 0), (12, 0.0, 50, 0.0, 3, 0.0, 1, 1, 0), (60, 0.0, 40, 0.0, 0, 0.0, 1, 1, 0),
+    (5, 0.0, 70, 0.0, 8, 0.0, 1, 1, 0), (45, 0.0, 5, 0.0, 8, 0.0, 1, 1, 0), (8, 0.5, 3, 0.0, 80, 0.0, 1, 1, 0),
 ]
 FURNITURE = set("nav header footer aside form button select dialog menu".split())
 # class, id and role words of elements that hold no main text

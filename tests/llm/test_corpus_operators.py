@@ -151,6 +151,17 @@ def test_main_text():
     assert page_text.main_text(None, tree) == ""
 
 
+@pytest.mark.parametrize("holder", ["main", "div", "article"])
+def test_main_text_before_short_blocks(holder):
+    tree = page_text.train_tree(page_text.np.array(page_text.EXAMPLES, float))
+    blocks = ["A title", made_up(20, 60), "A heading", made_up(21, 12), "Short end", made_up(22, 40), made_up(23, 90)]
+    body = "".join(f"<p>{b}</p><div class='comment'>{made_up(30 + i, n)}</div>" for i, (b, n) in enumerate(zip(blocks, [4, 50] * 4)))
+    page = f"<nav><a>Home</a></nav><{holder}>{body}</{holder}><div><p><a>One</a><p><a>Two more</a></div><footer>x</footer>"
+    assert page_text.main_text(page, tree) == "\n\n".join(blocks)
+    plain = f"<{holder}>" + "".join(f"<p>{b}</p>" for b in blocks) + f"</{holder}>"
+    assert page_text.main_text(plain, tree) == "\n\n".join(blocks)
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(1, "u", "é" * 90, 180, "d1", "response", None), (2, None, "é" * 90, 180, "d1", "revisit", 1), (3, "u", None, 0, "d2", "response", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, size long, digest string, record_type string, refers_to long")
