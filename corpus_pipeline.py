@@ -13,14 +13,13 @@ from tallygraph.llm.suffix_dedup import remove_repeats
 from tallygraph.session import fresh_subdir
 from tallygraph.sources.tables import read_table
 
-REJECT_BELOW = 0.3  # quality scores that are clearly low; doubtful documents stay
 ALIKE_PERCENT = 80  # shared shingles from which two documents count as copies
 PASSAGE_BYTES = 250  # a little less than 51 words of ordinary text take
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
-    bad = document_quality(spark, sf_dir, docs).where(F.col("score") < REJECT_BELOW)
+    bad = document_quality(spark, sf_dir, docs).where("predicted = 0")
     return docs.join(bad.select("doc_id"), "doc_id", "left_anti")
 
 

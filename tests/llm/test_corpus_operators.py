@@ -144,6 +144,12 @@ def test_quality_separates_held_out_texts(spark):
     assert all((scored[i] > 0.5) == bool(i % 2) for i in range(150, 200))
 
 
+def test_documents_the_classifier_rejects_are_dropped(spark, monkeypatch):
+    scored = spark.createDataFrame([(1, 0.1, 0), (2, 0.5, 0), (3, 0.9, 1)], "doc_id long, score double, predicted int")
+    monkeypatch.setattr(corpus_pipeline, "document_quality", lambda *_: scored)
+    assert [r.doc_id for r in corpus_pipeline.drop_low_quality(spark, scored.select("doc_id"), "").collect()] == [3]
+
+
 def test_main_text():
     tree = page_text.train_tree(page_text.np.array(page_text.EXAMPLES, float))
     page = "<nav><a>Home</a></nav><div class='ad'>Buy it</div><article><h1>A &amp; B</h1><p>One\n<b>two</b><p>Three</article><footer>x</footer>"
