@@ -3,7 +3,8 @@
 Two zstandard dictionaries are built from good and from bad labelled texts.  A text that
 compresses better with the good one resembles good texts: the difference of the compressed
 sizes, divided by the text's size, becomes a probability by a logistic curve fitted on
-labelled texts that the dictionaries have not seen.
+labelled texts that the dictionaries have not seen.  Texts are compressed in pieces, each with
+a fresh dictionary, because a long text soon resembles its own beginning more than either.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from tallygraph.sources.tables import read_table
 TRAINING_ROWS = 4000  # labelled rows of each class that are used, by hash order
 DICTIONARY_BYTES = 110_000
 LEVEL = 3
+PIECE = 2000  # bytes compressed at once
 
 
 def _difference(text: str | None, good, bad) -> float:
     data = (text or "").encode("utf-8", "replace")
-    return (len(bad.compress(data)) - len(good.compress(data))) / max(len(data), 1)
+    pieces = [data[i : i + PIECE] for i in range(0, len(data), PIECE)] or [b""]
+    return sum(len(bad.compress(p)) - len(good.compress(p)) for p in pieces) / max(len(data), 1)
 
 
 def _compressors(dictionaries: tuple[bytes, bytes]):

@@ -144,6 +144,17 @@ def test_quality_separates_held_out_texts(spark):
     assert all((scored[i] > 0.5) == bool(i % 2) for i in range(150, 200))
 
 
+def test_quality_of_long_texts_stays_clear(spark):
+    """Texts of two invented vocabularies; joined to a long one, they score as before."""
+    words = [made_up(50 + q, 3000).split() for q in (0, 1)]
+    text = lambda i, n: " ".join(random.Random(i).choices(words[i % 2], k=n))
+    docs = spark.createDataFrame([(i, text(i, 150), i % 2) for i in range(400)], "doc_id long, text string, quality int")
+    model = quality.fit_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    tests = spark.createDataFrame([(i, text(i, n)) for i, n in ((1000, 150), (1001, 150), (1002, 150_000), (1003, 150_000))], "doc_id long, text string")
+    bad, good, long_bad, long_good = (r.score for r in quality.score_quality(tests, model).orderBy("doc_id").collect())
+    assert max(bad, long_bad) < 0.1 and min(good, long_good) > 0.9
+
+
 def test_documents_the_classifier_rejects_are_dropped(spark, monkeypatch):
     scored = spark.createDataFrame([(1, 0.1, 0), (2, 0.5, 0), (3, 0.9, 1)], "doc_id long, score double, predicted int")
     monkeypatch.setattr(corpus_pipeline, "document_quality", lambda *_: scored)
