@@ -61,6 +61,18 @@ def nearest_lists(points: np.ndarray, centroids: np.ndarray, graph: np.ndarray,
     return out
 
 
+def rank_found(found: DataFrame, k: int) -> DataFrame:
+    """query_id, rank, vec_id, score of the k best rows of each query.
+
+    A row found in several lists counts once, though its scores may differ in the last digit.
+    """
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", "score"
+    )
+
+
 def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, copies: int = 6, probes: int = 96) -> DataFrame:
     """query_id, rank, vec_id, score: the k nearest rows found for each query, itself excluded.
 
@@ -108,11 +120,7 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, copies: i
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
 
     pairs = asked.groupBy("list", "part").cogroup(placed.groupBy("list", "part"))
-    found = pairs.applyInPandas(compare, "query_id long, vec_id long, score double").distinct()
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score"
-    )
+    return rank_found(pairs.applyInPandas(compare, "query_id long, vec_id long, score double"), k)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

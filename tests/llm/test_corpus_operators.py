@@ -195,3 +195,9 @@ def test_vector_search_finds_all_in_a_small_table(spark):
     got = vector_search.search_vectors(vectors, vectors.where("id = 0")).collect()
     cosine = lambda a, b: sum(x * y for x, y in zip(a, b)) / (sum(x * x for x in a) * sum(y * y for y in b)) ** 0.5
     assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"])] == sorted(range(1, 60), key=lambda i: -cosine(rows[0][1], rows[i][1]))[:5]
+
+
+def test_neighbour_found_twice_takes_one_rank(spark):
+    rows = [(0, 1, 0.9), (0, 1, 0.9 + 1e-15), (0, 2, 0.8), (0, 3, 0.7)]
+    found = vector_search.rank_found(spark.createDataFrame(rows, "query_id long, vec_id long, score double"), 2)
+    assert sorted((r["rank"], r.vec_id) for r in found.collect()) == [(1, 1), (2, 2)]
