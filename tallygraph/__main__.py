@@ -9,7 +9,10 @@ Jobs:
   export-graph BASE INPUT
   saved-graph-pagerank BASE ITERATIONS
   export-and-rank BASE INPUT ITERATIONS
-  directory-ranking BASE ITERATIONS DIRECTORY
+  directory-ranking BASE ITERATIONS [DIRECTORY]
+  saved-vocabulary-count VOCABULARY CORPUS OUTPUT
+  search-index TABLES OUTPUT
+  look-up INDEX WORD
 """
 
 from __future__ import annotations
@@ -29,7 +32,10 @@ JOBS = {
     "export-graph": (jobs.export_graph_job, ["base", "input"]),
     "saved-graph-pagerank": (jobs.saved_graph_pagerank_job, ["base", "iterations:int"]),
     "export-and-rank": (jobs.export_and_rank_job, ["base", "input", "iterations:int"]),
-    "directory-ranking": (jobs.directory_ranking_job, ["base", "iterations:int", "directory"]),
+    "directory-ranking": (jobs.directory_ranking_job, ["base", "iterations:int", "directory:optional"]),
+    "saved-vocabulary-count": (jobs.saved_vocabulary_count_job, ["vocabulary", "corpus", "output"]),
+    "search-index": (jobs.search_index_job, ["tables", "output"]),
+    "look-up": (jobs.look_up_job, ["index", "word"]),
 }
 
 
@@ -41,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         for param in params:
             pname, _, ptype = param.partition(":")
-            p.add_argument(pname, type=int if ptype == "int" else str)
+            p.add_argument(pname, type=int if ptype == "int" else str, nargs="?" if ptype == "optional" else None)
     args = parser.parse_args(argv)
     func, params = JOBS[args.job]
     values = [getattr(args, p.partition(":")[0]) for p in params]

@@ -2,8 +2,10 @@
 
 from tallygraph.sources.tables import read_table
 from tallygraph.sources.text_files import (
+    parse_count_lines,
     parse_directory_lines,
     parse_edge_lines,
+    read_article_dump,
     read_articles,
     read_directory,
     read_edges,
@@ -22,8 +24,10 @@ from tallygraph.sources.sinks import (
 
 __all__ = [
     "read_table",
+    "parse_count_lines",
     "parse_directory_lines",
     "parse_edge_lines",
+    "read_article_dump",
     "read_articles",
     "read_directory",
     "read_edges",

@@ -41,6 +41,11 @@ def write_edges(edges: DataFrame, path: str) -> None:
     ).text(path)
 
 
+def write_quarantine(lines: DataFrame, path: str) -> None:
+    """``file<TAB>line number<TAB>line`` of lines that cannot be read."""
+    lines.select(F.concat_ws("\t", "file", F.col("line_no").cast("string"), "line").alias("value")).write.text(path)
+
+
 def write_ranking(ranked: DataFrame, path: str, title: str = "title", rank: str = "rank") -> None:
     """``(title,rank)`` lines in rank order (descending), one file."""
     line = F.concat(F.lit("("), _as_text(F.col(title)), F.lit(","), F.col(rank).cast("string"), F.lit(")"))

@@ -7,7 +7,7 @@ failing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygraph.functions.page_id import page_id
@@ -26,20 +26,49 @@ def _strip_trailing(line: Column, sep: str) -> Column:
     return F.regexp_replace(line, rf"(?:{sep})+\z", "")
 
 
-def read_articles(spark: SparkSession, path: str) -> DataFrame:
-    """Article dump lines ``id<TAB>title<TAB>time<TAB>body``: columns ``title``, ``body``.
+def read_located_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file, block, place, line``: lines with where they stand, for :func:`number_lines`.
 
-    Trailing empty fields are dropped as in the original dump reader; a line without a
-    fourth field has a null body, and lines without a title field are left out.
+    ``block`` is the first byte of the part of the file that one task reads as a whole, and
+    ``place`` grows along it.
     """
-    fields = F.split(_strip_trailing(F.col("value"), "\t"), "\t")
-    return (
-        spark.read.text(path)
-        .select(F.get(fields, 1).alias("title"), F.get(fields, 3).alias("body"))
-        .where(F.col("title").isNotNull())
+    meta = F.col("_metadata")
+    return spark.read.text(path).select(
+        meta["file_path"].alias("file"), meta["file_block_start"].alias("block"), F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")
     )
 
 
+def number_lines(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
+    """``lines`` (some rows of :func:`read_located_lines`) with ``line_no``, from 1 in each file.
+
+    A large file is read by many tasks, none of which knows how many lines come before its part.
+    One pass counts the lines of every part; only these counts are added up along the file and meet ``lines``.
+    """
+    blocks = read_located_lines(spark, path).groupBy("file", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file").orderBy("block")) - F.col("n")
+    offsets = blocks.select("file", "block", (before - F.col("first") + 1).alias("offset"))
+    numbered = lines.join(offsets, ["file", "block"]).withColumn("line_no", F.col("place") + F.col("offset"))
+    return numbered.drop("block", "place", "offset")
+
+
+def read_article_dump(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Article dump lines ``id<TAB>title<TAB>time<TAB>body``: (``title, body`` rows, rejected lines).
+
+    Trailing empty fields are dropped as in the original dump reader; a line without a
+    fourth field has a null body.  Lines without a title field hold no article and are
+    returned as ``file, line_no, line``.
+    """
+    lines = read_located_lines(spark, path)
+    fields = F.split(_strip_trailing(F.col("line"), "\t"), "\t")
+    articles = lines.select(F.get(fields, 1).alias("title"), F.get(fields, 3).alias("body")).where(F.col("title").isNotNull())
+    return articles, number_lines(spark, path, lines.where(F.get(fields, 1).isNull()))
+
+
+def read_articles(spark: SparkSession, path: str) -> DataFrame:
+    """The ``title, body`` rows of :func:`read_article_dump`."""
+    return read_article_dump(spark, path)[0]
+
+
 def parse_edge_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
     """Split edge-list lines into (valid, invalid) DataFrames.
 
@@ -63,15 +92,10 @@ def parse_edge_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFram
     return valid, invalid
 
 
-def read_lines_with_file(spark: SparkSession, path: str) -> DataFrame:
-    """``file, line``: lines with the path of the file they come from (for quarantines)."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
-
-
 def read_edges(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Edge-list text file: (valid ``src, dst`` rows, invalid ``file, line`` rows)."""
-    valid, invalid = parse_edge_lines(read_lines_with_file(spark, path))
-    return valid.drop("file"), invalid
+    """Edge-list text file: (valid ``src, dst`` rows, invalid ``file, line_no, line`` rows)."""
+    valid, invalid = parse_edge_lines(read_located_lines(spark, path))
+    return valid.select("src", "dst"), number_lines(spark, path, invalid)
 
 
 def read_vertices(spark: SparkSession, path: str) -> DataFrame:
@@ -106,11 +130,21 @@ def parse_directory_lines(lines: DataFrame, line_col: str = "line") -> tuple[Dat
 
 
 def read_directory(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Directory text file: (entries, invalid ``file, line`` rows)."""
-    entries, invalid = parse_directory_lines(read_lines_with_file(spark, path))
-    return entries.drop("file"), invalid
+    """Directory text file: (entries, invalid ``file, line_no, line`` rows)."""
+    entries, invalid = parse_directory_lines(read_located_lines(spark, path))
+    return entries.drop("file", "block", "place"), number_lines(spark, path, invalid)
+
+
+def parse_count_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``word``: the distinct words of ``word<TAB>count`` lines.
+
+    A line loses leading and trailing characters up to U+0020 and ends at its first ASCII
+    whitespace, so one that starts with a tab gives its count, and a blank one the empty word.
+    """
+    trimmed = F.regexp_replace(F.col(line_col), r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
+    return lines.select(F.regexp_extract(trimmed, r"\A[^ \t\n\x0B\f\r]*", 0).alias("word")).distinct()
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
-    """Set of the first tab-separated field of each line of a count file: ``word``."""
-    return read_lines(spark, path).select(F.get(F.split("line", "\t"), 0).alias("word")).distinct()
+    """Set of the words of a saved count file: ``word``."""
+    return parse_count_lines(read_lines(spark, path))
