@@ -249,6 +249,21 @@ def export_and_rank_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_ranked(labelled, 100, [F.desc("rank"), F.asc("title"), F.asc("id")]).select("title", "id", "rank")
 
 
+def rank_change_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks of the earlier saved graph beside those of the current export graph.
+
+    ``id, title, old_rank, new_rank, ratio`` of every page of either graph; titles come from the
+    articles, or else from the saved vertex file.
+    """
+    arts = _articles(spark, folder)
+    old = saved_graph_ranks(spark, folder).withColumnRenamed("rank", "old_rank")
+    new = _export_ranking(spark, folder).withColumnRenamed("rank", "new_rank")
+    saved = saved_vertex_titles(spark, folder).select("id", F.col("title").alias("saved_title"))
+    both = old.join(new, "id", "full").join(title_ids(arts), "id", "left").join(saved, "id", "left")
+    ratio = (F.col("new_rank") / F.col("old_rank")).alias("ratio")
+    return both.select("id", F.coalesce("title", "saved_title").alias("title"), "old_rank", "new_rank", ratio)
+
+
 def pagerank_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct article title: join, full-graph and export-graph ranks side by side.
 

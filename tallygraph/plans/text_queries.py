@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.tokens import line_values, pair_array_of_words, word_array
 from tallygraph.operators import text as T
+from tallygraph.operators.ranking import top_k_per_group
 from tallygraph.plans.combine import single_row
+from tallygraph.session import reliable_checkpoint
 from tallygraph.sources.tables import read_table
+from tallygraph.sources.text_files import parse_count_lines
 
 LATE_AFTER_MICROS = 2 * 3600 * 1_000_000
 # Relative standard deviation of the HyperLogLog++ sketches (about 16K registers each).
@@ -82,6 +85,24 @@ def word_count_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return words.groupBy("source", "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def source_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty words that set each source apart: ``source, place, word, cnt, n_sources, score``.
+
+    A word's count in the source is weighted by the logarithm of all sources over those that hold it.
+    """
+    counts = reliable_checkpoint(word_count_by_source(spark, folder))
+    sources = counts.agg(F.count_distinct("source")).scalar()
+    spread = counts.groupBy("word").agg(F.count("*").alias("n_sources"))
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("cnt") * F.log(sources / F.col("n_sources")), 6))
+    top = top_k_per_group(scored, ["source"], [F.desc("score"), F.asc("word")], 20, salt_column="word")
+    return top.select("source", "place", "word", "cnt", "n_sources", "score")
+
+
+def saved_vocabulary_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus counts of the words of a saved count file: ``word, cnt``."""
+    return T.keep_vocabulary(word_count_job(spark, folder), parse_count_lines(read_table(spark, folder, "saved_counts")))
+
+
 def source_text_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per source: rows, distinct line ids, null lines, words, distinct words, pairs."""
     rows = corpus(spark, folder).select("source", "line_id", "line")
@@ -311,6 +332,19 @@ FROM (SELECT source, unnest({WORDS_OF_SQL.format(text="line")}) AS word FROM cor
 GROUP BY source, word
 """
 
+SOURCE_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_BY_SOURCE_SQL}), w AS (SELECT word, count(*) AS n_sources FROM c GROUP BY word),
+     s AS (SELECT source, word, cnt, n_sources, round(cnt * ln((SELECT count(DISTINCT source) FROM c) / n_sources), 6) AS score
+           FROM c JOIN w USING (word))
+SELECT source, (row_number() OVER (PARTITION BY source ORDER BY score DESC, word))::INTEGER AS place, word, cnt, n_sources, score
+FROM s QUALIFY place <= 20
+"""
+
+SAVED_VOCABULARY_COUNT_SQL = rf"""
+SELECT word, cnt FROM ({WORD_COUNT_SQL}) WHERE word IN (
+  SELECT regexp_extract(regexp_replace(line, '\A[\x00-\x20]+|[\x00-\x20]+\z', '', 'g'), '\A[^ \t\n\x0B\f\r]*') FROM saved_counts)
+"""
+
 DEDUPLICATED_WORD_COUNT_SQL = f"""
 SELECT word, count(*)::BIGINT AS cnt
 FROM (SELECT unnest({WORDS_OF_SQL.format(text="line")}) AS word

@@ -121,10 +121,11 @@ def merge_daily_batches(
     """Merge the pending daily batches of ``lines`` (corpus_lines rows) into the count table.
 
     A batch is one UTC date of ``arrived_at``; batches merge in date order, each counting
-    the words of its ``line_id`` values not applied before.  Days already merged are
-    skipped, so applying a batch again changes nothing.  Up to ``days_per_version`` days
-    are merged and published together, and a stopped run resumes at the first day not
-    published.  Returns the number of days merged (at most ``max_days``, default all).
+    the words of its ``line_id`` values not applied before.  So applying a batch again changes
+    nothing, and lines that reach an already merged day later are counted by the next run.
+    Up to ``days_per_version`` days are merged and published together, and a stopped run
+    resumes at the first day not published.  Returns the number of days merged (at most
+    ``max_days``, default all).
     """
     merged = 0
     while max_days is None or merged < max_days:
@@ -140,28 +141,26 @@ def _merge_next_days(spark: SparkSession, root: str, lines: DataFrame, limit: in
     versions = _versions(spark, root, "counts/")
     done_days = _read(spark, versions, "days", "day date")
     day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))
-    rows = lines.select("line_id", "line", day.alias("day"))
-    pending = rows.select("day").distinct().join(done_days, "day", "left_anti").orderBy("day").limit(limit)
-    pending = reliable_checkpoint(pending)
-    n_days = pending.count()
-    if n_days == 0:
-        return 0
-    batch = rows.join(F.broadcast(pending), "day", "left_semi")
     applied = spark.createDataFrame([], "line_id bigint")
     if versions:
         applied = spark.read.schema("line_id bigint").parquet(*[f"{v}/applied" for v in versions])
     # a line_id counts in the first batch that delivers it
-    first = reliable_checkpoint(batch.groupBy("line_id").agg(F.min("day").alias("day")))
-    small = first.count() <= BROADCAST_ID_ROWS
-    if small:
+    first = reliable_checkpoint(lines.groupBy("line_id").agg(F.min(day).alias("day")))
+    if first.count() <= BROADCAST_ID_ROWS:
         # a daily increment: scan the applied history against the broadcast batch ids
         # instead of shuffling the whole history
         seen = applied.join(F.broadcast(first.select("line_id")), "line_id", "left_semi")
         new_ids = first.join(F.broadcast(seen.distinct()), "line_id", "left_anti")
     else:
         new_ids = first.join(applied, "line_id", "left_anti")
-    chosen = F.broadcast(new_ids) if small else new_ids
-    new_lines = batch.join(chosen, ["line_id", "day"], "left_semi").select("line_id", "line", "day").distinct()
+    pending = reliable_checkpoint(new_ids.select("day").distinct().orderBy("day").limit(limit))
+    n_days = pending.count()
+    if n_days == 0:
+        return 0
+    new_ids = reliable_checkpoint(new_ids.join(F.broadcast(pending), "day", "left_semi").select("line_id", "day"))
+    chosen = F.broadcast(new_ids) if new_ids.count() <= BROADCAST_ID_ROWS else new_ids
+    rows = lines.select("line_id", "line", day.alias("day"))
+    new_lines = rows.join(chosen, ["line_id", "day"], "left_semi").distinct()
     delta = (
         T.word_tokens(new_lines, keep=["day"])
         .groupBy("word")
@@ -177,6 +176,6 @@ def _merge_next_days(spark: SparkSession, root: str, lines: DataFrame, limit: in
     # the counts are written last: their success marker publishes all three parts at once
     attempt = f"{_version_path(root, len(versions) + 1)}/{uuid.uuid4().hex}"
     new_ids.select("line_id").write.parquet(f"{attempt}/applied")
-    done_days.unionByName(pending).write.parquet(f"{attempt}/days")
+    done_days.unionByName(pending).distinct().write.parquet(f"{attempt}/days")
     merged.write.parquet(f"{attempt}/counts")
     return n_days

@@ -100,3 +100,27 @@ def test_looking_a_word_up_reads_one_folder(spark, data_dir, tmp_path):
     assert len({os.path.dirname(r.f) for r in files}) == 1
     ranks = {r.id: r["rank"] for r in graph_queries.full_graph_ranks(spark, folder).collect()}
     assert all(r["rank"] == pytest.approx(ranks[page(r.title)]) for r in rows)
+
+
+def test_rank_changes_cover_both_graphs(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    old = {r.id: r["rank"] for r in graph_queries.saved_graph_ranks(spark, folder).collect()}
+    edges = duckdb.sql(f"SELECT title, body FROM '{folder}/articles.parquet'").fetchall()
+    edges = [(page(title), page(t)) for title, body in edges for t in extract_targets(body)[1] if t != title]
+    out, new = Counter(a for a, _ in edges), dict.fromkeys((p for e in edges for p in e), 0.15)
+    for _ in range(10):
+        shares = defaultdict(float)
+        for a, b in edges:
+            shares[b] += new[a] / out[a]
+        new = {p: 0.15 + 0.85 * shares[p] for p in new}
+    names = {}
+    for title in sorted(newest(folder)[1], key=lambda t: t.encode(), reverse=True):
+        names[page(title)] = title
+    saved = {}
+    for (line,) in duckdb.sql(f"SELECT line FROM '{folder}/saved_vertices.parquet'").fetchall():
+        saved[page(line)] = min(saved.get(page(line), line), line, key=lambda t: t.encode())
+    rows = {r.id: r for r in graph_queries.rank_change_job(spark, folder).collect()}
+    assert rows.keys() == old.keys() | new.keys() and old.keys() & new.keys() and old.keys() ^ new.keys()
+    for i, r in rows.items():
+        assert r.title == names.get(i, saved.get(i)) and r.old_rank == old.get(i) and r.new_rank == pytest.approx(new.get(i))
+        assert r.ratio == (pytest.approx(r.new_rank / r.old_rank) if i in old and i in new else None)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from conftest import as_dict
+from tallygraph.plans import text_queries
 from tallygraph.streaming import incremental as I
 
 SCHEMA = "article_id bigint, title string, revised_at timestamp, body string"
@@ -92,3 +93,15 @@ def test_daily_merge_is_idempotent_and_resumable(spark):
     one_step = tempfile.mkdtemp(prefix="merge-test-")
     I.merge_daily_batches(spark, one_step, lines)
     assert as_dict(I.read_word_counts(spark, one_step)) == {k: v[0] for k, v in got.items()}
+
+
+def test_lines_that_reach_a_merged_day_later_are_counted(spark, data_dir):
+    """Half of the lines are merged first, of every day; then all of them, twice."""
+    root = tempfile.mkdtemp(prefix="merge-test-")
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/corpus_lines.parquet")
+    I.merge_daily_batches(spark, root, lines.where("line_id % 2 = 0"))
+    assert I.merge_daily_batches(spark, root, lines) > 0
+    assert I.merge_daily_batches(spark, root, lines) == 0
+    expected = text_queries.deduplicated_word_count(spark, f"{data_dir}/sf0.001")
+    got = I.read_word_counts(spark, root)
+    assert {(r.word, r.cnt) for r in got.collect()} == {(r.word, r.cnt) for r in expected.collect()}
