@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from tallygraph.sources.tables import read_table
 MIN_DOCUMENTS = 10  # documents of a language that hold a kept term, at least
 TOP_TERMS = 10  # terms reported for each source
 SCALE = 1_000_000_000  # shares of a group's words are whole numbers of this part
-HELD_TERMS = 1_000_000  # terms of single documents that a task adds up before it passes the sums on
+HELD_TERMS = 400_000  # terms of single documents that a task adds up before it passes the sums on
 
 # A-Z become a-z, every other ASCII byte but a-z becomes a space
 _TERMS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
@@ -62,25 +62,27 @@ FROM ranked QUALIFY part = 'pair' OR rank <= 10
 def term_counts(docs: DataFrame) -> DataFrame:
     """lang, source, term, n (occurrences) and docs (documents with the term), in partial sums."""
 
-    def count(frames):
+    def count(batches):
         n, held, seen = {}, {}, 0
 
-        def rows():
-            found = [(*g, term.decode("utf-8", "replace"), k, held[g][term]) for g in n for term, k in n[g].items()]
-            return pd.DataFrame(found, columns=["lang", "source", "term", "n", "docs"])
+        def sums():
+            for (lang, source), found in n.items():
+                terms = pa.array(found, pa.binary()).cast(pa.string())
+                columns = [pa.repeat(lang, len(found)), pa.repeat(source, len(found)), terms, pa.array(found.values(), pa.int64()), pa.array(map(held[lang, source].get, found), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
 
-        for frame in frames:
-            for text, *group in zip(frame["text"], frame["lang"], frame["source"]):
+        for batch in batches:
+            for text, *group in zip(*(batch[c].to_pylist() for c in ("text", "lang", "source"))):
                 found, group = Counter(text.encode("utf-8", "replace").translate(_TERMS).split()), tuple(group)
                 n.setdefault(group, Counter()).update(found)
                 held.setdefault(group, Counter()).update(found.keys())
                 seen += len(found)
                 if seen > HELD_TERMS:
-                    yield rows()
+                    yield from sums()
                     n, held, seen = {}, {}, 0
-        yield rows()
+        yield from sums()
 
-    return docs.mapInPandas(count, "lang string, source string, term string, n long, docs long")
+    return docs.mapInArrow(count, "lang string, source string, term string, n long, docs long")
 
 
 def _share(n: str, total: str) -> Column:
