@@ -18,12 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygraph.session import reliable_checkpoint
+from tallygraph.session import fresh_subdir, reliable_checkpoint
 from tallygraph.sources.tables import read_table
 
 GRAM = 32  # bytes in a fingerprint
 PIECE = 4096  # suffixes in a run at most
 BUCKET = 1000  # distinct runs of one token that are sorted together
+KNOWN_IDS = 2_000_000  # document ids that are broadcast at most, to leave other texts where they are
 _BYTES = np.random.default_rng(5).integers(1, 2**63, 256, np.uint64)
 
 
@@ -141,6 +142,25 @@ def counted_repeats(samples: DataFrame, length: int) -> DataFrame:
     return places.mapInPandas(join, "token long, whole long, low long, high long")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` from a table in the shared work folder."""
+    path = fresh_subdir(rows.sparkSession, "repeats")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _with_ids(docs: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Documents that ``rows`` may be about, and all others, split without moving a text.
+
+    With more ids than can be broadcast, the first part is all documents and the other is None.
+    """
+    ids = rows.select("doc_id").distinct()
+    if ids.count() > KNOWN_IDS:
+        return docs, None
+    ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_semi"), docs.join(ids, "doc_id", "left_anti")
+
+
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """doc_id, first_byte, end_byte of strings of ``length`` bytes or more that also start elsewhere.
 
@@ -158,16 +178,19 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "start", "n", "token", "whole", "again"])
 
     schema = "doc_id long, start long, n long, token long, whole long, again boolean"
-    found = reliable_checkpoint(docs.select("doc_id", "text").mapInPandas(runs, schema))
+    found = _stored(docs.select("doc_id", "text").mapInPandas(runs, schema))
+    # most tokens occur once, so that none of their strings can start elsewhere
+    tokens = found.groupBy("token").agg(F.count("*").alias("runs"), F.max("again").alias("again"))
+    found = _stored(found.join(tokens.where("runs > 1 or again").select("token"), "token", "left_semi"))
     wholes = found.groupBy("token", "whole").agg(
         F.count("*").alias("times"), F.min(F.struct("doc_id", "start", "n")).alias("at"), F.max("again").alias("again")
     )
-    wholes = reliable_checkpoint(wholes)
+    wholes = _stored(wholes)
     mixed = wholes.groupBy("token").agg(F.count("*").alias("kinds"), F.max("again").alias("self"))
     mixed = mixed.where("kinds > 1 or self").select("token", "kinds")
-    samples = wholes.join(mixed, "token").select("token", "whole", "kinds", "at.*")
+    samples = reliable_checkpoint(wholes.join(mixed, "token").select("token", "whole", "kinds", "at.*"))
     text = F.col("text").cast("binary")
-    samples = docs.select("doc_id", "text").join(samples, "doc_id").select(
+    samples = _with_ids(docs.select("doc_id", "text"), samples)[0].join(samples, "doc_id").select(
         "token", "whole", "kinds", F.substring(text, F.col("start").cast("int") + 1, F.col("n").cast("int") + length - 1).alias("bytes")
     )
     few, many = F.col("kinds") <= BUCKET, F.col("kinds") > BUCKET
@@ -182,28 +205,73 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     return whole_runs.unionByName(parts)
 
 
+def find_repeats(docs: DataFrame, length: int = 400, column: str = "spans") -> tuple[DataFrame, DataFrame]:
+    """Documents with and without repeated passages; the first have a further column with their places.
+
+    It lists first_byte and end_byte of passages, which can overlap, in order.  Documents without
+    any are not shuffled, unless too many have some.
+    """
+    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("first_byte", "end_byte"))).alias(column))
+    spans = reliable_checkpoint(spans)
+    some, others = _with_ids(docs, spans)
+    if others is None:
+        others = docs.join(spans.select("doc_id"), "doc_id", "left_anti")
+    return some.join(spans, "doc_id").select(*docs.columns, column), others
+
+
+def _cut(data: bytes, spans) -> tuple[bytes, int]:
+    """What is left of ``data`` outside of ``spans``, and the number of gaps."""
+    kept, at, n = [], 0, 0
+    for span in spans:
+        if span["first_byte"] > at or not n:
+            kept.append(data[at : span["first_byte"]])
+            n += 1
+        at = max(at, span["end_byte"])
+    return b"".join([*kept, data[at:]]), n
+
+
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and ``kept`` (binary) of every row of ``docs``."""
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.struct("first_byte", "end_byte"))).alias("spans")
-    )
 
     def cut(frames):
         for frame in frames:
             rows = []
             for doc_id, text, found in zip(frame["doc_id"], frame["text"], frame["spans"]):
-                data, kept, at, n = (text or "").encode("utf-8", "replace"), [], 0, 0
-                for span in found if found is not None else []:
-                    if span["first_byte"] > at or not n:
-                        kept.append(data[at : span["first_byte"]])
-                        n += 1
-                    at = max(at, span["end_byte"])
-                left = b"".join([*kept, data[at:]])
+                data = (text or "").encode("utf-8", "replace")
+                left, n = _cut(data, found) if found is not None else (data, 0)
                 rows.append((doc_id, len(data), len(data) - len(left), n, left))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInPandas(cut, schema)
+    some, others = find_repeats(docs.select("doc_id", "text"), length)
+    rows = some.unionByName(others.withColumn("spans", F.lit(None).cast(some.schema["spans"].dataType)))
+    return rows.mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+
+
+def cut_repeats(docs: DataFrame, length: int) -> DataFrame:
+    """``docs`` with the repeated passages cut from ``text``; characters that lie partly in one stay whole.
+
+    Null texts stay null, and all other columns as they are.
+    """
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        def left(text, found):
+            data = text.encode("utf-8", "replace")
+            inner = lambda i: i < len(data) and data[i] & 0xC0 == 0x80  # not the first byte of a character
+            whole = []
+            for span in found:
+                low, high = span["first_byte"], span["end_byte"]
+                while inner(low):
+                    low += 1
+                while inner(high):
+                    high -= 1
+                whole.append({"first_byte": low, "end_byte": high})
+            return _cut(data, whole)[0].decode()
+
+        return pd.Series([left(t, f) for t, f in zip(texts, spans)], dtype=object)
+
+    some, others = find_repeats(docs, length, "_repeats")
+    return some.withColumn("text", cut("text", "_repeats")).drop("_repeats").unionByName(others)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
