@@ -127,7 +127,7 @@ def _searcher(wanted: list[tuple], slop: int | None):
                     if slop is None or all(
                         (x := lists[t])[np.searchsorted(x, p)] < starts[o] + sizes[o] for t in set(phrase)
                     ):
-                        hits.append((ids[o], list(phrase), p - starts[o]))
+                        hits.append((ids[o], list(phrase), int(p - starts[o])))
         return pd.DataFrame(hits, columns=["doc_id", "phrase", "first_word"])
 
     return search
@@ -140,6 +140,8 @@ def find_phrases(index: tuple[DataFrame, DataFrame], phrases: DataFrame, slop: i
     Phrases are searched in blocks of bounded size, each against the whole index.
     """
     postings, documents = index
+    # postings have no doc_id, and a column of numbers with nulls would reach pandas as floating-point numbers
+    documents = documents.withColumn("doc_id", F.col("doc_id").cast("string"))
     phrases = phrases.where(F.size("phrase") > 0).select("phrase").distinct()
     blocks = -(-phrases.count() // PHRASE_BLOCK)
     out = None
@@ -150,8 +152,8 @@ def find_phrases(index: tuple[DataFrame, DataFrame], phrases: DataFrame, slop: i
         terms = part.select(F.explode("phrase").alias("term")).distinct()
         rows = postings.join(terms, "term", "left_semi").unionByName(documents, allowMissingColumns=True)
         found = rows.groupBy("segment").applyInPandas(
-            _searcher(wanted, slop), "doc_id long, phrase array<string>, first_word long"
-        )
+            _searcher(wanted, slop), "doc_id string, phrase array<string>, first_word long"
+        ).withColumn("doc_id", F.col("doc_id").cast("long"))
         out = found if out is None else out.unionByName(found)
     return out
 

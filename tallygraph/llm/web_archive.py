@@ -28,7 +28,7 @@ def _header(row) -> bytes:
     url = "".join(c for c in row.url or "" if c.isprintable())
     fields += [("WARC-Target-URI", url), ("WARC-Date", "1970-01-01T00:00:00Z"), ("WARC-Payload-Digest", f"sha256:{row.digest}")]
     if row.record_type == "revisit":
-        fields.append(("WARC-Refers-To", f"<urn:page:{int(row.refers_to)}>"))
+        fields.append(("WARC-Refers-To", f"<urn:page:{row.refers_to}>"))
     fields.append(("X-Payload-Length", str(row.size)))
     return "".join(f"{k}: {v}\r\n" for k, v in fields).encode()
 
@@ -57,7 +57,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         if count:
             yield pd.DataFrame({"path": [name]})
 
-    return reliable_checkpoint(pages.mapInPandas(write, "path string"))
+    # ids travel as text: with nulls, pandas would make them floating-point numbers
+    ids = {c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("page_id", "refers_to")}
+    return reliable_checkpoint(pages.withColumns(ids).mapInPandas(write, "path string"))
 
 
 def _records(stream):
@@ -123,15 +125,12 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         whole = field["WARC-Type"] == "response"
                         digest = hashlib.sha256(payload).hexdigest() if whole else field["WARC-Payload-Digest"][7:]
                         size = len(payload) if whole else int(field["X-Payload-Length"])
-                        page = int(field["WARC-Record-ID"][10:-1])
-                        rows.append((page, size, digest, field["WARC-Type"], of and int(of[10:-1]), payload))
-            out = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
-            yield out.astype({"refers_to": "Int64"})
-
-    return index.mapInPandas(
-        read,
-        "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary",
-    )
+                        page = field["WARC-Record-ID"][10:-1]
+                        rows.append((page or None, size, digest, field["WARC-Type"], of and of[10:-1], payload))
+            yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
+
+    schema = "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string, payload binary"
+    return index.mapInPandas(read, schema).withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

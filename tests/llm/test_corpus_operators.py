@@ -1,6 +1,7 @@
 """Corpus operators on small invented rows, odd ones included, against plain Python."""
 
 import collections
+import hashlib
 import random
 
 import pytest
@@ -65,6 +66,23 @@ def test_repeated_passage_of_51_words_is_cut(spark):
     assert [(r.text, r.n_chars) for r in got] == [(t, len(t)) for t in left]
 
 
+def test_cuts_leave_whole_characters_and_other_columns(spark):
+    """Two invented Cyrillic texts share a passage; it is found byte by byte, and their first bytes agree too."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("абвгдежзиклмнопрст", k=6))
+    passage, own = " ".join(word() for _ in range(60)), [" ".join(word() for _ in range(30)) for _ in range(4)]
+    rows = [(1, own[0] + "а" + passage + "б" + own[1], 5, "x", 1.5), (2, own[2] + "б" + passage + "в" + own[3], 5, None, None), (3, None, None, "y", 2.5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, left string, size double")
+    got = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got[1].text == rows[0][1].replace(passage, "") and got[2].text == rows[1][1].replace(passage, "")
+    assert got[1].n_chars == len(got[1].text) and got[1].left == "x" and got[2].size is None and tuple(got[3]) == rows[2]
+
+
+def test_repeats_with_too_many_ids_to_broadcast(docs, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "KNOWN_IDS", 1)
+    check_repeats(docs)
+
+
 def test_near_duplicates_match_brute_force(docs):
     sets = {r.doc_id: set(near_duplicates.shingle_hashes(r.text).tolist()) for r in docs.collect()}
     group = {i: i for i in sets}
@@ -111,6 +129,30 @@ def test_phrases_exact_and_near(spark):
     assert {r.doc_id for r in phrase_index.find_phrases(index, phrases, slop=0).collect()} == {1, 2}
 
 
+@pytest.mark.parametrize("first", [0, 2**53])
+def test_contaminated_words_match_brute_force(spark, tmp_path, first):
+    """Made-up items, some inside documents; ids above 2^53 don't fit floating-point numbers."""
+    items = [made_up(200 + i, n) for i, n in enumerate([12, 30, 10, 4, 1])] + [None, "", made_up(201, 30)]
+    texts = [items[0], f"{made_up(1, 40)} {items[1][30:]} {items[3]}", items[2].upper().replace(" ", ", "), items[4], None, "", made_up(7, 900), f"{items[0]} {items[0]}"]
+    docs = spark.createDataFrame([(first + i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, term int")
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = {}
+    split = lambda t: [w.decode() for w in phrase_index.words(t)]
+    for i, text in enumerate(texts):
+        words, hit, found = split(text), set(), set()
+        for item, other in enumerate(map(split, items)):
+            size = min(10, len(other))
+            windows = {tuple(other[j : j + size]) for j in range(len(other) - size + 1)} if other else set()
+            for at in range(len(words) - size + 1):
+                if tuple(words[at : at + size]) in windows:
+                    hit |= set(range(at, at + size))
+                    found.add(str(item))
+        digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+        expected[first + i] = (len(words), len(hit), len(found), digest, bool(hit))
+    got = phrase_index.contaminated_documents(spark, str(tmp_path), docs).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in got} == expected and any(e[-1] for e in expected.values())
+
+
 def test_mix_reaches_targets_and_repeats_itself(spark):
     rows = [(i, "w " * (1 + i * 7 % 60), "abc"[min(i % 9, 2)]) for i in range(900)] + [(900, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -180,12 +222,19 @@ def test_main_text_before_short_blocks(holder):
 
 
 def test_archive_round_trip(spark, tmp_path):
-    rows = [(1, "u", "é" * 90, 180, "d1", "response", None), (2, None, "é" * 90, 180, "d1", "revisit", 1), (3, "u", None, 0, "d2", "response", None)]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string, size long, digest string, record_type string, refers_to long")
-    folder = f"file://{tmp_path}"
-    index = web_archive.normalise_archives(web_archive.write_archives(pages, folder), folder)
-    got = {r.page_id: (bytes(r.payload).decode(), r.record_type, r.refers_to) for r in web_archive.read_records(index, folder).collect()}
-    assert got == {1: ("é" * 90, "response", None), 2: ("", "revisit", 1), 3: ("", "response", None)}
+    """Equal payloads of 100 bytes or more are stored once; large ids stay exact, and a null id stays null."""
+    big = 2**53 + 1
+    pages = [(big, "u", "é" * 50), (big + 1, None, "é" * 50), (big + 2, "u", None), (3, "x", "short"), (4, "x", "short"), (None, "", "y" * 300)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: tuple(r)[1:] for r in web_archive.archived_pages(spark, str(tmp_path)).collect()}
+    expected = {}
+    for page_id, _, html in pages:
+        data = (html or "").encode()
+        same = [p for p, _, h in pages if h == html and len(data) >= 100 and p is not None]
+        first = min(same, default=page_id)
+        again = (("revisit", first) if first != page_id else ("response", None))
+        expected[page_id] = (len(data), hashlib.sha256(data).hexdigest(), *again)
+    assert got == expected
 
 
 def test_vector_search_finds_all_in_a_small_table(spark):
