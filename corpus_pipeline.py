@@ -9,7 +9,7 @@ from tallygraph.llm.near_duplicates import near_duplicates
 from tallygraph.llm.phrase_index import contaminated_documents
 from tallygraph.llm.quality import document_quality
 from tallygraph.llm.source_mix import mix_sources
-from tallygraph.llm.suffix_dedup import remove_repeats
+from tallygraph.llm.suffix_dedup import cut_repeats
 from tallygraph.session import fresh_subdir
 from tallygraph.sources.tables import read_table
 
@@ -31,10 +31,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of more than about 50 words that occur elsewhere."""
-    cut = remove_repeats(docs, PASSAGE_BYTES).where("n_removed > 0").select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("left"))
-    text = F.coalesce("left", "text")
-    changed = docs.join(cut, "doc_id", "left").withColumn("text", text)
-    return changed.withColumn("n_chars", F.when(F.col("left").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))).select(docs.columns)
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cut_repeats(docs, PASSAGE_BYTES).withColumn("n_chars", F.coalesce(length, "n_chars")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +41,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of the training mix, with the number of copies of each."""
-    return docs.join(mix_sources(docs).where("copies > 0").select("doc_id", "size", "target", "taken", "copies"), "doc_id")
+    """Documents of the training mix, with the number of copies of each.
+
+    A column of the mix whose name the documents already have is called ``mix_<name>``.
+    """
+    found = mix_sources(docs).where("copies > 0").select("doc_id", "size", "target", "taken", "copies")
+    names = [f"mix_{c}" if c in docs.columns and c != "doc_id" else c for c in found.columns]
+    return docs.join(found.toDF(*names), "doc_id")
 
 
 STAGES = [
