@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallygraph.sources.tables import read_table
 
@@ -42,6 +44,7 @@ EXAMPLES = [
     (7, 0.0, 3, 0.0, 3, 0.0, 0, 0, 1), (8, 0.0, 2, 1.0, 5, 0.0, 0, 0, 1), (6, 0.0, 2, 0.0, 0, 0.0, 0, 0, 1),
     (4, 0.0, 50, 0.0, 2, 1.0, 0, 0, 1), (2, 0.0, 30, 0.0, 1, 1.0, 0, 0, 1), (6, 0.0, 60, 0.0, 3, 0.0, 0, 0, 1),
     (5, 0.0, 4, 0.0, 3, 0.0, 0, 0, 1), (3, 0.0, 12, 0.0, 4, 1.0, 0, 0, 1), (6, 0.0, 5, 1.0, 4, 0.0, 0, 0, 1),
+    (6, 0.0, 3, 0.0, 4, 0.0, 0, 0, 1), (5, 0.0, 3, 0.0, 4, 0.0, 0, 0, 1), (5, 0.0, 3, 0.0, 1, 0.0, 0, 0, 1),
     # links without an article element, also beside main text
     (3, 1.0, 60, 0.0, 4, 1.0, 0, 0, 0), (5, 1.0, 4, 1.0, 70, 0.0, 0, 0, 0), (30, 0.9, 40, 0.0, 50, 0.0, 0, 0, 0),
     (1, 1.0, 60, 0.0, 2, 1.0, 0, 0, 0), (2, 1.0, 1, 1.0, 0, 0.0, 0, 0, 0), (1, 1.0, 0, 0.0, 1, 1.0, 0, 0, 0),
@@ -54,30 +57,50 @@ EXAMPLES = [
     (5, 0.0, 70, 0.0, 8, 0.0, 1, 1, 0), (45, 0.0, 5, 0.0, 8, 0.0, 1, 1, 0), (8, 0.5, 3, 0.0, 80, 0.0, 1, 1, 0),
 ]
 FURNITURE = set("nav header footer aside form button select dialog menu".split())
-# class, id and role words of elements that hold no main text
+# last words of the class, id and role names of elements that hold no main text
 FURNITURE_WORDS = set(
     "ad ads advert advertisement banner sponsored promo sidebar menu nav navigation navbar breadcrumb breadcrumbs header"
     " footer cookie cookies consent notice popup newsletter subscribe share social related comment comments reply"
     " contentinfo complementary search".split()
 )
+# words that may follow them, and first words of names that tell what else the page has
+HOLDERS = set("area bar block box button buttons container form inner item items link links list section slot text unit widget wrapper".split())
+OTHERS = set("has hide is no not with without".split())
+LONG = 100  # words; an element with more of them than the rest of the page is no furniture, whatever its class
 INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strong sub sup tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template|svg|iframe|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-_TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""")
-_NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+# no tag runs past the next "<" outside of quotes, so a page is scanned once, however broken it is
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template|svg|iframe|textarea)\b[^<>]*+>.*?(?:</\1\s*+>|\Z)", re.S | re.I)
+_TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^<>]*+>""")
+_NAMES = re.compile(r"""(?:class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++)""", re.I)
+
+
+def _named_furniture(attributes: str) -> bool:
+    """Whether a class, id or role says that an element holds no main text: ``site-footer``, not ``no-ads``."""
+    for names in _NAMES.findall(attributes):
+        for name in names.strip("\"'").lower().split():
+            words = [w for w in re.split(r"[^a-z]+", name) if w]
+            while len(words) > 1 and words[-1] in HOLDERS:
+                words.pop()
+            if words and words[-1] in FURNITURE_WORDS and words[0] not in OTHERS:
+                return True
+    return False
 
 
 def text_blocks(page: str | None) -> list[tuple[str, float, bool, bool]]:
     """(text, link density, in furniture, in article) of each block, in page order."""
     page = _HIDDEN.sub(" ", page or "")
-    blocks, parts, linked, stack, links, at = [], [], 0, [], 0, 0
+    blocks, parts, linked, links, at = [], [], 0, 0, 0
+    # open elements: name, whether it is furniture by its kind, and its number if it is by its name
+    stack, named, paragraph = [], 0, False
 
     def close():
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            density = min(1.0, linked / len(text.split()))
-            blocks.append((text, density, any(s[1] for s in stack), any(s[0] == "article" for s in stack)))
+            size = len(text.split())
+            by_name = [s[2] for s in stack if s[2]]
+            blocks.append((text, min(1.0, linked / size), paragraph or any(s[1] for s in stack), by_name, any(s[0] == "article" for s in stack), size))
         parts.clear()
         linked = 0
 
@@ -93,16 +116,24 @@ def text_blocks(page: str | None) -> list[tuple[str, float, bool, bool]]:
         if not name or name in INLINE:
             continue
         close()
+        paragraph = name == "p" and not tag[1] and _named_furniture(tag[3])
         if tag[1]:
             if any(s[0] == name for s in stack):
                 while stack.pop()[0] != name:
                     pass
         elif name not in VOID and name != "p" and not tag[3].endswith("/"):
-            words = {w for n in _NAMES.findall(tag[3]) for w in re.split(r"[^a-z]+", n.lower())}
-            stack.append((name, name in FURNITURE or bool(words & FURNITURE_WORDS and name not in ("body", "html", "article"))))
+            by_name = name not in ("body", "html", "article", "main") and _named_furniture(tag[3])
+            named += by_name
+            stack.append((name, name in FURNITURE, named if by_name else 0))
     parts.append(page[at:])
     close()
-    return blocks
+
+    held = Counter()
+    for _, _, furniture, by_name, _, size in blocks:
+        if not furniture:
+            held.update(dict.fromkeys([0, *by_name], size))
+    main = {n for n, size in held.items() if size > LONG and 2 * size > held[0]}
+    return [(text, density, furniture or any(n not in main for n in by_name), article) for text, density, furniture, by_name, article, _ in blocks]
 
 
 def train_tree(rows: np.ndarray):
@@ -137,7 +168,11 @@ def main_text(page: str | None, tree) -> str:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """page_id, url, text, n_chars of every row of ``pages``."""
+    """page_id, url, text, n_chars of every row of ``pages``.
+
+    Null and empty pages have an empty text; repeated rows are read each.  Very long pages are
+    scanned once from start to end.  Ids are passed on as text, so that nulls don't round them.
+    """
     tree = train_tree(np.array(EXAMPLES, float))
 
     def extract(frames):
@@ -147,7 +182,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 {"page_id": frame["page_id"], "url": frame["url"], "text": texts, "n_chars": [len(t) for t in texts]}
             )
 
-    return pages.select("page_id", "url", "html").mapInPandas(extract, "page_id long, url string, text string, n_chars long")
+    rows = pages.select(F.col("page_id").cast("string").alias("page_id"), "url", "html")
+    texts = rows.mapInPandas(extract, "page_id string, url string, text string, n_chars long")
+    return texts.withColumn("page_id", F.col("page_id").cast("long"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

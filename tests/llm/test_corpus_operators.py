@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import random
+import time
 
 import pytest
 
@@ -250,3 +251,36 @@ def test_neighbour_found_twice_takes_one_rank(spark):
     rows = [(0, 1, 0.9), (0, 1, 0.9 + 1e-15), (0, 2, 0.8), (0, 3, 0.7)]
     found = vector_search.rank_found(spark.createDataFrame(rows, "query_id long, vec_id long, score double"), 2)
     assert sorted((r["rank"], r.vec_id) for r in found.collect()) == [(1, 1), (2, 2)]
+
+
+TREE = page_text.train_tree(page_text.np.array(page_text.EXAMPLES, float))
+
+
+@pytest.mark.parametrize("start", ["<main class='has-sidebar'>", "<div class='content no-ads'>", "<section id='search-engines'>"])
+def test_class_names_that_only_mention_furniture(start):
+    body = "<p>A title</p><p>Three plain words</p><p>This one has five words</p><p>The end</p>"
+    assert page_text.main_text(f"<nav><a>Home</a></nav>{start}{body}", TREE).count("\n\n") == 3
+
+
+def test_adverts_and_comments_in_paragraphs():
+    page = "<article><h1>Title</h1><p>Main text of it.<p class='advert'>Buy this now<p class=comment>I like it<p>More text</article>"
+    assert page_text.main_text(page, TREE) == "Title\n\nMain text of it.\n\nMore text"
+
+
+def test_long_text_in_an_element_with_a_misleading_class():
+    text = made_up(40, 300)
+    assert page_text.main_text(f"<div class='banner'><p>{text}</div><div class='banner'>Buy</div><p>x</p>", TREE) == f"{text}\n\nx"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<script ", "<!", "<a '", '<a "x', "<div class=", "</", "<!--"])
+def test_broken_markup_is_scanned_in_linear_time(piece):
+    begin = time.perf_counter()
+    page_text.main_text(piece * (1_000_000 // len(piece)), TREE)
+    assert time.perf_counter() - begin < 5
+
+
+def test_license_scan_of_a_long_text(spark):
+    """A made-up text that repeats a phrase 20,000 times."""
+    begin = time.perf_counter()
+    rows = license_scan.scan_licenses(spark.createDataFrame([(1, "cc by " * 20_000)], "doc_id long, text string")).collect()
+    assert len(rows[0].exact) == 20_000 and rows[0].exact[-1].first_word == 39_998 and time.perf_counter() - begin < 20
