@@ -7,6 +7,7 @@ bounded-error matching then verifies the surrounding text and gives the span.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -53,8 +54,17 @@ def scan_licenses(docs: DataFrame, max_edits: int = 3) -> DataFrame:
     def scan(text: str | None) -> tuple:
         found = words(text)
         line = b" " + b" ".join(found) + b" "
+        spaces = None
+
+        def word_at(place: int) -> int:
+            """Number of spaces before ``place``; they are looked up once for each text with a hit."""
+            nonlocal spaces
+            if spaces is None:
+                spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
+            return int(np.searchsorted(spaces, place))
+
         exact = [
-            (label, line.count(b" ", 0, at), len(phrase.split()), 0)
+            (label, word_at(at), len(phrase.split()), 0)
             for label, phrase in PHRASES
             for at in _places(line, b" %s " % phrase.encode())
         ]
@@ -65,7 +75,7 @@ def scan_licenses(docs: DataFrame, max_edits: int = 3) -> DataFrame:
                 hit = pattern.search(line, start, start + length + 2 * max_edits)
                 if hit:
                     matched = line[hit.start() : hit.end()]
-                    first = line.count(b" ", 0, hit.start() + 1) - 1
+                    first = word_at(hit.start() + 1) - 1
                     fuzzy.add((label, max(first, 0), len(matched.split()), sum(hit.fuzzy_counts)))
         return len(found), exact, sorted(fuzzy)
 
