@@ -141,24 +141,22 @@ def _merge_next_days(spark: SparkSession, root: str, lines: DataFrame, limit: in
     versions = _versions(spark, root, "counts/")
     done_days = _read(spark, versions, "days", "day date")
     day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))
-    applied = spark.createDataFrame([], "line_id bigint")
+    # a line_id counts in the first batch that delivers it
+    new_ids = reliable_checkpoint(lines.groupBy("line_id").agg(F.min(day).alias("day")))
+    small = new_ids.count() <= BROADCAST_ID_ROWS
     if versions:
         applied = spark.read.schema("line_id bigint").parquet(*[f"{v}/applied" for v in versions])
-    # a line_id counts in the first batch that delivers it
-    first = reliable_checkpoint(lines.groupBy("line_id").agg(F.min(day).alias("day")))
-    if first.count() <= BROADCAST_ID_ROWS:
-        # a daily increment: scan the applied history against the broadcast batch ids
-        # instead of shuffling the whole history
-        seen = applied.join(F.broadcast(first.select("line_id")), "line_id", "left_semi")
-        new_ids = first.join(F.broadcast(seen.distinct()), "line_id", "left_anti")
-    else:
-        new_ids = first.join(applied, "line_id", "left_anti")
+        if small:
+            # a daily increment: scan the applied history against the broadcast batch ids
+            # instead of shuffling the whole history
+            applied = F.broadcast(applied.join(F.broadcast(new_ids.select("line_id")), "line_id", "left_semi").distinct())
+        new_ids = reliable_checkpoint(new_ids.join(applied, "line_id", "left_anti"))
     pending = reliable_checkpoint(new_ids.select("day").distinct().orderBy("day").limit(limit))
     n_days = pending.count()
     if n_days == 0:
         return 0
-    new_ids = reliable_checkpoint(new_ids.join(F.broadcast(pending), "day", "left_semi").select("line_id", "day"))
-    chosen = F.broadcast(new_ids) if new_ids.count() <= BROADCAST_ID_ROWS else new_ids
+    new_ids = new_ids.join(F.broadcast(pending), "day", "left_semi").select("line_id", "day")
+    chosen = F.broadcast(new_ids) if small else new_ids
     rows = lines.select("line_id", "line", day.alias("day"))
     new_lines = rows.join(chosen, ["line_id", "day"], "left_semi").distinct()
     delta = (
