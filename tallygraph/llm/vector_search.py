@@ -77,7 +77,8 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, copies: i
     """query_id, rank, vec_id, score: the k nearest rows found for each query, itself excluded.
 
     Both tables have id and vector.  Rows whose vector is null, empty, zero or not finite take no
-    part, nor do those of another length than the query; ties go to the smaller id.
+    part, nor do those of another length than most (of equally common lengths, the smallest counts);
+    ties go to the smaller id.
     """
     usable = (
         "size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
@@ -85,6 +86,8 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, copies: i
     )
     vectors = vectors.select("id", F.col("vector").cast("array<double>").alias("vector")).where(usable)
     queries = queries.select("id", F.col("vector").cast("array<double>").alias("vector")).where(usable)
+    usual = F.size("vector") == F.lit(vectors.agg(F.mode(F.size("vector"), True)).first()[0])
+    vectors, queries = vectors.where(usual), queries.where(usual)
     centroids, graph = fit_centroids(vectors)
 
     def assign(most, ratio):

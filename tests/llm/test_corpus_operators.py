@@ -241,12 +241,18 @@ def test_archive_round_trip(spark, tmp_path):
 def test_vector_search_finds_all_in_a_small_table(spark):
     rng = random.Random(3)
     rows = [(i, [rng.gauss(0, 1) for _ in range(8)]) for i in range(60)] + [(60, None), (61, [0.0] * 8), (62, [float("nan")] * 8)]
+    rows += [(63, [1.0] * 7), (64, [1.0] * 9), (65, [])]
     vectors = spark.createDataFrame(rows, "id long, vector array<double>")
     got = vector_search.search_vectors(vectors, vectors.where("id = 0")).collect()
     cosine = lambda a, b: sum(x * y for x, y in zip(a, b)) / (sum(x * x for x in a) * sum(y * y for y in b)) ** 0.5
     assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"])] == sorted(range(1, 60), key=lambda i: -cosine(rows[0][1], rows[i][1]))[:5]
 
 
+def test_vector_search_of_no_rows(spark):
+    none = spark.createDataFrame([(1, None)], "id long, vector array<double>")
+    assert vector_search.search_vectors(none, none).count() == 0
+
+
 def test_neighbour_found_twice_takes_one_rank(spark):
     rows = [(0, 1, 0.9), (0, 1, 0.9 + 1e-15), (0, 2, 0.8), (0, 3, 0.7)]
     found = vector_search.rank_found(spark.createDataFrame(rows, "query_id long, vec_id long, score double"), 2)
