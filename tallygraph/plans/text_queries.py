@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.tokens import line_values, pair_array_of_words, word_array
 from tallygraph.operators import text as T
+from tallygraph.operators.collocations import MIN_SCORE, collocations, neighbour_counts
+from tallygraph.operators.concordance import concordance, numbered_lines
 from tallygraph.operators.ranking import top_k_per_group
 from tallygraph.plans.combine import single_row
 from tallygraph.session import reliable_checkpoint
@@ -103,6 +105,19 @@ def saved_vocabulary_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return T.keep_vocabulary(word_count_job(spark, folder), parse_count_lines(read_table(spark, folder, "saved_counts")))
 
 
+def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that follow each other more often than chance explains: ``first, second, cnt, score``."""
+    lines = distinct_lines(corpus(spark, folder, spread=False))
+    return collocations(reliable_checkpoint(neighbour_counts(lines)))
+
+
+def concordance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place of a vocabulary word in its source, with the five words before and after it."""
+    lines = distinct_lines(corpus(spark, folder, spread=False), "source", "line_no")
+    numbered = reliable_checkpoint(numbered_lines(lines))
+    return concordance(numbered, T.vocabulary(patterns(spark, folder)))
+
+
 def source_text_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per source: rows, distinct line ids, null lines, words, distinct words, pairs."""
     rows = corpus(spark, folder).select("source", "line_id", "line")
@@ -352,6 +367,31 @@ FROM (SELECT unnest({WORDS_OF_SQL.format(text="line")}) AS word
 GROUP BY word
 """
 
+COLLOCATIONS_SQL = f"""
+WITH lines AS (SELECT unnest(regexp_split_to_array(line, '\\r\\n|\\r|\\n')) AS l FROM (SELECT DISTINCT line_id, line FROM corpus_lines)),
+     words AS (SELECT {WORDS_OF_SQL.format(text="l")} AS w FROM lines),
+     pairs AS (SELECT unnest(w[:-2]) AS first, unnest(w[2:]) AS second FROM words WHERE len(w) > 1),
+     counts AS (SELECT first, second, count(*)::BIGINT AS cnt FROM pairs GROUP BY ALL),
+     sums AS (SELECT first, second, cnt, cnt::DOUBLE AS o, (sum(cnt) OVER (PARTITION BY first))::DOUBLE AS a,
+                     (sum(cnt) OVER (PARTITION BY second))::DOUBLE AS b, (sum(cnt) OVER ())::DOUBLE AS n FROM counts),
+     cells AS (SELECT *, [[o, a * b / n], [a - o, a * (n - b) / n], [b - o, (n - a) * b / n],
+                          [n - a - b + o, (n - a) * (n - b) / n]] AS c FROM sums WHERE o > a * b / n)
+SELECT first, second, cnt, 2 * list_sum([CASE WHEN x[1] > 0 THEN x[1] * ln(x[1] / x[2]) ELSE 0 END FOR x IN c]) AS score
+FROM cells WHERE score >= {MIN_SCORE}
+"""
+
+CONCORDANCE_SQL = f"""
+WITH lines AS (SELECT DISTINCT source, line_no, line_id, line FROM corpus_lines),
+     words AS (SELECT source, line_no, line_id, {WORDS_OF_SQL.format(text="line")} AS w FROM lines),
+     places AS (SELECT source, line_no, line_id, unnest(w) AS word, unnest(range(len(w))) AS i FROM words),
+     texts AS (SELECT source, line_id, word, row_number() OVER t AS position,
+                      array_to_string(array_agg(word) OVER (t ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), ' ') AS before,
+                      array_to_string(array_agg(word) OVER (t ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING), ' ') AS after
+               FROM places WINDOW t AS (PARTITION BY source ORDER BY line_no, line_id, i))
+SELECT source, position, line_id, word, coalesce(before, '') AS before, coalesce(after, '') AS after
+FROM texts WHERE word IN (SELECT unnest(regexp_extract_all(line, {RAW_TOKEN_SQL})) FROM pattern_lines)
+"""
+
 WORD_LINE_FREQUENCY_SQL = f"""
 SELECT word, count(DISTINCT line_id)::BIGINT AS n_lines, count(*)::BIGINT AS cnt
 FROM (SELECT line_id, unnest({WORDS_OF_SQL.format(text="line")}) AS word
