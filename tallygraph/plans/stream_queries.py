@@ -14,6 +14,7 @@ from tallygraph.plans.text_queries import DEDUPLICATED_WORD_COUNT_SQL, LATE_LINE
 from tallygraph.session import fresh_subdir
 from tallygraph.sources.tables import read_table
 from tallygraph.streaming import incremental as I
+from tallygraph.streaming import link_history
 from tallygraph.streaming import link_streams as LS
 from tallygraph.streaming import word_streams as WS
 from tallygraph.streaming.changelog import read_latest
@@ -101,6 +102,13 @@ def current_links(spark: SparkSession, folder: str) -> DataFrame:
     return I.read_links(spark, root)
 
 
+def link_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each article linked to each page, after loading the dump."""
+    root = fresh_subdir(spark, "link_history")
+    link_history.add_revisions(spark, root, read_table(spark, folder, "articles", spread=True))
+    return link_history.read_periods(spark, root)
+
+
 def incremental_word_count_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The word count table after merging every daily batch of arriving lines."""
     root = fresh_subdir(spark, "daily_word_counts")
