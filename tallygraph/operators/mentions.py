@@ -45,9 +45,10 @@ def mentions(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     starts = [F.concat_ws(" ", *[f"w.w{i}" for i in range(k + 1)]) for k in range(KEY_WORDS)]
     keys = F.array(*[F.when(F.col(f"w.w{k}").isNotNull(), start) for k, start in enumerate(starts)])
     keyed = places.select("article_id", "place", F.explode(keys).alias("key")).where(F.col("key").isNotNull() & ~F.contains("key", F.lit(GAP)))
-    begun = keyed.join(phrases, "key")
+    # sizes guessed from compressed files would have the driver gather and broadcast whole texts, so these joins shuffle
+    begun = keyed.join(phrases.hint("merge"), "key")
     short = begun.where(F.size("phrase") <= KEY_WORDS).select("article_id", "id", "place")
-    long = begun.where(F.size("phrase") > KEY_WORDS).join(texts.select("article_id", "words"), "article_id")
+    long = begun.where(F.size("phrase") > KEY_WORDS).join(texts.select("article_id", "words").hint("merge"), "article_id")
     long = long.where(F.slice("words", F.col("place") + 1, F.size("phrase")) == F.col("phrase")).select("article_id", "id", "place")
     # several titles of a page that start at one word count once
     return short.unionByName(long).distinct().groupBy("article_id", "id").agg(F.count("*").alias("n_mentions"))
@@ -58,4 +59,4 @@ def unlinked_mentions(articles: DataFrame) -> DataFrame:
     texts = reliable_checkpoint(current_texts(articles))
     found = mentions(texts, title_phrases(articles.select("title").distinct()))
     known = texts.select("article_id", F.explode(F.array_distinct(F.concat(F.array("title"), "targets"))).alias("name"))
-    return found.join(known.select("article_id", page_id("name").alias("id")), ["article_id", "id"], "left_anti")
+    return found.join(known.select("article_id", page_id("name").alias("id")).hint("merge"), ["article_id", "id"], "left_anti")

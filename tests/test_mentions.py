@@ -86,3 +86,12 @@ def test_mentions_in_made_up_articles(spark):
     got = {(r.article_id, r.id): r.n_mentions for r in unlinked_mentions(spark.createDataFrame(rows + rows[:2], ARTICLES)).collect()}
     red, long, of, fox = (page(t) for t in ("Red Fox", "Red fox of the North West", "Of", "Fox"))
     assert got == {(0, red): 2, (0, long): 1, (0, of): 2, (2, red): 2, (2, fox): 1, (4, red): 1, (4, fox): 1, (4, of): 1}
+
+
+def test_texts_are_not_broadcast(spark, tmp_path):
+    day = datetime(2024, 1, 1)
+    rows = [(1, "A", day, "<a>one two three four</a>"), (2, "One two three four", day, "<a>A</a>")]
+    spark.createDataFrame(rows, "article_id bigint, title string, revised_at timestamp, body string").write.parquet(f"{tmp_path}/articles")
+    found = unlinked_mentions(spark.read.parquet(f"{tmp_path}/articles"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 2
