@@ -124,3 +124,12 @@ def test_rank_changes_cover_both_graphs(spark, data_dir):
     for i, r in rows.items():
         assert r.title == names.get(i, saved.get(i)) and r.old_rank == old.get(i) and r.new_rank == pytest.approx(new.get(i))
         assert r.ratio == (pytest.approx(r.new_rank / r.old_rank) if i in old and i in new else None)
+
+
+def test_pages_cited_nearly_everywhere_are_counted_in_all_parts(spark):
+    cited = spark.createDataFrame([(i, [1, 2, 10 + i, 60 + i]) for i in range(50)], "article_id long, pages array<long>")
+    rows = related.shared_citations(cited, block=8, both_ways=True).collect()
+    counts = {(r.a, r.b): r.n_articles for r in rows}
+    assert len(counts) == len(rows) == 2 * (1 + 5 * 50) and counts[1, 2] == counts[2, 1] == 50
+    parts = {page: {r.part for r in rows if r.a == page} for page in (1, 2, 10, 60)}
+    assert len(parts[1]) > 1 and len(parts[2]) > 1 and len(parts[10]) == len(parts[60]) == 1
