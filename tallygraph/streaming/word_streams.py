@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallygraph.operators import text as T
+from tallygraph.sources.tables import BATCH_BYTES
 from tallygraph.streaming.changelog import append_batches
 
 LATE_AFTER_MICROS = 2 * 3600 * 1_000_000
 
 
-def corpus_stream(spark: SparkSession, folder: str, table_file: str = "corpus_lines.parquet", files_per_batch: int = 1) -> DataFrame:
-    """File-source stream over ``table_file`` in ``folder``: a file, a folder of part files, or a pattern."""
+def corpus_stream(spark: SparkSession, folder: str, table_file: str = "corpus_lines.parquet", batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """File-source stream over ``table_file`` in ``folder``: a file, a folder of part files, or a pattern.
+
+    Files are taken oldest first, about ``batch_bytes`` at a time, and always at least one.
+    """
     schema = "line_id bigint, source string, line_no int, line string, written_at timestamp, arrived_at timestamp"
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{folder.rstrip('/')}/{table_file}*")
     )
 

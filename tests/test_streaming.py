@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_dict
 from tallygraph.plans import link_queries, stream_queries
+from tallygraph.session import work_dir
 from tallygraph.streaming import link_streams as LS
 from tallygraph.streaming import word_streams as WS
 from tallygraph.streaming.changelog import read_latest
@@ -131,3 +134,14 @@ def test_link_stream_appends_once_across_a_restart(spark):
     links = sorted((r.article_id, r.position, r.target) for r in spark.read.parquet(f"{out}/links").collect())
     assert links == [(1, 1, "X"), (1, 2, "Y")]
     assert [r.article_id for r in spark.read.parquet(f"{out}/bad").collect()] == [2]
+
+
+@pytest.mark.parametrize("name", ["streaming_hourly_word_count"])
+def test_small_files_share_a_batch(spark, data_dir, name):
+    source, folder = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="stream-test-")
+    for table in ("corpus_lines", "articles", "pattern_lines"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(4).write.parquet(f"{folder}/{table}.parquet")
+    seen = set(glob.glob(f"{work_dir(spark)}/{name}/*/checkpoints/*"))
+    getattr(stream_queries, name)(spark, folder)
+    streams = set(glob.glob(f"{work_dir(spark)}/{name}/*/checkpoints/*")) - seen
+    assert streams and all(len(glob.glob(f"{s}/commits/[0-9]*")) == 1 for s in streams)
