@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.xml_links import STATUS_MALFORMED
 from tallygraph.operators import links as L
+from tallygraph.sources.tables import BATCH_BYTES
 
 
-def article_stream(spark: SparkSession, folder: str, table_file: str = "articles.parquet", files_per_batch: int = 1) -> DataFrame:
-    """File-source stream over ``table_file`` in ``folder``: a file, a folder of part files, or a pattern."""
+def article_stream(spark: SparkSession, folder: str, table_file: str = "articles.parquet", batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """File-source stream over ``table_file`` in ``folder``: a file, a folder of part files, or a pattern.
+
+    Files are taken oldest first, about ``batch_bytes`` at a time, and always at least one.
+    """
     schema = "article_id bigint, title string, revised_at timestamp, body string"
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{folder.rstrip('/')}/{table_file}*")
     )
 
