@@ -136,7 +136,7 @@ def test_link_stream_appends_once_across_a_restart(spark):
     assert [r.article_id for r in spark.read.parquet(f"{out}/bad").collect()] == [2]
 
 
-@pytest.mark.parametrize("name", ["streaming_hourly_word_count", "streaming_word_count", "streaming_link_extraction", "streaming_vocabulary_count", "streaming_malformed_articles"])
+@pytest.mark.parametrize("name", ["streaming_hourly_word_count", "streaming_word_count", "streaming_link_extraction", "streaming_vocabulary_count", "streaming_malformed_articles", "streaming_late_lines"])
 def test_small_files_share_a_batch(spark, data_dir, name):
     source, folder = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="stream-test-")
     for table in ("corpus_lines", "articles", "pattern_lines"):
