@@ -60,3 +60,8 @@ def test_link_queries_parse_each_body_once(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     for query in [link_queries.article_links, link_queries.article_parse_status, link_queries.link_degree_stats]:
         assert _final_plan(query(spark, folder)).count("_parse_batch(") == 1, query.__name__
+
+
+def test_bodies_are_not_parsed_in_large_batches(spark):
+    plan = spark.range(1).selectExpr("'<a/>' AS body").repartition(1).select(parse_links("body"))._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
