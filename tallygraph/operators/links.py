@@ -1,6 +1,6 @@
 """Link extraction from the article dump and the page-id graph built from it.
 
-``parsed_articles`` runs the XML parse once per article row (one Arrow-batched UDF call)
+``parsed_articles`` runs the XML parse once per article row (one Python UDF call)
 and keeps the result as ``status`` and ``targets`` columns; every link operator starts
 from it.  Identical copies of an article row parse identically, so "distinct revision"
 results are obtained by de-duplicating the small link rows, never the large bodies.
