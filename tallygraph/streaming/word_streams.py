@@ -67,8 +67,11 @@ def hourly_word_counts(lines: DataFrame) -> DataFrame:
 
 
 def late_line_stream(lines: DataFrame) -> DataFrame:
-    """Distinct lines that arrived more than two hours after they were written."""
-    late = distinct_line_stream(lines).where(_is_late())
+    """Distinct lines that arrived more than two hours after they were written.
+
+    Copies of a line are equally late, so only the late ones, without their text, need remembering.
+    """
+    late = distinct_line_stream(lines.where(_is_late()).drop("line"))
     delay = F.floor((F.unix_micros("arrived_at") - F.unix_micros("written_at")) / F.lit(1_000_000))
     return late.select("line_id", "source", "line_no", "written_at", "arrived_at", delay.cast("bigint").alias("delay_seconds"))
 

@@ -145,3 +145,15 @@ def test_small_files_share_a_batch(spark, data_dir, name):
     getattr(stream_queries, name)(spark, folder)
     streams = set(glob.glob(f"{work_dir(spark)}/{name}/*/checkpoints/*")) - seen
     assert streams and all(len(glob.glob(f"{s}/commits/[0-9]*")) == 1 for s in streams)
+
+
+def remembered_rows(stream, out: str) -> int:
+    query = WS.start_append(stream, f"{out}/rows", f"{out}/k")
+    query.awaitTermination()
+    return sum(s["numRowsUpdated"] for p in query.recentProgress for s in p["stateOperators"])
+
+
+def test_only_late_lines_are_remembered(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="stream-test-")
+    stream = WS.corpus_stream(spark, os.path.join(data_dir, "sf0.001"))
+    assert remembered_rows(WS.late_line_stream(stream), out) == spark.read.parquet(f"{out}/rows").count() > 0
