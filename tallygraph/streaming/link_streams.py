@@ -39,6 +39,9 @@ def link_stream(articles: DataFrame) -> DataFrame:
 
 
 def malformed_stream(articles: DataFrame) -> DataFrame:
-    """``article_id, revised_at, title, body`` of distinct revisions with malformed XML."""
-    parsed = L.parsed_articles(distinct_revisions(articles), keep_body=True)
-    return parsed.where(F.col("status") == STATUS_MALFORMED).select("article_id", "revised_at", "title", "body")
+    """``article_id, revised_at, title, body`` of distinct revisions with malformed XML.
+
+    Copies parse alike, so only malformed revisions are shuffled and remembered.
+    """
+    parsed = L.parsed_articles(articles, keep_body=True).where(F.col("status") == STATUS_MALFORMED)
+    return distinct_revisions(parsed.select("article_id", "revised_at", "title", "body"))

@@ -157,3 +157,9 @@ def test_only_late_lines_are_remembered(spark, data_dir):
     out = tempfile.mkdtemp(prefix="stream-test-")
     stream = WS.corpus_stream(spark, os.path.join(data_dir, "sf0.001"))
     assert remembered_rows(WS.late_line_stream(stream), out) == spark.read.parquet(f"{out}/rows").count() > 0
+
+
+def test_only_malformed_revisions_are_remembered(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="stream-test-")
+    stream = LS.article_stream(spark, os.path.join(data_dir, "sf0.01"))
+    assert remembered_rows(LS.malformed_stream(stream), out) == spark.read.parquet(f"{out}/rows").count() > 0
