@@ -48,9 +48,11 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
 
 
 def running_vocabulary_counts(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Streaming ``word, cnt`` of vocabulary words (a stream-static semi-join)."""
-    words = T.word_tokens(distinct_line_stream(lines).select("line"))
-    return T.keep_vocabulary(words, vocabulary).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    """Streaming ``word, cnt`` of vocabulary words (a stream-static semi-join).
+
+    Words are counted before they meet the vocabulary, so the join sees one row per word and batch.
+    """
+    return T.keep_vocabulary(running_word_counts(lines), vocabulary)
 
 
 def hourly_word_counts(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import as_dict
 from tallygraph.plans import link_queries, stream_queries
-from tallygraph.session import work_dir
+from tallygraph.session import fixed_partitioning, work_dir
 from tallygraph.streaming import link_streams as LS
 from tallygraph.streaming import word_streams as WS
 from tallygraph.streaming.changelog import read_latest
@@ -106,6 +106,16 @@ def test_vocabulary_stream_counts_distinct_lines(spark):
     assert got == {"a": 3, "late": 1}
 
 
+def test_words_are_counted_before_they_meet_a_large_vocabulary(spark):
+    lines = spark.createDataFrame([(1, "a b a"), (2, "b c")], "line_id long, line string")
+    vocab = spark.createDataFrame([("a",), ("c",)], "word string")
+    with fixed_partitioning(spark):  # no broadcasts, as for a vocabulary that is too large for one
+        counts = WS.running_vocabulary_counts(lines, vocab)
+        assert as_dict(counts) == {"a": 2, "c": 1}
+        plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftSemi") < plan.index("count(1)")
+
+
 ARTICLE_SCHEMA = "article_id bigint, title string, revised_at timestamp, body string"
 
 
