@@ -102,6 +102,14 @@ def test_looking_a_word_up_reads_one_folder(spark, data_dir, tmp_path):
     assert all(r["rank"] == pytest.approx(ranks[page(r.title)]) for r in rows)
 
 
+def test_more_text_is_indexed_by_more_tasks(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(search_index, "BYTES_PER_PARTITION", 2000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    article_queries.build_search_index(spark, f"{data_dir}/sf0.001", f"{tmp_path}/index")
+    tasks = {os.path.basename(f).split("-")[1] for f in search_index.read_index(spark, f"{tmp_path}/index").inputFiles()}
+    assert len(tasks) > 30 > int(before) and spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_rank_changes_cover_both_graphs(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     old = {r.id: r["rank"] for r in graph_queries.saved_graph_ranks(spark, folder).collect()}
