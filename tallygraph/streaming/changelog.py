@@ -13,6 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Change rows that one task sorts when the table is read.
+ROWS_PER_PARTITION = 500_000
+
 
 def append_batches(table_path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's rows (plus ``batch_id``) to a table."""
@@ -28,6 +31,8 @@ def read_latest(spark: SparkSession, table_path: str, keys: list[str], schema: s
     reader = spark.read.schema(schema + ", batch_id bigint") if schema else spark.read
     changes = reader.parquet(table_path)
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    # an aggregate (not a window) so each task combines its rows before the shuffle
+    # a batch has one row per key, so little could be combined before the shuffle: rows are dealt out first, then
+    # sorted once, in tasks that don't grow with the table
+    dealt = changes.repartition(changes.count() // ROWS_PER_PARTITION + 1, *keys)
     newest = F.max(F.struct("batch_id", *values)).alias("_n")
-    return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_n.{c}").alias(c) for c in values])
+    return dealt.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_n.{c}").alias(c) for c in values])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from conftest import as_dict
 from tallygraph.plans import link_queries, stream_queries
 from tallygraph.session import fixed_partitioning, work_dir
+from tallygraph.streaming import changelog
 from tallygraph.streaming import link_streams as LS
 from tallygraph.streaming import word_streams as WS
 from tallygraph.streaming.changelog import read_latest
@@ -94,6 +95,19 @@ def test_streamed_links_equal_batch_links(spark, data_dir):
     assert streamed.where(F.col("position") < 1).count() == 0
 
 
+def test_tasks_that_read_a_change_table_do_not_grow_with_it(spark, monkeypatch):
+    monkeypatch.setattr(changelog, "ROWS_PER_PARTITION", 10, raising=False)
+    table = tempfile.mkdtemp(prefix="stream-test-") + "/counts"
+    write = changelog.append_batches(table)
+    # made-up counts; batch 1 is replayed, and one row has no word
+    batches = [[(f"w{i}", 1) for i in range(30)] + [(None, 4)], [("w3", 5), ("", 2), (None, 6)], [("w3", 7)]]
+    for batch_id in (0, 1, 1, 2):
+        write(spark.createDataFrame(batches[batch_id], "word string, cnt bigint"), batch_id)
+    latest = read_latest(spark, table, ["word"], "word string, cnt bigint")
+    assert as_dict(latest) == {f"w{i}": 1 for i in range(30)} | {"w3": 7, "": 2, None: 6}
+    assert latest.rdd.getNumPartitions() == 4
+
+
 def test_vocabulary_stream_counts_distinct_lines(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     landing, out = f"{root}/landing", f"{root}/out"
