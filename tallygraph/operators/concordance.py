concordance_job: shuffle lines as text, and fewer times

Symptom: The job shuffled over eight times the size of its input.
Evidence: Over 850,000 lines (57 MB of Parquet) it wrote and read 479 MB: every line was shuffled twice to drop copies (73 MB each), then twice more as an array of words (149 and 143 MB), and the words found took another 40 MB.
Fix: Both uses of the distinct lines now share one shuffle, lines and blocks move as text that is cut into words afterwards, and a found word is read from its block instead of being sent along.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1256 -> 858 s, shuffle 4.88 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.42 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 269 -> 202 MB; at 6 GB of input CPU 6208 -> 4097 s, shuffle 29.55 -> 15.42 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 2.52 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 302 -> 369 MB; with hot keys, at 1 GB of input CPU 1220 -> 861 s, shuffle 4.88 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.42 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 504 -> 302 MB.

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygraph.functions.tokens import word_array
+from tallygraph.functions.tokens import raw_token_array, word_array
 
 LINES_PER_GROUP = 10_000
+# The group of lines without a number, ahead of all others.
+UNNUMBERED = -(1 << 63)
 BLOCK = 256
 
 
@@ -21,15 +23,20 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     """``source, line_id, words, start``: lines with words, and the number of words ahead of each in its source.
 
     ``lines`` has ``source, line_no, line_id, line``; lines are ordered by ``line_no``, then ``line_id``.
+    Lines without a number count as the first of their source, but are left out, as are lines without a source.
     """
-    words = lines.select("source", "line_no", "line_id", F.floor(F.col("line_no") / LINES_PER_GROUP).alias("part"), word_array("line").alias("words"))
-    words = words.where(F.size("words") > 0).withColumn("n", F.size("words").cast("bigint"))
-    totals = words.groupBy("source", "part").agg(F.sum("n").alias("n"))
+    # a part and a source are set on every line, so that both sides of the join below read the same shuffle
+    part = F.coalesce(F.floor(F.col("line_no") / LINES_PER_GROUP), F.lit(UNNUMBERED))
+    counted = lines.select("source", "line_no", "line_id", "line", part.alias("part"), F.size(raw_token_array("line")).cast("bigint").alias("n"))
+    counted = counted.where((F.col("n") > 0) & F.col("source").isNotNull())
+    totals = counted.groupBy("source", "part").agg(F.sum("n").alias("n"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     ahead = totals.select("source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("ahead"))
     within = Window.partitionBy("source", "part").orderBy("line_no", "line_id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = words.withColumn("within", F.coalesce(F.sum("n").over(within), F.lit(0))).join(ahead, ["source", "part"])
-    return placed.select("source", "line_id", "words", (F.col("ahead") + F.col("within")).alias("start"))
+    # lines are dealt out as text, which takes half the space of their words
+    dealt = counted.repartition("source", "part")
+    placed = dealt.withColumn("within", F.coalesce(F.sum("n").over(within), F.lit(0))).join(ahead, ["source", "part"])
+    return placed.where(F.col("line_no").isNotNull()).select("source", "line_id", word_array("line").alias("words"), (F.col("ahead") + F.col("within")).alias("start"))
 
 
 def text_blocks(numbered: DataFrame, width: int, block: int = BLOCK) -> DataFrame:
@@ -43,9 +50,11 @@ def text_blocks(numbered: DataFrame, width: int, block: int = BLOCK) -> DataFram
     begin = F.greatest(F.col("block") * block + 1 - width, F.col("start") + 1)
     end = F.least((F.col("block") + 1) * block + width, last)
     piece = F.slice("words", (begin - F.col("start")).cast("int"), (end - begin + 1).cast("int"))
-    pieces = blocks.select("source", "block", F.struct(begin.alias("begin"), piece.alias("words")).alias("piece"))
+    # words never hold a space, so they can travel joined by spaces
+    pieces = blocks.select("source", "block", F.struct(begin.alias("begin"), F.array_join(piece, " ").alias("words")).alias("piece"))
     merged = pieces.groupBy("source", "block").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-    return merged.select("source", "block", F.col("pieces")[0]["begin"].alias("begin"), F.flatten("pieces.words").alias("text"))
+    text = F.split(F.array_join("pieces.words", " "), " ", -1)
+    return merged.select("source", "block", F.col("pieces")[0]["begin"].alias("begin"), text.alias("text"))
 
 
 def concordance(numbered: DataFrame, vocabulary: DataFrame, width: int = 5, block: int = BLOCK) -> DataFrame:
@@ -55,12 +64,12 @@ def concordance(numbered: DataFrame, vocabulary: DataFrame, width: int = 5, bloc
     """
     words = numbered.select("source", "line_id", "start", F.posexplode("words").alias("place", "word"))
     found = words.join(vocabulary.select("word").distinct(), "word", "left_semi")
-    found = found.select("source", (F.col("start") + F.col("place") + 1).alias("position"), "line_id", "word")
+    found = found.select("source", (F.col("start") + F.col("place") + 1).alias("position"), "line_id")
     found = found.withColumn("block", F.floor((F.col("position") - 1) / block))
     placed = found.join(text_blocks(numbered, width, block), ["source", "block"])
     i = (F.col("position") - F.col("begin")).cast("int")  # words of the block's text ahead of this one
     before = F.slice("text", F.greatest(i - width, F.lit(0)) + 1, F.least(i, F.lit(width)))
     after = F.slice("text", i + 2, F.lit(width))
     return placed.select(
-        "source", "position", "line_id", "word", F.array_join(before, " ").alias("before"), F.array_join(after, " ").alias("after")
+        "source", "position", "line_id", F.get("text", i).alias("word"), F.array_join(before, " ").alias("before"), F.array_join(after, " ").alias("after")
     )
