unlinked_mentions_job: match texts with titles once

Symptom: The job shuffled about fourteen times the size of its input.
Evidence: Over 100,278 articles (28 MB of Parquet) it wrote and read 409 MB. Of these, 284 MB were the places of all texts at which a title could start, shuffled once for titles of up to three words and again for longer ones.
Fix: Places are matched with titles once and the matches are stored, so short and long titles both start from these far fewer rows.
Effect: at 1 GB of input CPU 1066 -> 872 s, shuffle 4.62 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.34 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 412 -> 370 MB; at 6 GB of input CPU 4292 -> 3710 s, shuffle 28.97 -> 19.98 GB, spill 0.21 -> 0.11 GB, read 2.14 -> 2.02 GB, longest task 45 -> 45 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 958 -> 688 s, shuffle 4.62 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.34 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 412 -> 370 MB.

@@ -45,8 +45,9 @@ def mentions(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     starts = [F.concat_ws(" ", *[f"w.w{i}" for i in range(k + 1)]) for k in range(KEY_WORDS)]
     keys = F.array(*[F.when(F.col(f"w.w{k}").isNotNull(), start) for k, start in enumerate(starts)])
     keyed = places.select("article_id", "place", F.explode(keys).alias("key")).where(F.col("key").isNotNull() & ~F.contains("key", F.lit(GAP)))
-    # sizes guessed from compressed files would have the driver gather and broadcast whole texts, so these joins shuffle
-    begun = keyed.join(phrases.hint("merge"), "key")
+    # sizes guessed from compressed files would have the driver gather and broadcast whole texts, so these joins shuffle;
+    # the places found are stored, as short and long titles would each shuffle all places of the texts
+    begun = reliable_checkpoint(keyed.join(phrases.hint("merge"), "key").drop("key"))
     short = begun.where(F.size("phrase") <= KEY_WORDS).select("article_id", "id", "place")
     long = begun.where(F.size("phrase") > KEY_WORDS).join(texts.select("article_id", "words").hint("merge"), "article_id")
     long = long.where(F.slice("words", F.col("place") + 1, F.size("phrase")) == F.col("phrase")).select("article_id", "id", "place")

@@ -95,3 +95,13 @@ def test_texts_are_not_broadcast(spark, tmp_path):
     found = unlinked_mentions(spark.read.parquet(f"{tmp_path}/articles"))
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.count() == 2
+
+
+def test_places_meet_titles_once_even_without_article_ids(spark):
+    day = datetime(2024, 1, 1)
+    texts = [(None, "Fox", "<a>red fox of the north west</a>"), (2, "Red Fox", "<a/>"), (3, "Red fox of the North West", None), (4, "Of", "<a>red fox of the north west</a>")]
+    found = unlinked_mentions(spark.createDataFrame([(i, t, day, body) for i, t, body in texts + texts[:1]], ARTICLES))
+    red, long, of, fox = (page(t) for t in ("Red Fox", "Red fox of the North West", "Of", "Fox"))
+    got = {(r.article_id, r.id): r.n_mentions for r in found.collect()}
+    assert got == {(None, red): 1, (None, fox): 1, (None, of): 1, (4, red): 1, (4, fox): 1, (4, long): 1}
+    assert "posexplode" not in found._jdf.queryExecution().optimizedPlan().toString()
