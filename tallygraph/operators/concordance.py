concordance_job: size the search for words by the text

Symptom: Since lines move as text, adaptive execution puts more of them into one task, where their words take far more memory than the shuffled text.
Evidence: Over 8.5 million lines (669 MB of Parquet, 8 cores) the step that joins words with their blocks ran in 15 tasks, the largest of which held 437 MB.
Fix: That step now gets a partition per 750,000 words, whatever the session's settings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1256 -> 858 s, shuffle 4.88 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.42 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 269 -> 202 MB; at 6 GB of input CPU 6208 -> 4097 s, shuffle 29.55 -> 15.42 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 2.52 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 302 -> 369 MB; with hot keys, at 1 GB of input CPU 1220 -> 861 s, shuffle 4.88 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.42 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 504 -> 302 MB.

@@ -17,6 +17,8 @@ LINES_PER_GROUP = 10_000
 # The group of lines without a number, ahead of all others.
 UNNUMBERED = -(1 << 63)
 BLOCK = 256
+# Words of text that one task cuts into blocks and searches.
+WORDS_PER_PARTITION = 750_000
 
 
 def numbered_lines(lines: DataFrame) -> DataFrame:
@@ -39,10 +41,11 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     return placed.where(F.col("line_no").isNotNull()).select("source", "line_id", word_array("line").alias("words"), (F.col("ahead") + F.col("within")).alias("start"))
 
 
-def text_blocks(numbered: DataFrame, width: int, block: int = BLOCK) -> DataFrame:
+def text_blocks(numbered: DataFrame, width: int, block: int = BLOCK, partitions: int = 1) -> DataFrame:
     """``source, block, begin, text``: the words of each block and ``width`` words on either side.
 
     ``begin`` is the number of the first word of ``text``.  Block b owns the words b * block + 1 to (b + 1) * block.
+    Blocks are dealt out over ``partitions`` by source and block.
     """
     last = F.col("start") + F.size("words")
     first_block = F.greatest(F.lit(0), F.floor((F.col("start") - width) / block))
@@ -52,7 +55,7 @@ def text_blocks(numbered: DataFrame, width: int, block: int = BLOCK) -> DataFram
     piece = F.slice("words", (begin - F.col("start")).cast("int"), (end - begin + 1).cast("int"))
     # words never hold a space, so they can travel joined by spaces
     pieces = blocks.select("source", "block", F.struct(begin.alias("begin"), F.array_join(piece, " ").alias("words")).alias("piece"))
-    merged = pieces.groupBy("source", "block").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+    merged = pieces.repartition(partitions, "source", "block").groupBy("source", "block").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
     text = F.split(F.array_join("pieces.words", " "), " ", -1)
     return merged.select("source", "block", F.col("pieces")[0]["begin"].alias("begin"), text.alias("text"))
 
@@ -62,11 +65,14 @@ def concordance(numbered: DataFrame, vocabulary: DataFrame, width: int = 5, bloc
 
     ``before`` and ``after`` hold up to ``width`` words of the same source, joined by single spaces.
     """
+    # shuffled text is small beside its words, so partitions are counted in words
+    partitions = (numbered.agg(F.sum(F.size("words"))).first()[0] or 0) // WORDS_PER_PARTITION + 1
     words = numbered.select("source", "line_id", "start", F.posexplode("words").alias("place", "word"))
     found = words.join(vocabulary.select("word").distinct(), "word", "left_semi")
     found = found.select("source", (F.col("start") + F.col("place") + 1).alias("position"), "line_id")
     found = found.withColumn("block", F.floor((F.col("position") - 1) / block))
-    placed = found.join(text_blocks(numbered, width, block), ["source", "block"])
+    found = found.repartition(partitions, "source", "block")
+    placed = found.join(text_blocks(numbered, width, block, partitions), ["source", "block"])
     i = (F.col("position") - F.col("begin")).cast("int")  # words of the block's text ahead of this one
     before = F.slice("text", F.greatest(i - width, F.lit(0)) + 1, F.least(i, F.lit(width)))
     after = F.slice("text", i + 2, F.lit(width))

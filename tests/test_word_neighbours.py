@@ -41,3 +41,11 @@ def test_blocks_move_text_instead_of_arrays(spark):
     blocks = text_blocks(numbered, width=1, block=3)
     assert sorted((r.block, r.begin, r.text) for r in blocks.collect()) == [(0, 1, ["", "b", "", ""]), (1, 3, ["", ""])]
     assert "array_join" in blocks._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_tasks_of_a_concordance_do_not_grow_with_the_text(spark, monkeypatch):
+    monkeypatch.setattr("tallygraph.operators.concordance.WORDS_PER_PARTITION", 10, raising=False)
+    numbered = spark.createDataFrame([("x", i, ["a", "b"], 2 * i) for i in range(30)], "source string, line_id long, words array<string>, start long")
+    found = concordance(numbered, spark.createDataFrame([("a",)], "word string"), width=1, block=4)
+    with fixed_partitioning(spark):
+        assert found.rdd.getNumPartitions() == 7 and found.count() == 30
